@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import reports
+from slotwise.operators import availability, intake, reports
 from slotwise.session import checkpoint_root
 from slotwise.sources.tables import load_table
 
@@ -85,3 +85,80 @@ def recent_inserts(spark, root, limit=5) -> DataFrame:
 def overview_history(spark, root, start=DEFAULT_HISTORY[0], end=DEFAULT_HISTORY[1]) -> DataFrame:
     return reports.overview_history(_t(spark, root, "site_visits"), _t(spark, root, "appointments"),
                                     start, end)
+
+
+# ---------------------------------------------------------------- intake
+
+def _requests(spark, root) -> DataFrame:
+    return _t(spark, root, "booking_requests")
+
+
+def decode_requests(spark, root, profile="api") -> DataFrame:
+    return intake.decode_requests(_requests(spark, root), profile)
+
+
+def normalize_fields(spark, root, profile="api") -> DataFrame:
+    return intake.normalize_fields(intake.decode_requests(_requests(spark, root), profile))
+
+
+def check_required(spark, root, profile="api") -> DataFrame:
+    return intake.check_required(_requests(spark, root), profile)
+
+
+def clean_phones(spark, root, profile="api", min_length=intake.MIN_PHONE_LENGTH) -> DataFrame:
+    return intake.clean_phones(normalize_fields(spark, root, profile), min_length)
+
+
+def parse_booking_times(spark, root, profile="api") -> DataFrame:
+    return intake.parse_booking_times(normalize_fields(spark, root, profile), profile)
+
+
+def reject_past(spark, root, profile="api") -> DataFrame:
+    fields = normalize_fields(spark, root, profile)
+    parsed = intake.parse_booking_times(fields, profile)
+    return intake.reject_past(parsed.join(fields.select("request_id", "received_at"), "request_id"))
+
+
+def validate_bookings(spark, root, profile="api") -> DataFrame:
+    return intake.validate_bookings(_requests(spark, root), profile)
+
+
+def intake_rejection_summary(spark, root) -> DataFrame:
+    return intake.intake_rejection_summary(_requests(spark, root))
+
+
+# ---------------------------------------------------------------- availability
+
+def full_days_report(spark, root, as_of=DEFAULT_AS_OF, capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
+    return availability.full_days_report(_t(spark, root, "appointments"), as_of, capacity)
+
+
+def daily_booking_load(spark, root, as_of=DEFAULT_AS_OF, capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
+    return availability.daily_booking_load(_t(spark, root, "appointments"), as_of, capacity)
+
+
+def blocked_dates_lookup(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return availability.upcoming_blocked_dates(_t(spark, root, "busy_dates"), as_of)
+
+
+def booking_calendar(spark, root, as_of=DEFAULT_AS_OF, horizon=60,
+                     capacity=availability.DEFAULT_CAPACITY, use_blocked=True) -> DataFrame:
+    blocked = _t(spark, root, "busy_dates") if use_blocked else None
+    return availability.bookable_days(_t(spark, root, "appointments"), as_of, horizon, capacity, blocked)
+
+
+def check_slots(spark, root, as_of=DEFAULT_AS_OF, capacity=availability.DEFAULT_CAPACITY,
+                profile="api") -> DataFrame:
+    parsed = parse_booking_times(spark, root, profile)
+    return availability.check_slots(parsed, _t(spark, root, "appointments"), as_of, capacity,
+                                    _t(spark, root, "busy_dates"))
+
+
+def slot_availability_grid(spark, root, as_of=DEFAULT_AS_OF, horizon=14,
+                           capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
+    return availability.slot_grid(_t(spark, root, "appointments"), as_of, horizon, capacity,
+                                  _t(spark, root, "busy_dates"))
+
+
+def stored_booking_slot_audit(spark, root, capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
+    return availability.stored_booking_slot_audit(_t(spark, root, "appointments"), capacity)
