@@ -16,8 +16,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotwise.operators import availability, intake, reports
+from slotwise.operators import availability, intake, outbox, reports, storage
+from slotwise.plans import storing
 from slotwise.session import checkpoint_root
 from slotwise.sources.tables import load_table
 
@@ -162,3 +164,172 @@ def slot_availability_grid(spark, root, as_of=DEFAULT_AS_OF, horizon=14,
 
 def stored_booking_slot_audit(spark, root, capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
     return availability.stored_booking_slot_audit(_t(spark, root, "appointments"), capacity)
+
+
+# ---------------------------------------------------------------- storage
+
+def load_table_typed(spark, root, table="appointments") -> DataFrame:
+    return load_table(spark, table, root)
+
+
+def appointment_constraint_check(spark, root) -> DataFrame:
+    return storage.appointment_constraint_check(_t(spark, root, "appointments"))
+
+
+def visit_constraint_check(spark, root) -> DataFrame:
+    return storage.visit_constraint_check(_t(spark, root, "site_visits"))
+
+
+def fill_visit_defaults(spark, root) -> DataFrame:
+    return storage.fill_visit_defaults(_t(spark, root, "visit_hits"))
+
+
+def assign_ids(spark, root) -> DataFrame:
+    from slotwise.operators.ordering import number_after
+    new = _requests(spark, root).select("request_id", "received_at")
+    return number_after(new, _t(spark, root, "appointments"), ["received_at", "request_id"]).select(
+        "request_id", "id")
+
+
+def visit_logging(spark, root, out=None) -> DataFrame:
+    stored, _ = storing.log_visits(_t(spark, root, "visit_hits"), _t(spark, root, "site_visits"),
+                                   output_folder(spark, "visit_logging", out))
+    return stored
+
+
+def api_booking_intake(spark, root, out=None) -> DataFrame:
+    res = storing.api_booking_intake(_requests(spark, root), _t(spark, root, "appointments"),
+                                     _t(spark, root, "chat_recipients"),
+                                     output_folder(spark, "api_booking_intake", out))
+    return res.stored
+
+
+def booking_responses(spark, root, profile="api") -> DataFrame:
+    if profile == "api":
+        return storing.classify_api_requests(_requests(spark, root), _t(spark, root, "appointments")).responses
+    v = intake.validate_bookings(_requests(spark, root), profile)
+    return storing.booking_responses_from(v.select("request_id", F.col("reason").alias("failure")), None)
+
+
+def feedback_booking_intake(spark, root, out=None) -> DataFrame:
+    return storing.form_booking_intake(_requests(spark, root), "feedback",
+                                       output_folder(spark, "feedback_booking_intake", out)).responses
+
+
+def legacy_booking_intake(spark, root, out=None) -> DataFrame:
+    return storing.form_booking_intake(_requests(spark, root), "legacy",
+                                       output_folder(spark, "legacy_booking_intake", out)).responses
+
+
+def email_fields(spark, root, profile="feedback") -> DataFrame:
+    v = intake.validate_bookings(_requests(spark, root), profile, keep_extra=True)
+    return outbox.email_fields(v.where(F.col("reason").isNull()), profile)
+
+
+def render_emails(spark, root, profile="feedback") -> DataFrame:
+    return outbox.render_emails(email_fields(spark, root, profile))
+
+
+def merge_blocked_dates(spark, root) -> DataFrame:
+    merged, _ = storage.merge_blocked_dates(_t(spark, root, "busy_dates"),
+                                            _t(spark, root, "busy_date_additions"))
+    return merged
+
+
+def blocked_dates_upsert(spark, root, out=None) -> DataFrame:
+    table_dir = os.path.join(output_folder(spark, "blocked_dates_upsert", out), "busy_dates")
+    from slotwise.sources.sinks import read_snapshot
+    current = read_snapshot(spark, table_dir, load_table(spark, "busy_dates", root).schema)
+    if current is None:
+        current = _t(spark, root, "busy_dates")
+    return storing.upsert_blocked_dates(spark, current, _t(spark, root, "busy_date_additions"), table_dir)
+
+
+def apply_status_changes(spark, root) -> DataFrame:
+    table, _ = storage.apply_status_changes(_t(spark, root, "appointments"),
+                                            _t(spark, root, "appointment_changes"))
+    return table
+
+
+def status_change_upsert(spark, root, out=None) -> DataFrame:
+    table_dir = os.path.join(output_folder(spark, "status_change_upsert", out), "appointments")
+    from slotwise.sources.sinks import read_snapshot
+    from slotwise import schemas
+    current = read_snapshot(spark, table_dir, schemas.APPOINTMENTS)
+    if current is None:
+        current = _t(spark, root, "appointments")
+    return storing.upsert_status_changes(spark, current, _t(spark, root, "appointment_changes"), table_dir)
+
+
+def table_health_check(spark, root) -> DataFrame:
+    tables = {}
+    for name in storage.HEALTH_TABLES:
+        try:
+            tables[name] = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        except Exception as exc:  # an absent table is reported, not raised
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            tables[name] = None
+    return storage.table_health_check(spark, tables)
+
+
+def latest_appointments_feed(spark, root, limit=10, out=None) -> DataFrame:
+    rows = reports.latest_appointments(_t(spark, root, "appointments"), limit)
+    storing.export_json(rows, os.path.join(output_folder(spark, "latest_appointments_feed", out), "feed"))
+    return rows
+
+
+def export_json(spark, root, limit=10, out=None) -> DataFrame:
+    rows = reports.latest_appointments(_t(spark, root, "appointments"), limit)
+    path = os.path.join(output_folder(spark, "export_json", out), "lines") if out else None
+    return storing.export_json(rows, path)
+
+
+# ---------------------------------------------------------------- outbox
+
+def active_subscriptions(spark, root) -> DataFrame:
+    return outbox.active_subscriptions(_t(spark, root, "push_subscriptions"))
+
+
+def build_push_payloads(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return outbox.build_push_payloads(_t(spark, root, "appointments"), since, as_of)
+
+
+def push_fanout(spark, root, since=DEFAULT_SINCE) -> DataFrame:
+    bookings = outbox.new_bookings(_t(spark, root, "appointments"), since).select("id")
+    return outbox.push_fanout(bookings, _t(spark, root, "push_subscriptions"))
+
+
+def route_pushes(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    payloads = outbox.build_push_payloads(_t(spark, root, "appointments"), since, as_of)
+    pairs = outbox.push_fanout(payloads, _t(spark, root, "push_subscriptions"))
+    return outbox.route_pushes(pairs.select("id", "endpoint", "payload"))
+
+
+def new_booking_push(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    msgs = outbox.new_booking_push(_t(spark, root, "appointments"), _t(spark, root, "push_subscriptions"),
+                                   since, as_of)
+    msgs.write.mode("append").parquet(os.path.join(output_folder(spark, "new_booking_push", out), "push_outbox"))
+    return msgs
+
+
+def admin_push_fanout(spark, root) -> DataFrame:
+    return outbox.admin_push_fanout(_t(spark, root, "test_push_requests"), _t(spark, root, "push_subscriptions"))
+
+
+def admin_test_push(spark, root, out=None) -> DataFrame:
+    msgs, results = outbox.admin_test_push(_t(spark, root, "test_push_requests"),
+                                           _t(spark, root, "push_subscriptions"))
+    folder = output_folder(spark, "admin_test_push", out)
+    msgs.write.mode("append").parquet(os.path.join(folder, "push_outbox"))
+    results.write.mode("append").parquet(os.path.join(folder, "results"))
+    return msgs
+
+
+def chat_fanout(spark, root, since=DEFAULT_SINCE, text=outbox.DEFAULT_CHAT_TEXT) -> DataFrame:
+    bookings = outbox.new_bookings(_t(spark, root, "appointments"), since)
+    return outbox.chat_fanout(bookings, _t(spark, root, "chat_recipients"), text)
+
+
+def delivery_summary(spark, root) -> DataFrame:
+    return outbox.delivery_summary(_t(spark, root, "delivery_results"))
