@@ -54,3 +54,36 @@ def char_length(col: Column) -> Column:
 def byte_length(col: Column) -> Column:
     """Length in UTF-8 bytes."""
     return F.octet_length(col)
+
+
+def _accent_table() -> tuple[str, str]:
+    """Accented letters and their base letters, derived by rule: Unicode
+    canonical decomposition (NFD) of Latin and Cyrillic letters whose
+    decomposition is one base letter plus combining marks."""
+    import unicodedata
+    src, dst = [], []
+    for cp in list(range(0x00C0, 0x0250)) + list(range(0x0400, 0x0500)):
+        ch = chr(cp)
+        parts = unicodedata.normalize("NFD", ch)
+        low, base = ch.lower(), parts[0].lower()
+        if (len(parts) > 1 and len(low) == 1 and len(base) == 1
+                and all(unicodedata.combining(c) for c in parts[1:])):
+            src.append(low)
+            dst.append(base)
+    pairs = dict(zip(src, dst))
+    return "".join(pairs), "".join(pairs.values())
+
+
+_ACCENTED, _PLAIN = _accent_table()
+
+
+def fold_key(col: Column) -> Column:
+    """Binary grouping key close to the ``UNICODE_CI_AI_RTRIM`` collation.
+
+    Streaming state stores need keys that compare byte-wise, so collated
+    strings cannot be state keys.  This key lower-cases, removes trailing
+    spaces and replaces accented Latin and Cyrillic letters by their base
+    letter, which matches the collation on the site's data (addresses,
+    service names).  Batch jobs use the collation itself.
+    """
+    return F.translate(F.lower(F.rtrim(col)), _ACCENTED, _PLAIN)

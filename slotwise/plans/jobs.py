@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators import availability, intake, outbox, reports, storage
+from slotwise import schemas
 from slotwise.plans import storing
+from slotwise.streaming import jobs as streams
+from slotwise.streaming.sources import stream_table
 from slotwise.session import checkpoint_root
 from slotwise.sources.tables import load_table
 
@@ -254,7 +257,6 @@ def apply_status_changes(spark, root) -> DataFrame:
 def status_change_upsert(spark, root, out=None) -> DataFrame:
     table_dir = os.path.join(output_folder(spark, "status_change_upsert", out), "appointments")
     from slotwise.sources.sinks import read_snapshot
-    from slotwise import schemas
     current = read_snapshot(spark, table_dir, schemas.APPOINTMENTS)
     if current is None:
         current = _t(spark, root, "appointments")
@@ -333,3 +335,77 @@ def chat_fanout(spark, root, since=DEFAULT_SINCE, text=outbox.DEFAULT_CHAT_TEXT)
 
 def delivery_summary(spark, root) -> DataFrame:
     return outbox.delivery_summary(_t(spark, root, "delivery_results"))
+
+
+# ---------------------------------------------------------------- streams
+# Each stream job watches the table's files, processes everything
+# available, and returns the result it keeps current.  Running it again
+# with the same ``out`` resumes from its checkpoint.
+
+def _stream_folders(spark, job, out):
+    folder = output_folder(spark, job, out)
+    return folder, os.path.join(folder, "_checkpoint")
+
+
+def daily_appointments_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "daily_appointments_stream", out)
+    src = stream_table(spark, root, "appointments", max_files_per_trigger)
+    streams.daily_appointments_stream(src, os.path.join(folder, "result"), ckpt)
+    return streams.read_snapshot_result(spark, os.path.join(folder, "result"), ["day"])
+
+
+def full_days_stream(spark, root, as_of=DEFAULT_AS_OF, capacity=availability.DEFAULT_CAPACITY,
+                     out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "full_days_stream", out)
+    src = stream_table(spark, root, "appointments", max_files_per_trigger)
+    streams.full_days_stream(src, as_of, os.path.join(folder, "result"), ckpt, capacity)
+    return streams.read_snapshot_result(spark, os.path.join(folder, "result"), ["busy_date"])
+
+
+def service_ranking_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "service_ranking_stream", out)
+    src = stream_table(spark, root, "appointments", max_files_per_trigger)
+    streams.service_ranking_stream(src, os.path.join(folder, "result"), ckpt)
+    return streams.read_snapshot_result(spark, os.path.join(folder, "result")).orderBy(
+        F.desc("count"), F.asc("service"))
+
+
+def daily_visits_stream(spark, root, lateness="1 day", out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "daily_visits_stream", out)
+    src = stream_table(spark, root, "site_visits", max_files_per_trigger)
+    streams.daily_visits_stream(src, os.path.join(folder, "result"), ckpt, lateness)
+    return streams.daily_visits_stream_result(spark, os.path.join(folder, "result"))
+
+
+def overview_stream(spark, root, as_of=DEFAULT_AS_OF, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "overview_stream", out)
+    streams.overview_stream(stream_table(spark, root, "site_visits", max_files_per_trigger),
+                            stream_table(spark, root, "appointments", max_files_per_trigger),
+                            as_of, os.path.join(folder, "result"), ckpt)
+    return streams.overview_stream_result(spark, os.path.join(folder, "result"))
+
+
+def visit_logging_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "visit_logging_stream", out)
+    streams.visit_logging_stream(stream_table(spark, root, "visit_hits", max_files_per_trigger),
+                                 _t(spark, root, "site_visits"), folder, ckpt)
+    return streams.stored_rows(spark, os.path.join(folder, "site_visits"), schemas.SITE_VISITS)
+
+
+def booking_intake_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "booking_intake_stream", out)
+    streams.booking_intake_stream(stream_table(spark, root, "booking_requests", max_files_per_trigger),
+                                  _t(spark, root, "appointments"), _t(spark, root, "chat_recipients"),
+                                  folder, ckpt)
+    return streams.stored_rows(spark, os.path.join(folder, "appointments"), schemas.APPOINTMENTS)
+
+
+def status_change_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+    folder, ckpt = _stream_folders(spark, "status_change_stream", out)
+    base = _t(spark, root, "appointments")
+    streams.status_change_stream(stream_table(spark, root, "appointment_changes", max_files_per_trigger),
+                                 base, folder, ckpt)
+    try:
+        return streams.latest_table(spark, os.path.join(folder, "appointments"), schemas.APPOINTMENTS)
+    except FileNotFoundError:
+        return base
