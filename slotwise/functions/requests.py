@@ -66,7 +66,7 @@ def json_member(doc: Column, key: str) -> Column:
     return F.try_variant_get(doc, f"$['{quoted}']", "variant")
 
 
-def variant_field(member: Column):
+def variant_field(member: Column, kind: Column | None = None):
     """(text, raw_empty, composite) of one JSON member.
 
     text: strings unquoted, numbers as decimal text, true as '1', false as
@@ -74,7 +74,8 @@ def variant_field(member: Column):
     raw_empty: absent, null, false, numeric zero, '', '0', [] or {}.
     composite: a non-empty array or object.
     """
-    kind = F.schema_of_variant(member)
+    if kind is None:
+        kind = F.schema_of_variant(member)
     is_bool = kind == "BOOLEAN"
     is_nested = kind.startswith("ARRAY") | kind.startswith("OBJECT")
     is_number = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")

@@ -10,9 +10,13 @@ slightly different rules:
   on trimmed, not cleaned; the booked time may use a 'T' separator.
 * ``legacy``: the ``api`` rules under the form's field names.
 
-Validation is a single projection: no shuffle, no Python.  The first
-failing rule wins, in this order: bad_method, bad_json, missing_<field>,
-bad_type, bad_phone, bad_date, past_date.
+Validation is a few narrow projections: no shuffle, no Python.  The body
+is parsed once (JSON to a ``map<string, variant>``, forms to key/value
+pairs), each field is looked up once, and the rules then read plain
+columns, which keeps the generated code small.  The profile is a column,
+so one pass can validate a mix of endpoints, each under its own rules.
+The first failing rule wins, in this order: bad_method, bad_json,
+missing_<field>, bad_type, bad_phone, bad_date, past_date.
 """
 
 from __future__ import annotations
@@ -22,12 +26,12 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.requests import (DIALECT_KEYS, FIELDS, FORM_TYPE, JSON_TYPE, PROFILES,
                                          REQUIRED, check_profile, form_pairs, form_value,
-                                         json_member, variant_field)
+                                         variant_field)
 from slotwise.functions.text import phone_digits, trim_field
 
 # Rule order of validation; the first failure is the request's reason.
-REASONS = ("bad_method", "bad_json") + tuple(f"missing_{f if f != 'date_text' else 'date'}"
-                                              for f in REQUIRED) + (
+REASONS = ("bad_method", "bad_json") + tuple(
+    "missing_" + ("date" if f == "date_text" else f) for f in REQUIRED) + (
     "bad_type", "bad_phone", "bad_date", "past_date")
 
 MIN_PHONE_LENGTH = 10
@@ -38,64 +42,80 @@ def _allow_repeated_json_keys(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _stage(requests: DataFrame) -> DataFrame:
-    """Parse each body once: as JSON (variant) and as form pairs."""
-    _allow_repeated_json_keys(requests)
-    return requests.select("*", F.try_parse_json(F.col("body")).alias("_doc"),
-                           form_pairs(F.col("body")).alias("_pairs"))
+def _profile_col(profile: str | None) -> Column:
+    return F.lit(check_profile(profile)) if profile else F.col("endpoint")
+
+
+def _key_for(field_index: int, prof: Column) -> Column:
+    """Body key of a field under the row's profile."""
+    out = F.lit(None).cast("string")
+    for p in reversed(PROFILES):
+        out = F.when(prof == p, F.lit(DIALECT_KEYS[p][field_index])).otherwise(out)
+    return out
+
 
+def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
+    """Raw fields and flags: one parse of the body, one lookup per field.
 
-def _decoded(profile: str) -> dict[str, Column]:
-    """Expressions over a staged frame for one profile's decoding rule."""
-    keys = DIALECT_KEYS[profile]
+    Adds ``_prof``; the seven fields as text; per field ``<field>__empty``
+    (empty before trimming); ``bad_json``, ``is_composite`` and
+    ``received_keys`` (keys of the decoded body in body order).
+    """
+    _allow_repeated_json_keys(requests)
+    prof = _profile_col(profile)
     ctype = F.coalesce(F.col("content_type"), F.lit(""))
-    doc = F.col("_doc")
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    if profile == "feedback":
-        use_json = ctype.contains(JSON_TYPE)
-        use_form = ~use_json
-        bad_json = use_json & doc.isNull()
-    else:
-        use_json = doc.isNotNull()
-        use_form = doc.isNull() & F.lower(ctype).startswith(FORM_TYPE)
-        bad_json = F.lit(False)
-    from_json = use_json & is_object
-    out: dict[str, Column] = {"bad_json": bad_json}
+    s1 = requests.select("*", prof.alias("_prof"), F.try_parse_json(F.col("body")).alias("_doc"))
+    is_feedback = F.col("_prof") == "feedback"
+    use_json = F.when(is_feedback, ctype.contains(JSON_TYPE)).otherwise(F.col("_doc").isNotNull())
+    use_form = F.when(is_feedback, ~ctype.contains(JSON_TYPE)).otherwise(
+        F.col("_doc").isNull() & F.lower(ctype).startswith(FORM_TYPE))
+    s2 = s1.select(
+        "*",
+        (use_json & F.col("_doc").isNull()).alias("bad_json"),
+        F.when(use_json, F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")).alias("_obj"),
+        use_form.alias("_use_form"),
+        F.when(use_form, form_pairs(F.col("body"))).alias("_pairs"))
+    lookups = []
+    for i, field in enumerate(FIELDS):
+        key = _key_for(i, F.col("_prof"))
+        lookups.append(F.try_element_at(F.col("_obj"), key).alias(f"_m_{field}"))
+        lookups.append(form_value(F.col("_pairs"), key).alias(f"_f_{field}"))
+    s3 = s2.select("*", *lookups)
+    s3 = s3.select("*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in FIELDS])
+    cols = []
     composite_any = F.lit(False)
-    for field, key in zip(FIELDS, keys):
-        text, empty, composite = variant_field(json_member(doc, key))
-        fvalue = form_value(F.col("_pairs"), key)
-        out[field] = (F.when(from_json, text).when(use_form, fvalue)
-                      .otherwise(F.lit(None).cast("string")))
-        out[f"{field}__empty"] = (F.when(from_json, empty)
-                                  .when(use_form, fvalue.isNull() | fvalue.isin("", "0"))
-                                  .otherwise(F.lit(True)))
+    from_json = F.col("_obj").isNotNull()
+    for field in FIELDS:
+        text, empty, composite = variant_field(F.col(f"_m_{field}"), F.col(f"_k_{field}"))
+        fvalue = F.col(f"_f_{field}")
+        cols.append(F.when(from_json, text).when(F.col("_use_form"), fvalue)
+                    .otherwise(F.lit(None).cast("string")).alias(field))
+        cols.append(F.when(from_json, empty)
+                    .when(F.col("_use_form"), fvalue.isNull() | fvalue.isin("", "0"))
+                    .otherwise(F.lit(True)).alias(f"{field}__empty"))
         composite_any = composite_any | (from_json & composite)
-    out["is_composite"] = composite_any
     all_keys = F.coalesce(F.when(from_json, F.json_object_keys(F.col("body"))),
-                          F.when(use_form, F.array_distinct(F.transform(F.col("_pairs"),
-                                                                        lambda x: x["k"]))))
-    out["received_keys"] = F.when(F.size(all_keys) > 0, F.array_join(all_keys, ","))
-    return out
+                          F.when(F.col("_use_form"), F.array_distinct(
+                              F.transform(F.col("_pairs"), lambda x: x["k"]))))
+    keep = [c for c in s3.columns if not c.startswith(("_m_", "_f_", "_k_"))
+            and c not in ("_doc", "_obj", "_pairs", "_use_form")]
+    return s3.select(*keep, *cols, composite_any.alias("is_composite"),
+                     F.when(F.size(all_keys) > 0, F.array_join(all_keys, ",")).alias("received_keys"))
 
 
 def decode_fields(requests: DataFrame, profile: str) -> DataFrame:
-    """Decoded fields plus the flags the validation rules need.
+    """Decoded fields plus the flags the validation rules need, under ``profile``."""
+    return _decode_stage(requests, profile).drop("_prof")
 
-    Adds, besides the seven text fields: ``bad_json``, ``is_composite``,
-    ``received_keys`` (keys of the decoded body in body order) and, per
-    field, ``<field>__empty`` (empty before trimming).  Rows of every
-    endpoint are decoded under ``profile``; filter by endpoint first.
-    """
+
+def _rows_of(requests: DataFrame, profile: str) -> DataFrame:
     check_profile(profile)
-    exprs = _decoded(profile)
-    return _stage(requests).select("*", *[e.alias(k) for k, e in exprs.items()]).drop("_doc", "_pairs")
+    return requests.where(F.col("endpoint") == profile) if "endpoint" in requests.columns else requests
 
 
 def decode_requests(requests: DataFrame, profile: str) -> DataFrame:
     """The seven booking fields of each request of endpoint ``profile``."""
-    rows = requests.where(F.col("endpoint") == profile) if "endpoint" in requests.columns else requests
-    return decode_fields(rows, profile).select(
+    return decode_fields(_rows_of(requests, profile), profile).select(
         "request_id", "received_at", *FIELDS, "bad_json", "is_composite")
 
 
@@ -105,23 +125,23 @@ def normalize_fields(fields: DataFrame) -> DataFrame:
                          *[F.coalesce(trim_field(F.col(f)), F.lit("")).alias(f) for f in FIELDS])
 
 
-def _missing_expr(profile: str) -> Column:
-    """First empty required field under the profile's emptiness rule."""
+def _missing(prof: Column) -> Column:
+    """First empty required field under the row's emptiness rule."""
     out = F.lit(None).cast("string")
     for field in reversed(REQUIRED):
-        if profile == "feedback":
-            trimmed = F.coalesce(trim_field(F.col(field)), F.lit(""))
-            empty = F.col(f"{field}__empty") | trimmed.isin("", "0")
-        else:
-            empty = F.col(f"{field}__empty")
+        empty = F.col(f"{field}__empty") | ((prof == "feedback") & F.col(f"_t_{field}").isin("", "0"))
         out = F.when(empty, F.lit(field)).otherwise(out)
     return out
 
 
+def _with_trimmed(decoded: DataFrame) -> DataFrame:
+    return decoded.select("*", *[F.coalesce(trim_field(F.col(f)), F.lit("")).alias(f"_t_{f}") for f in FIELDS])
+
+
 def check_required(requests: DataFrame, profile: str) -> DataFrame:
     """Name of the first empty required field (NULL when all are present)."""
-    rows = requests.where(F.col("endpoint") == profile) if "endpoint" in requests.columns else requests
-    return decode_fields(rows, profile).select("request_id", _missing_expr(profile).alias("missing_field"))
+    staged = _with_trimmed(_decode_stage(_rows_of(requests, profile), profile))
+    return staged.select("request_id", _missing(F.col("_prof")).alias("missing_field"))
 
 
 def clean_phones(fields: DataFrame, min_length: int = MIN_PHONE_LENGTH) -> DataFrame:
@@ -131,22 +151,28 @@ def clean_phones(fields: DataFrame, min_length: int = MIN_PHONE_LENGTH) -> DataF
                          (F.char_length(clean) >= int(min_length)).alias("phone_ok"))
 
 
-def booking_time(text: Column, profile: str) -> Column:
+# Date, one separator, time; the separator is checked per profile.
+_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T])(\d{1,2}):(\d{2})\z"
+
+
+def booking_time(text: Column, profile: str | Column) -> Column:
     """Lenient parse of 'Y-M-D H:MM': out-of-range parts roll over.
 
     The text must match in full; the result is year-01-01 00:00 plus
     (month-1) months, (day-1) days, hours and minutes.  No match is NULL.
+    The feedback profile also accepts 'T' between date and time.
     """
-    sep = "[ T]" if profile == "feedback" else " "
-    pattern = rf"^(\d{{4}})-(\d{{1,2}})-(\d{{1,2}}){sep}(\d{{1,2}}):(\d{{2}})\z"
-    ok = F.coalesce(text.rlike(pattern), F.lit(False))
+    prof = F.lit(profile) if isinstance(profile, str) else profile
 
     def part(i):
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    base = F.try_make_timestamp_ntz(part(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    stamp = (base + F.make_ym_interval(F.lit(0), part(2) - 1)
-             + F.make_dt_interval(part(3) - 1, part(4), part(5), F.lit(0)))
+        return F.regexp_extract(text, _PATTERN, i)
+
+    sep = part(4)
+    ok = (F.coalesce(text.rlike(_PATTERN), F.lit(False))
+          & ((sep == " ") | ((sep == "T") & (prof == "feedback"))))
+    base = F.try_make_timestamp_ntz(part(1).cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    stamp = (base + F.make_ym_interval(F.lit(0), part(2).cast("int") - 1)
+             + F.make_dt_interval(part(3).cast("int") - 1, part(5).cast("int"), part(6).cast("int"), F.lit(0)))
     return F.when(ok, stamp).cast("timestamp_ntz")
 
 
@@ -162,41 +188,36 @@ def reject_past(parsed: DataFrame) -> DataFrame:
         "request_id", "received_at", "appointment_date")
 
 
-def _reason_and_fields(profile: str, min_phone_length: int) -> dict[str, Column]:
-    """Reason and output fields over a staged frame, for one profile."""
-    d = _decoded(profile)
-    trimmed = {f: F.coalesce(trim_field(d[f]), F.lit("")) for f in FIELDS}
-    missing = F.lit(None).cast("string")
-    for field in reversed(REQUIRED):
-        empty = d[f"{field}__empty"]
-        if profile == "feedback":
-            empty = empty | trimmed[field].isin("", "0")
-        missing = F.when(empty, F.lit("missing_" + ("date" if field == "date_text" else field))) \
-            .otherwise(missing)
-    phone_clean = phone_digits(trimmed["phone"])
-    appt = booking_time(trimmed["date_text"], profile)
-    reason = (F.when(F.coalesce(F.col("method"), F.lit("")) != "POST", F.lit("bad_method"))
-              .when(d["bad_json"], F.lit("bad_json"))
-              .when(missing.isNotNull(), missing)
-              .when(d["is_composite"], F.lit("bad_type"))
-              .when(F.char_length(phone_clean) < int(min_phone_length), F.lit("bad_phone"))
-              .when(appt.isNull(), F.lit("bad_date"))
-              .when(appt < F.col("received_at"), F.lit("past_date")))
-    return {
-        "reason": reason,
-        "name": trimmed["name"],
-        "phone": trimmed["phone"] if profile == "feedback" else phone_clean,
-        "car_brand": trimmed["car_brand"], "car_model": trimmed["car_model"],
-        "service": trimmed["service"], "appointment_date": appt,
-        "additional_info": trimmed["additional_info"],
-        "received_keys": d["received_keys"],
-    }
-
-
 VALIDATED = ("request_id", "reason", "name", "phone", "car_brand", "car_model", "service",
              "appointment_date", "additional_info")
 
 
+def _validated(requests: DataFrame, profile: str | None, min_phone_length: int) -> DataFrame:
+    """Staged validation under ``profile`` (or each row's endpoint when None)."""
+    staged = _with_trimmed(_decode_stage(requests, profile))
+    prof = F.col("_prof")
+    s = staged.select(
+        "*", _missing(prof).alias("_missing"),
+        phone_digits(F.col("_t_phone")).alias("_phone_clean"),
+        booking_time(F.col("_t_date_text"), profile if profile else prof).alias("_appt"))
+    reason = (F.when(F.coalesce(F.col("method"), F.lit("")) != "POST", F.lit("bad_method"))
+              .when(F.col("bad_json"), F.lit("bad_json"))
+              .when(F.col("_missing").isNotNull(),
+                    F.concat(F.lit("missing_"), F.when(F.col("_missing") == "date_text", F.lit("date"))
+                             .otherwise(F.col("_missing"))))
+              .when(F.col("is_composite"), F.lit("bad_type"))
+              .when(F.char_length("_phone_clean") < int(min_phone_length), F.lit("bad_phone"))
+              .when(F.col("_appt").isNull(), F.lit("bad_date"))
+              .when(F.col("_appt") < F.col("received_at"), F.lit("past_date")))
+    phone = F.when(prof == "feedback", F.col("_t_phone")).otherwise(F.col("_phone_clean"))
+    return s.select(
+        "*", reason.alias("reason"),
+        F.col("_t_name").alias("v_name"), phone.alias("v_phone"),
+        F.col("_t_car_brand").alias("v_car_brand"), F.col("_t_car_model").alias("v_car_model"),
+        F.col("_t_service").alias("v_service"), F.col("_appt").alias("v_appointment_date"),
+        F.col("_t_additional_info").alias("v_additional_info"))
+
+
 def validate_bookings(requests: DataFrame, profile: str,
                       min_phone_length: int = MIN_PHONE_LENGTH,
                       keep_extra: bool = False) -> DataFrame:
@@ -207,30 +228,25 @@ def validate_bookings(requests: DataFrame, profile: str,
     trimmed for feedback) and the parsed ``appointment_date``.  With
     ``keep_extra`` the raw request columns and ``received_keys`` stay too.
     """
-    check_profile(profile)
-    rows = requests.where(F.col("endpoint") == profile) if "endpoint" in requests.columns else requests
-    exprs = _reason_and_fields(profile, min_phone_length)
-    cols = [F.col("request_id")] + [exprs[c].alias(c) for c in VALIDATED[1:]]
+    rows = _rows_of(requests, profile)
+    v = _validated(rows, profile, min_phone_length)
+    cols = [F.col("request_id"), F.col("reason")] + [F.col(f"v_{c}").alias(c) for c in VALIDATED[2:]]
     if keep_extra:
-        cols += [exprs["received_keys"].alias("received_keys")] + [
-            F.col(c) for c in rows.columns if c not in VALIDATED]
-    return _stage(rows).select(*cols)
+        cols += [F.col("received_keys")] + [F.col(c) for c in rows.columns if c not in VALIDATED]
+    return v.select(*cols)
 
 
 def intake_rejection_summary(requests: DataFrame) -> DataFrame:
     """Requests per endpoint, receive day and outcome (reason or 'accepted').
 
-    One scan: each row is validated under the profile its endpoint names
-    (a CASE over the three rule sets), then one grouped count that
-    combines map-side before the shuffle.  Rows naming no known endpoint
-    are kept as outcome 'unknown_endpoint', so the counts add up to the
-    table's row count.
+    One scan: each row is validated under the profile its endpoint names,
+    then one grouped count that combines map-side before the shuffle.
+    Rows naming no known endpoint are kept as outcome 'unknown_endpoint',
+    so the counts add up to the table's row count.
     """
-    outcome = F.lit("unknown_endpoint")
-    for profile in reversed(PROFILES):
-        reason = _reason_and_fields(profile, MIN_PHONE_LENGTH)["reason"]
-        outcome = F.when(F.col("endpoint") == profile, F.coalesce(reason, F.lit("accepted"))) \
-            .otherwise(outcome)
-    return (_stage(requests)
-            .select(F.col("endpoint"), F.to_date("received_at").alias("day"), outcome.alias("outcome"))
+    known = F.col("endpoint").isin(*PROFILES)
+    v = _validated(requests, None, MIN_PHONE_LENGTH)
+    outcome = F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_endpoint")).otherwise(
+        F.coalesce(F.col("reason"), F.lit("accepted")))
+    return (v.select("endpoint", F.to_date("received_at").alias("day"), outcome.alias("outcome"))
             .groupBy("endpoint", "day", "outcome").agg(F.count(F.lit(1)).alias("requests")))

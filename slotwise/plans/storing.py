@@ -28,6 +28,7 @@ from slotwise import schemas
 from slotwise.functions.time import whole_seconds
 from slotwise.operators import intake, outbox, storage
 from slotwise.operators.ordering import number_after
+from slotwise.session import checkpoint_root
 from slotwise.sources.sinks import append_table, json_line, read_snapshot, write_snapshot
 
 APPOINTMENT_COLUMNS = [f.name for f in schemas.APPOINTMENTS.fields]
@@ -61,6 +62,9 @@ def classify_api_requests(requests: DataFrame, existing: DataFrame,
     # NOT NULL check of id is skipped by giving a placeholder.
     row = row.withColumn("id", F.lit(0).cast("bigint"))
     row = row.withColumn("failure", F.coalesce(F.col("reason"), storage.appointment_violation()))
+    # Validate once: stored rows, rejects and responses all read this copy.
+    checkpoint_root(requests.sparkSession)
+    row = row.checkpoint(eager=True)
     ok = row.where(F.col("failure").isNull()).drop("id")
     numbered = number_after(ok, existing, ["received_at", "request_id"])
     stored = numbered.select(*APPOINTMENT_COLUMNS)
