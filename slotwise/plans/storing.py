@@ -117,6 +117,10 @@ def form_booking_intake(requests: DataFrame, profile: str, out: str | None = Non
     Nothing is stored in the booking table.
     """
     v = intake.validate_bookings(requests, profile, keep_extra=True)
+    if out:
+        # Validate once: responses, rejects and e-mails all read this copy.
+        checkpoint_root(requests.sparkSession)
+        v = v.checkpoint(eager=True)
     ok = F.col("reason").isNull()
     responses = v.select(
         "request_id", ok.alias("success"),
