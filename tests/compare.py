@@ -24,16 +24,27 @@ def duck(root: str):
     return con
 
 
+def _parse_nested(v):
+    """Parse JSON text, and JSON text held in string members, recursively."""
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return _parse_nested(json.loads(v))
+        except ValueError:
+            return v
+    if isinstance(v, dict):
+        return {k: _parse_nested(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_parse_nested(x) for x in v]
+    return v
+
+
 def _norm(v, json_cols=False):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, str) and json_cols and v[:1] in "{[":
-        try:
-            return json.dumps(json.loads(v), sort_keys=True)
-        except ValueError:
-            return v
+        return json.dumps(_parse_nested(v), sort_keys=True)
     return v
 
 
