@@ -203,8 +203,10 @@ def overview_history(visits: DataFrame, appointments: DataFrame, start, end) ->
         return F.least(F.greatest(day_col, date_lit(lo)), date_lit(last))
 
     vday = F.to_date("visit_time")
-    per_day = (visits.where(F.col("visit_time").isNotNull())
-               .groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    # One grouped pass gives per-day counts and, through the NULL-time
+    # group, the grand total; it holds one row per distinct day.
+    all_days = visits.groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    per_day = all_days.where(F.col("day").isNotNull())
     exact = (per_day.where(F.col("day").between(date_lit(first), date_lit(last)))
              .select(F.col("day"), F.col("n").alias("today_n")))
     clamped = (per_day.where(F.col("day") >= date_lit(lo))
@@ -214,7 +216,7 @@ def overview_history(visits: DataFrame, appointments: DataFrame, start, end) ->
                  .agg(F.max(vday).alias("day"))
                  .where(F.col("day") >= date_lit(lo))
                  .groupBy(clamp(F.col("day")).alias("day")).agg(F.count(F.lit(1)).alias("u")))
-    totals = visits.agg(F.count(F.lit(1)).alias("total_visits"))
+    totals = all_days.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_visits"))
     booked = (appointments.where(in_days(F.col("created_at"), first, last))
               .groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("a")))
     a_total = appointments.agg(F.count(F.lit(1)).alias("total_appointments"))

@@ -195,5 +195,5 @@ def export_json(df: DataFrame, path: str | None = None) -> DataFrame:
     lines = number_rows(df.select(json_line(df).alias("json")), None, 0, "line_no")
     lines = lines.select(F.col("line_no").cast("int"), "json")
     if path:
-        lines.orderBy("line_no").select("json").write.mode("overwrite").text(path)
+        lines.orderBy("line_no").select("json").write.mode("errorifexists").text(path)
     return lines
