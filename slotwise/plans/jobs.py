@@ -405,7 +405,4 @@ def status_change_stream(spark, root, out=None, max_files_per_trigger=None) -> D
     base = _t(spark, root, "appointments")
     streams.status_change_stream(stream_table(spark, root, "appointment_changes", max_files_per_trigger),
                                  base, folder, ckpt)
-    try:
-        return streams.latest_table(spark, os.path.join(folder, "appointments"), schemas.APPOINTMENTS)
-    except FileNotFoundError:
-        return base
+    return streams.patched_table(spark, base, folder)

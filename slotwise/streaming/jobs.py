@@ -255,30 +255,61 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
 
 # ---------------------------------------------------------------- status changes
 
+# Buckets of the change log by appointment id; a micro-batch re-reads only
+# the buckets of the ids it touches.
+LOG_BUCKETS = 64
 
-def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str, checkpoint: str):
+
+def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str, checkpoint: str,
+                         buckets: int = LOG_BUCKETS):
     """Apply status changes continuously.
 
-    Each micro-batch appends its changes to a change log (keyed by batch
-    id, so a replay rewrites the same partition) and publishes the table
-    re-folded from the base table and the whole log.  Because the fold
-    orders by (changed_at, change_id) and counts a change_id once, late
-    and repeated events land exactly as in the batch job.
+    Each micro-batch appends its changes to a change log partitioned by id
+    bucket and batch id, then re-folds only the appointments it touches:
+    their base rows and their whole change history (read from the touched
+    buckets only, by partition pruning).  The re-folded (id, status,
+    updated_at) rows are published as that batch's patch.  Because the
+    fold orders by (changed_at, change_id) and counts a change_id once,
+    late and repeated events land exactly as in the batch job, and a
+    replayed batch rewrites the same log and patch partitions.
     """
     spark = changes.sparkSession
     log_path = os.path.join(out, "change_log")
-    table_dir = os.path.join(out, "appointments")
+    patch_path = os.path.join(out, "patches")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_path, batch_id)
-        log = read_batches(spark, log_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        table, _ = storage.apply_status_changes(appointments, log)
-        write_state_snapshot(table, table_dir, batch_id)
+        tagged = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(int(buckets))))
+        (tagged.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(log_path))
+        # At most `buckets` values reach the driver.
+        touched_buckets = [r[0] for r in tagged.select("bucket").distinct().collect()]
+        touched = batch.select("id").distinct()
+        history = (spark.read.parquet(log_path)
+                   .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
+                   .join(touched, "id", "left_semi")
+                   .select("change_id", "id", "status", "changed_at"))
+        base = appointments.join(touched, "id", "left_semi")
+        table, _ = storage.apply_status_changes(base, history)
+        write_batch(table.select("id", "status", "updated_at"), patch_path, batch_id)
     return run_until_caught_up(changes.writeStream.foreachBatch(sink), checkpoint)
 
 
-def latest_table(spark, table_dir: str, schema) -> DataFrame:
-    df = read_state_snapshot(spark, table_dir)
-    if df is None:
-        raise FileNotFoundError(f"no snapshot under {table_dir}")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def patched_table(spark, appointments: DataFrame, out: str) -> DataFrame:
+    """The base table with each id's latest patch applied.
+
+    The latest patch per id is a ``max_by`` aggregate over the patches,
+    then one equi-join on id with the base table.
+    """
+    patches = read_batches(spark, os.path.join(out, "patches"))
+    if patches is None:
+        return appointments
+    latest = (patches.groupBy(F.col("id").alias("_pid"))
+              .agg(F.max_by(F.struct("status", "updated_at"), "batch_id").alias("_p")))
+    joined = appointments.join(latest, F.col("id") == F.col("_pid"), "left")
+    return joined.select(*[
+        (F.when(F.col("_pid").isNotNull(), F.col("_p.status")).otherwise(F.col("status")).alias("status")
+         if f.name == "status" else
+         F.when(F.col("_pid").isNotNull(), F.col("_p.updated_at")).otherwise(F.col("updated_at"))
+         .alias("updated_at") if f.name == "updated_at" else F.col(f.name))
+        for f in schemas.APPOINTMENTS.fields])
