@@ -137,7 +137,8 @@ def _normalized_status(col: Column) -> Column:
 
 def status_change_validity(changes: DataFrame, appointments: DataFrame) -> DataFrame:
     """Each distinct change with ``problem``: unknown_id, bad_status or NULL (valid)."""
-    ids = appointments.select(F.col("id").alias("_known")).distinct()
+    # Appointment ids are unique: a left join marks known ids without a distinct.
+    ids = appointments.select(F.col("id").alias("_known"))
     norm = _normalized_status(F.col("status"))
     return (changes.dropDuplicates(["change_id"])
             .join(ids, F.col("id") == F.col("_known"), "left")
@@ -179,7 +180,8 @@ def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[D
                    F.sort_array(F.collect_list("mk"), asc=False).alias("_mks"))
               .select("id", "final", "last_k",
                       F.when(F.size("_mks") > 1, F.element_at("_mks", 2)).alias("diff_k")))
-    stored = appointments.select(F.col("id").alias("_sid"), F.col("status").alias("_s0")).dropDuplicates(["_sid"])
+    # Appointment ids are unique, so this is one row per id.
+    stored = appointments.select(F.col("id").alias("_sid"), F.col("status").alias("_s0"))
     per_id = per_id.join(stored, F.col("id") == F.col("_sid"), "left").drop("_sid")
     # The altering change: first change with k > diff_k (its status is the
     # final one).  Without a differing change, the first change overall if

@@ -120,8 +120,9 @@ def parse_booking_times(spark, root, profile="api") -> DataFrame:
 
 def reject_past(spark, root, profile="api") -> DataFrame:
     fields = normalize_fields(spark, root, profile)
-    parsed = intake.parse_booking_times(fields, profile)
-    return intake.reject_past(parsed.join(fields.select("request_id", "received_at"), "request_id"))
+    parsed = fields.select("request_id", "received_at",
+                           intake.booking_time(F.col("date_text"), profile).alias("appointment_date"))
+    return intake.reject_past(parsed)
 
 
 def validate_bookings(spark, root, profile="api") -> DataFrame:
