@@ -197,3 +197,18 @@ def stored_booking_slot_audit(appointments: DataFrame, capacity: int = DEFAULT_C
                .when(over, F.lit("over_capacity")))
     return (joined.select("id", "appointment_date", problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
+
+
+def service_daily_load(appointments: DataFrame, as_of) -> DataFrame:
+    """Live bookings per booked day (from today on) and service group.
+
+    Services group case-, accent- and trailing-space-blind, labelled by
+    the smallest spelling, to plan staff per service.  Ordered by date,
+    then bookings descending, then service.
+    """
+    from slotwise.functions.text import binary, ci_key
+    return (live(appointments).where(F.col("appointment_date") >= ts_lit(day_start(as_of)))
+            .groupBy(F.to_date("appointment_date").alias("date"), ci_key(F.col("service")).alias("_k"))
+            .agg(F.min(binary(F.col("service"))).alias("service"), F.count(F.lit(1)).alias("booked"))
+            .select("date", "service", "booked")
+            .orderBy("date", F.desc("booked"), "service"))

@@ -241,3 +241,55 @@ def overview_history(visits: DataFrame, appointments: DataFrame, start, end) ->
                     F.col("total_appointments").cast("bigint"),
                     F.coalesce("week_u", F.lit(0)).cast("bigint").alias("unique_visitors"))
             .orderBy("date"))
+
+
+def referrer_report(visits: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Visits and unique visitors per referring page over the last ``days`` days.
+
+    The visit log stores the referer (``page_visited``, 'Direct' when none)
+    but no dashboard reads it; this shows which pages bring traffic.
+    Ordered by visits descending, then page.
+    """
+    days = check_positive("days", days)
+    today = to_date(as_of)
+    first = today - dt.timedelta(days=days - 1)
+    return (visits.where(in_days(F.col("visit_time"), first, today))
+            .groupBy("page_visited")
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_distinct(ci_key(F.col("ip_address"))).alias("unique_visitors"))
+            .orderBy(F.desc("visits"), F.asc_nulls_first("page_visited")))
+
+
+def conversion_report(visits: DataFrame, appointments: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per day: visits, unique visitors, bookings created and bookings per
+    unique visitor (NULL on days without visitors), oldest day first.
+
+    Both sides are the zero-filled daily series (``days`` rows each), so
+    the join is bounded by the calendar.
+    """
+    v = daily_visits(visits, as_of, days)
+    a = daily_appointments(appointments, as_of, days)
+    return (v.join(F.broadcast(a), "date")
+            .select("date", "visits", "unique_visitors", "appointments",
+                    F.when(F.col("unique_visitors") > 0,
+                           F.col("appointments") / F.col("unique_visitors")).alias("bookings_per_visitor"))
+            .orderBy("date"))
+
+
+def top_visitors(visits: DataFrame, as_of, days: int = 7, limit: int = 10) -> DataFrame:
+    """The ``limit`` addresses with the most visits since midnight ``days``
+    days ago, to spot crawlers.  Addresses group case-, accent- and
+    trailing-space-blind, labelled by the smallest spelling; each row
+    carries its first and last visit.  The grouped aggregate combines
+    map-side, so one address holding a large share of the log ships one
+    partial row per task.
+    """
+    since = ts_lit(_week_start(as_of, days))
+    return (visits.where((F.col("visit_time") >= since) & F.col("ip_address").isNotNull())
+            .groupBy(ci_key(F.col("ip_address")).alias("_k"))
+            .agg(F.min(binary(F.col("ip_address"))).alias("ip_address"),
+                 F.count(F.lit(1)).alias("visits"),
+                 F.min("visit_time").alias("first_visit"), F.max("visit_time").alias("last_visit"))
+            .select("ip_address", "visits", "first_visit", "last_visit")
+            .orderBy(F.desc("visits"), F.asc("ip_address"))
+            .limit(_check_limit(limit)))

@@ -92,6 +92,22 @@ def overview_history(spark, root, start=DEFAULT_HISTORY[0], end=DEFAULT_HISTORY[
                                     start, end)
 
 
+def referrer_report(spark, root, as_of=DEFAULT_AS_OF, days=30) -> DataFrame:
+    return reports.referrer_report(_t(spark, root, "site_visits"), as_of, days)
+
+
+def conversion_report(spark, root, as_of=DEFAULT_AS_OF, days=30) -> DataFrame:
+    return reports.conversion_report(_t(spark, root, "site_visits"), _t(spark, root, "appointments"), as_of, days)
+
+
+def top_visitors(spark, root, as_of=DEFAULT_AS_OF, days=7, limit=10) -> DataFrame:
+    return reports.top_visitors(_t(spark, root, "site_visits"), as_of, days, limit)
+
+
+def service_daily_load(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return availability.service_daily_load(_t(spark, root, "appointments"), as_of)
+
+
 # ---------------------------------------------------------------- intake
 
 def _requests(spark, root) -> DataFrame:
