@@ -27,7 +27,7 @@ from slotwise.operators import availability, intake, outbox, storage
 from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
 from slotwise.functions.time import whole_seconds
-from slotwise.sources.sinks import latest_version
+from slotwise.session import checkpoint_root
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
                                         write_batch, write_state_snapshot)
 
@@ -221,6 +221,7 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
     reject; it never stops the stream.
     """
     spark = requests.sparkSession
+    checkpoint_root(spark)
     prior_max = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     api = requests.where(F.col("endpoint") == "api")
     ledger = os.path.join(out, "_ledger")
@@ -237,6 +238,8 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
             whole_seconds(F.col("received_at")).alias("updated_at"),
             F.lit(0).cast("bigint").alias("id"))
         row = row.withColumn("failure", F.coalesce(F.col("reason"), storage.appointment_violation()))
+        # Validate once per batch: every output below reads this copy.
+        row = row.checkpoint(eager=True)
         base = _ledger_base(spark, ledger, batch_id, prior_max)
         ok = row.where(F.col("failure").isNull()).drop("id")
         numbered = number_rows(ok, ["received_at", "request_id"], base)

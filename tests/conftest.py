@@ -48,3 +48,8 @@ def odd():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="slotwise-run-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark, sf0001):
+    return spark, sf0001
