@@ -28,6 +28,7 @@ DEFAULT_CAPACITY = 8
 OPEN_SECONDS = 9 * 3600
 CLOSE_SECONDS = 21 * 3600
 SUNDAY = 1  # dayofweek() numbering: 1 = Sunday ... 7 = Saturday
+CLOSED_WEEKDAYS = (SUNDAY,)
 SLOT_MINUTES = 30
 
 SLOT_REASONS = ("past_day", "closed_weekday", "outside_hours", "fully_booked", "blocked")
@@ -85,11 +86,14 @@ def _horizon_days(spark, as_of, horizon: int) -> DataFrame:
 
 
 def bookable_days(appointments: DataFrame, as_of, horizon: int = 60,
-                  capacity: int = DEFAULT_CAPACITY, blocked: DataFrame | None = None) -> DataFrame:
-    """Days from today within ``horizon`` that are not Sundays, not full, not blocked."""
+                  capacity: int = DEFAULT_CAPACITY, blocked: DataFrame | None = None,
+                  closed_weekdays: tuple[int, ...] = CLOSED_WEEKDAYS) -> DataFrame:
+    """Days from today within ``horizon`` that are open (not a closed
+    weekday, Sunday by default), not full and not blocked."""
     horizon = check_positive("horizon", horizon)
     end = to_date(as_of) + dt.timedelta(days=horizon)
-    days = _horizon_days(appointments.sparkSession, as_of, horizon).where(F.dayofweek("date") != SUNDAY)
+    days = _horizon_days(appointments.sparkSession, as_of, horizon).where(
+        ~F.dayofweek("date").isin(*closed_weekdays))
     # Both anti-join sides hold at most `horizon` rows: clipped to the calendar.
     full = full_days(appointments, as_of, capacity, until=end).select("date")
     days = days.join(F.broadcast(full), "date", "left_anti")
@@ -100,12 +104,13 @@ def bookable_days(appointments: DataFrame, as_of, horizon: int = 60,
     return days.orderBy("date")
 
 
-def slot_reason(ts: Column, as_of, full_flag: Column, blocked_flag: Column) -> Column:
+def slot_reason(ts: Column, as_of, full_flag: Column, blocked_flag: Column,
+                closed_weekdays: tuple[int, ...] = CLOSED_WEEKDAYS) -> Column:
     """First calendar rule a requested time breaks, NULL when bookable."""
     day = F.to_date(ts)
     secs = seconds_of_day(ts)
     return (F.when(day < date_lit(as_of), F.lit("past_day"))
-            .when(F.dayofweek(day) == SUNDAY, F.lit("closed_weekday"))
+            .when(F.dayofweek(day).isin(*closed_weekdays), F.lit("closed_weekday"))
             .when((secs < OPEN_SECONDS) | (secs > CLOSE_SECONDS), F.lit("outside_hours"))
             .when(full_flag, F.lit("fully_booked"))
             .when(blocked_flag, F.lit("blocked")))
@@ -120,7 +125,8 @@ def _flag_days(df: DataFrame, day_col: str, days: DataFrame, flag: str,
 
 
 def check_slots(requests: DataFrame, appointments: DataFrame, as_of,
-                capacity: int = DEFAULT_CAPACITY, blocked: DataFrame | None = None) -> DataFrame:
+                capacity: int = DEFAULT_CAPACITY, blocked: DataFrame | None = None,
+                closed_weekdays: tuple[int, ...] = CLOSED_WEEKDAYS) -> DataFrame:
     """``slot_reason`` for each requested ``appointment_date`` (NULL: bookable).
 
     Nothing is reserved: requests never fill days for each other.  Rows
@@ -137,7 +143,7 @@ def check_slots(requests: DataFrame, appointments: DataFrame, as_of,
         out = out.withColumn("_blocked", F.lit(False))
     reason = slot_reason(F.col("appointment_date"), as_of,
                          F.coalesce(F.col("_full"), F.lit(False)),
-                         F.coalesce(F.col("_blocked"), F.lit(False)))
+                         F.coalesce(F.col("_blocked"), F.lit(False)), closed_weekdays)
     return out.select("request_id", "appointment_date", reason.alias("slot_reason"))
 
 

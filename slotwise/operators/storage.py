@@ -85,16 +85,17 @@ def visit_constraint_check(visits: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- visit log
 
 
-def fill_visit_defaults(hits: DataFrame) -> DataFrame:
+def fill_visit_defaults(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw hits as visit-log fields: missing address 'unknown', agent
-    'Unknown', referer 'Direct' ('' stays ''), times cut to whole seconds."""
+    'Unknown', referer 'Direct' ('' stays ''), times cut to whole seconds.
+    Columns named in ``keep`` (such as ``received_at``) are carried along."""
     t = whole_seconds(F.col("received_at"))
     return hits.select(
         "hit_id",
         F.coalesce("remote_addr", F.lit("unknown")).alias("ip_address"),
         F.coalesce("user_agent", F.lit("Unknown")).alias("user_agent"),
         F.coalesce("referer", F.lit("Direct")).alias("page_visited"),
-        t.alias("visit_time"), t.alias("created_at"))
+        t.alias("visit_time"), t.alias("created_at"), *keep)
 
 
 # ---------------------------------------------------------------- blocked days

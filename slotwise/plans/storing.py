@@ -68,22 +68,26 @@ def classify_api_requests(requests: DataFrame, existing: DataFrame,
     ok = row.where(F.col("failure").isNull()).drop("id")
     numbered = number_after(ok, existing, ["received_at", "request_id"])
     stored = numbered.select(*APPOINTMENT_COLUMNS)
-    rejects = row.where(F.col("failure").isNotNull()).select(
-        "request_id", "received_at", F.col("failure").alias("reason"))
-    responses = booking_responses_from(row.select("request_id", "failure"),
-                                       numbered.select("request_id", "id"), ok_message)
+    failed = row.where(F.col("failure").isNotNull())
+    rejects = failed.select("request_id", "received_at", F.col("failure").alias("reason"))
+    # Stored rows carry their id; failures have none: a union, not a join.
+    responses = booking_responses_from(
+        numbered.select("request_id", F.lit(None).cast("string").alias("failure"), "id")
+        .unionByName(failed.select("request_id", "failure", F.lit(None).cast("bigint").alias("id"))),
+        None, ok_message)
     return IntakeResult(stored=stored, rejects=rejects, responses=responses,
                         alerts=None)
 
 
 def booking_responses_from(failures: DataFrame, ids: DataFrame | None,
                            ok_message: str = outbox.DEFAULT_OK_MESSAGE) -> DataFrame:
-    """(request_id, success, status, message, appointment_id) from failures and ids."""
+    """(request_id, success, status, message, appointment_id) from failures
+    (request_id, failure and optionally id) and, if given, ids per request."""
     base = failures
     if ids is not None:
         base = base.join(ids.withColumnRenamed("request_id", "_rid"),
                          F.col("request_id") == F.col("_rid"), "left").drop("_rid")
-    else:
+    elif "id" not in base.columns:
         base = base.withColumn("id", F.lit(None).cast("bigint"))
     ok = F.col("failure").isNull()
     return base.select(
@@ -147,8 +151,7 @@ def log_visits(hits: DataFrame, existing: DataFrame, out: str | None = None) ->
     consecutive ids above the existing maximum in (received_at, hit_id) order.
     """
     once = hits.dropDuplicates(["hit_id"])
-    filled = storage.fill_visit_defaults(once).join(
-        once.select(F.col("hit_id").alias("_h"), "received_at"), F.col("hit_id") == F.col("_h")).drop("_h")
+    filled = storage.fill_visit_defaults(once, keep=("received_at",))
     checked = filled.withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation())
     ok = checked.where(F.col("violation").isNull()).drop("id", "violation")
     numbered = number_after(ok, existing, ["received_at", "hit_id"])

@@ -189,8 +189,7 @@ def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpo
             .withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["hit_id"]).drop("_et"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        filled = storage.fill_visit_defaults(batch).join(
-            batch.select(F.col("hit_id").alias("_h"), "received_at"), F.col("hit_id") == F.col("_h")).drop("_h")
+        filled = storage.fill_visit_defaults(batch, keep=("received_at",))
         checked = filled.withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation())
         base = _ledger_base(spark, ledger, batch_id, prior_max)
         ok = checked.where(F.col("violation").isNull()).drop("id", "violation")
@@ -248,9 +247,12 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
         write_batch(row.where(F.col("failure").isNotNull())
                     .select("request_id", "received_at", F.col("failure").alias("reason")),
                     os.path.join(out, "rejects"), batch_id)
-        write_batch(booking_responses_from(row.select("request_id", "failure"),
-                                           numbered.select("request_id", "id"), ok_message),
-                    os.path.join(out, "responses"), batch_id)
+        failed = row.where(F.col("failure").isNotNull())
+        responses = booking_responses_from(
+            numbered.select("request_id", F.lit(None).cast("string").alias("failure"), "id")
+            .unionByName(failed.select("request_id", "failure", F.lit(None).cast("bigint").alias("id"))),
+            None, ok_message)
+        write_batch(responses, os.path.join(out, "responses"), batch_id)
         write_batch(outbox.chat_fanout(stored, recip, chat_text), os.path.join(out, "chat_alerts"), batch_id)
         write_batch(numbered.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id")), ledger, batch_id)
     return run_until_caught_up(api.writeStream.foreachBatch(sink), checkpoint)
