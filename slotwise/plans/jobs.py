@@ -145,6 +145,10 @@ def validate_bookings(spark, root, profile="api") -> DataFrame:
     return intake.validate_bookings(_requests(spark, root), profile)
 
 
+def duplicate_submissions(spark, root, within_seconds=60) -> DataFrame:
+    return intake.duplicate_submissions(_requests(spark, root), within_seconds)
+
+
 def intake_rejection_summary(spark, root) -> DataFrame:
     return intake.intake_rejection_summary(_requests(spark, root))
 

@@ -187,3 +187,18 @@ def test_merge_blocked_dates(spark):
     assert sorted((r.id, str(r.date)) for r in merged.collect()) == [(1, "2024-02-01"), (3, "2024-02-02")]
     assert sorted((r.id, r.refusal) for r in refused.collect()) == [
         (2, "null_date"), (4, "duplicate_date"), (5, "date_exists")]
+
+
+def test_duplicate_submissions_bounds(spark):
+    base = dt.datetime(2025, 1, 1, 10, 0, 0)
+    rows = [  # made-up bodies
+        (1, base, "api", "POST", None, "{}"),
+        (2, base + dt.timedelta(seconds=60), "api", "POST", None, "{}"),  # exactly 60 s after 1
+        (3, base + dt.timedelta(seconds=180, microseconds=1), "api", "POST", None, "{}"),  # 120 s + 1 us after 2
+        (4, base, "api", "POST", None, "{}"),  # same instant as 1, higher id
+        (5, base, "feedback", "POST", None, "{}"),  # other endpoint
+        (6, base + dt.timedelta(seconds=10), "api", "POST", None, '{"a":1}'),  # other body
+    ]
+    df = spark.createDataFrame(rows, schemas.BOOKING_REQUESTS)
+    got = sorted(r.request_id for r in intake.duplicate_submissions(df, 60).collect())
+    assert got == [2, 4]
