@@ -257,29 +257,13 @@ def duplicate_submissions(requests: DataFrame, within_seconds: int = 60) -> Data
     received at most ``within_seconds`` before (earlier: smaller
     (received_at, request_id)).
 
-    Skew-safe without pairing rows: time is cut into buckets of
-    ``within_seconds``.  A request is a repeat when it is not the first of
-    its (endpoint, body, bucket) group, or when the previous bucket's
-    latest request lies within the interval.  Both facts come from one
-    aggregate per group (min and max), which combines map-side, joined
-    back on equal keys; a body sent very often never puts its rows in one
-    task.  Bodies are compared by their SHA-256 digest.
+    Built on ``flag_recent_repeat``, which needs no per-body window and
+    pairs no rows, so a body sent very often never lands in one task.
+    Bodies are compared by their SHA-256 digest.
     """
-    width = int(within_seconds)
-    if width < 1:
-        raise ValueError("within_seconds must be at least 1")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at"))
-    keyed = requests.select(
-        "request_id", "endpoint", "received_at", F.sha2(F.col("body"), 256).alias("_digest"),
-        micros.alias("_us"), F.floor(micros / (width * 1_000_000)).alias("_bucket"))
-    groups = keyed.groupBy("endpoint", "_digest", "_bucket").agg(
-        F.min(F.struct("_us", "request_id")).alias("_first"), F.max("_us").alias("_last"))
-    same = groups.select("endpoint", "_digest", "_bucket", "_first")
-    prev = groups.select("endpoint", "_digest", (F.col("_bucket") + 1).alias("_bucket"),
-                         F.col("_last").alias("_prev_last"))
-    flagged = (keyed.join(same, ["endpoint", "_digest", "_bucket"])
-               .join(prev, ["endpoint", "_digest", "_bucket"], "left"))
-    repeat = ((F.struct("_us", "request_id") > F.col("_first"))
-              | (F.col("_prev_last").isNotNull() & (F.col("_us") - F.col("_prev_last") <= width * 1_000_000)))
-    return flagged.where(repeat).select("request_id", "endpoint", "received_at")
+    from slotwise.operators.ordering import flag_recent_repeat
+    keyed = requests.select("request_id", "endpoint", "received_at",
+                            F.sha2(F.col("body"), 256).alias("_digest"))
+    flagged = flag_recent_repeat(keyed, ["endpoint", "_digest"], "received_at", "request_id",
+                                 within_seconds, "_repeat")
+    return flagged.where(F.col("_repeat")).select("request_id", "endpoint", "received_at")

@@ -61,3 +61,43 @@ def number_after(df: DataFrame, existing: DataFrame, order_by, name: str = "id",
     """Number rows consecutively above the largest id of ``existing``."""
     with_base = df.crossJoin(F.broadcast(max_id(existing, column)))
     return number_rows(with_base, order_by, F.col("_base"), name).drop("_base")
+
+
+def flag_recent_repeat(df: DataFrame, keys: list, ts: str, tie: str, seconds: int,
+                       name: str = "repeat") -> DataFrame:
+    """Add ``name``: true when another row with equal ``keys`` came at most
+    ``seconds`` before this one (earlier: smaller (``ts``, ``tie``)).
+
+    No per-key window and no pairs: time is cut into buckets ``seconds``
+    wide, so any such predecessor lies in the row's own bucket or the one
+    before.  One aggregate per (keys, bucket) - the first row and the
+    latest time - combines map-side; each row then joins its own and the
+    previous bucket's single summary row on equal keys.  A key holding a
+    large share of the rows is spread over its buckets and tasks.
+    ``keys`` are column names or (expression, name) pairs.
+    """
+    width = int(seconds) * 1_000_000
+    if width < 1:
+        raise ValueError("seconds must be at least 1")
+    key_cols, key_names = [], []
+    for k in keys:
+        if isinstance(k, tuple):
+            key_cols.append(k[0].alias(k[1]))
+            key_names.append(k[1])
+        else:
+            key_cols.append(F.col(k))
+            key_names.append(k)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
+    keyed = df.select("*", *[c for c, n in zip(key_cols, key_names) if n not in df.columns],
+                      micros.alias("_us"), F.floor(micros / width).alias("_bucket"))
+    on = key_names + ["_bucket"]
+    groups = keyed.groupBy(*on).agg(F.min(F.struct("_us", F.col(tie).alias("_tie"))).alias("_first"),
+                                    F.max("_us").alias("_last"))
+    same = groups.select(*on, "_first")
+    prev = groups.select(*key_names, (F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_prev_last"))
+    flagged = keyed.join(same, on).join(prev, on, "left")
+    repeat = ((F.struct("_us", F.col(tie).alias("_tie")) > F.col("_first"))
+              | (F.col("_prev_last").isNotNull() & (F.col("_us") - F.col("_prev_last") <= width)))
+    extra = [n for n in key_names if n not in df.columns]
+    return flagged.withColumn(name, repeat).drop("_us", "_bucket", "_first", "_prev_last", *extra)

@@ -293,3 +293,35 @@ def top_visitors(visits: DataFrame, as_of, days: int = 7, limit: int = 10) -> Da
             .select("ip_address", "visits", "first_visit", "last_visit")
             .orderBy(F.desc("visits"), F.asc("ip_address"))
             .limit(_check_limit(limit)))
+
+
+def visitor_sessions(visits: DataFrame, as_of, days: int = 30, gap_minutes: int = 30) -> DataFrame:
+    """Zero-filled daily series of visits and sessions, oldest day first.
+
+    A visit starts a session when the same visitor (address compared
+    case-, accent- and trailing-space-blind) has no visit in the
+    ``gap_minutes`` before it.  Sessions count on the day they start.
+    Visits without an address are counted as visits but cannot be tied
+    to a visitor, so they start no session.  Visits up to one gap before
+    the first day are read too, so a session running over midnight into
+    the first day is not counted again.
+    """
+    from slotwise.operators.ordering import flag_recent_repeat
+    days = check_positive("days", days)
+    today = to_date(as_of)
+    first = today - dt.timedelta(days=days - 1)
+    lead_in = day_start(first) - dt.timedelta(minutes=int(gap_minutes))
+    window = visits.where((F.col("visit_time") >= ts_lit(lead_in))
+                          & (F.col("visit_time") < ts_lit(day_start(today) + dt.timedelta(days=1))))
+    addressed = window.where(F.col("ip_address").isNotNull()).select("id", "visit_time", "ip_address")
+    starts = (flag_recent_repeat(addressed, [(ci_key(F.col("ip_address")), "_visitor")], "visit_time", "id",
+                                 int(gap_minutes) * 60, "_repeat")
+              .where(~F.col("_repeat") & (F.col("visit_time") >= ts_lit(day_start(first))))
+              .groupBy(F.to_date("visit_time").alias("date")).agg(F.count(F.lit(1)).alias("sessions")))
+    per_day = (window.where(F.col("visit_time") >= ts_lit(day_start(first)))
+               .groupBy(F.to_date("visit_time").alias("date")).agg(F.count(F.lit(1)).alias("visits")))
+    return (_calendar(visits.sparkSession, first, days)
+            .join(F.broadcast(per_day), "date", "left").join(F.broadcast(starts), "date", "left")
+            .select("date", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
+                    F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
+            .orderBy("date"))

@@ -100,6 +100,10 @@ def conversion_report(spark, root, as_of=DEFAULT_AS_OF, days=30) -> DataFrame:
     return reports.conversion_report(_t(spark, root, "site_visits"), _t(spark, root, "appointments"), as_of, days)
 
 
+def visitor_sessions(spark, root, as_of=DEFAULT_AS_OF, days=30, gap_minutes=30) -> DataFrame:
+    return reports.visitor_sessions(_t(spark, root, "site_visits"), as_of, days, gap_minutes)
+
+
 def top_visitors(spark, root, as_of=DEFAULT_AS_OF, days=7, limit=10) -> DataFrame:
     return reports.top_visitors(_t(spark, root, "site_visits"), as_of, days, limit)
 
