@@ -325,3 +325,27 @@ def visitor_sessions(visits: DataFrame, as_of, days: int = 30, gap_minutes: int
             .select("date", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
                     F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
             .orderBy("date"))
+
+
+def booking_lead_time(appointments: DataFrame) -> DataFrame:
+    """How many days ahead bookings are made, per service group.
+
+    Lead time is the number of calendar days from creation to the booked
+    day.  Per group (services compared case-, accent- and trailing-space-
+    blind, labelled by the smallest spelling): bookings, mean, exact
+    median and 90th percentile (linear interpolation), minimum and
+    maximum.  The exact percentile keeps a count per distinct lead time,
+    which merges map-side and stays small (lead times are whole days).
+    Ordered by bookings descending, then service.
+    """
+    lead = F.datediff(F.to_date("appointment_date"), F.to_date("created_at"))
+    return (appointments.where(F.col("appointment_date").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy(ci_key(F.col("service")).alias("_k"))
+            .agg(F.min(binary(F.col("service"))).alias("service"),
+                 F.count(F.lit(1)).alias("bookings"),
+                 F.avg(lead).alias("mean_days"),
+                 F.percentile(lead, 0.5).alias("median_days"),
+                 F.percentile(lead, 0.9).alias("p90_days"),
+                 F.min(lead).alias("min_days"), F.max(lead).alias("max_days"))
+            .select("service", "bookings", "mean_days", "median_days", "p90_days", "min_days", "max_days")
+            .orderBy(F.desc("bookings"), F.asc("service")))

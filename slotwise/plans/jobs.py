@@ -104,6 +104,10 @@ def visitor_sessions(spark, root, as_of=DEFAULT_AS_OF, days=30, gap_minutes=30)
     return reports.visitor_sessions(_t(spark, root, "site_visits"), as_of, days, gap_minutes)
 
 
+def booking_lead_time(spark, root) -> DataFrame:
+    return reports.booking_lead_time(_t(spark, root, "appointments"))
+
+
 def top_visitors(spark, root, as_of=DEFAULT_AS_OF, days=7, limit=10) -> DataFrame:
     return reports.top_visitors(_t(spark, root, "site_visits"), as_of, days, limit)
 
