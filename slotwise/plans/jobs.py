@@ -262,9 +262,12 @@ def render_emails(spark, root, profile="feedback") -> DataFrame:
     return outbox.render_emails(email_fields(spark, root, profile))
 
 
-def merge_blocked_dates(spark, root) -> DataFrame:
-    merged, _ = storage.merge_blocked_dates(_t(spark, root, "busy_dates"),
-                                            _t(spark, root, "busy_date_additions"))
+def merge_blocked_dates(spark, root, out=None) -> DataFrame:
+    """Merged blocked days; refused additions are written to ``out/refused`` with the reason."""
+    merged, refused = storage.merge_blocked_dates(_t(spark, root, "busy_dates"),
+                                                  _t(spark, root, "busy_date_additions"))
+    refused.write.mode("append").parquet(
+        os.path.join(output_folder(spark, "merge_blocked_dates", out), "refused"))
     return merged
 
 
