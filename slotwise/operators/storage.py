@@ -177,23 +177,23 @@ def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[D
     per_status = valid.groupBy("id", "s").agg(F.max("k").alias("mk"))
     per_id = (per_status.groupBy("id")
               .agg(F.max_by("s", "mk").alias("final"),
-                   F.max("mk").alias("last_k"),
                    F.sort_array(F.collect_list("mk"), asc=False).alias("_mks"))
-              .select("id", "final", "last_k",
+              .select("id", "final",
                       F.when(F.size("_mks") > 1, F.element_at("_mks", 2)).alias("diff_k")))
     # Appointment ids are unique, so this is one row per id.
     stored = appointments.select(F.col("id").alias("_sid"), F.col("status").alias("_s0"))
     per_id = per_id.join(stored, F.col("id") == F.col("_sid"), "left").drop("_sid")
     # The altering change: first change with k > diff_k (its status is the
     # final one).  Without a differing change, the first change overall if
-    # the stored status differs from the final one, else none.
-    candidates = (valid.join(per_id.select("id", "diff_k", "final", "_s0"), "id")
-                  .where(F.when(F.col("diff_k").isNotNull(), F.col("k") > F.col("diff_k"))
-                         .otherwise(~F.col("_s0").eqNullSafe(F.col("final"))))
-                  .groupBy("id").agg(F.min("k").alias("alter_k")))
-    result = per_id.join(candidates, "id", "left").select(
-        F.col("id").alias("_cid"), F.col("final").alias("_final"),
-        whole_seconds(F.col("alter_k.changed_at")).alias("_updated"))
+    # the stored status differs from the final one, else none.  One
+    # aggregate after one join gives both the final status and that change.
+    alters = F.when(F.col("diff_k").isNotNull(), F.col("k") > F.col("diff_k")) \
+        .otherwise(~F.col("_s0").eqNullSafe(F.col("final")))
+    result = (valid.join(per_id.select("id", "diff_k", "final", "_s0"), "id")
+              .groupBy(F.col("id").alias("_cid"))
+              .agg(F.any_value("final").alias("_final"),
+                   F.min(F.when(alters, F.col("k"))).alias("alter_k"))
+              .select("_cid", "_final", whole_seconds(F.col("alter_k.changed_at")).alias("_updated")))
     table = (appointments.join(result, F.col("id") == F.col("_cid"), "left")
              .select(*[
                  (F.when(F.col("_cid").isNotNull(), F.col("_final")).otherwise(F.col("status")).alias("status")
