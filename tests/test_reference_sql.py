@@ -1,5 +1,7 @@
 """Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
 
+import os
+
 import pytest
 
 from slotwise.plans import jobs, reference_sql
@@ -14,10 +16,12 @@ JSON_RESULTS = {"admin_push_fanout", "build_push_payloads", "route_pushes", "new
                 "admin_test_push", "export_json"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job = getattr(jobs, name)
-    got = rows_of_spark(job(spark, sf001), name in JSON_RESULTS)
-    want = rows_of_duck(duck(sf001), reference_sql.sql_for(name), name in JSON_RESULTS)
+    got = rows_of_spark(job(spark, root), name in JSON_RESULTS)
+    want = rows_of_duck(duck(root), reference_sql.sql_for(name), name in JSON_RESULTS)
     assert len(got) == len(want)
     assert same_rows(got, want, ordered=name in ORDERED)
