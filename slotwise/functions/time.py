@@ -71,3 +71,27 @@ def check_positive(name: str, value: int) -> int:
     if int(value) < 1:
         raise ValueError(f"{name} must be at least 1, got {value}")
     return int(value)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+_DAY_MICROS = 86_400_000_000
+
+
+def micros_since_epoch(col: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``TIMESTAMP_NTZ``."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
+
+
+def event_time(col: Column) -> Column:
+    """A ``TIMESTAMP`` for watermarks whose UTC reading equals the wall clock.
+
+    Watermarks need ``TIMESTAMP``; a plain cast would shift wall-clock
+    times by the session zone.  This conversion does not depend on it.
+    """
+    return F.timestamp_micros(micros_since_epoch(col))
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a ``TIMESTAMP`` read in UTC, whatever the session zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"),
+                      F.floor(F.unix_micros(ts) / _DAY_MICROS).cast("int"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from slotwise import schemas
 from slotwise.functions.text import fold_key
-from slotwise.functions.time import day_start, on_day, to_date, ts_lit
+from slotwise.functions.time import day_start, event_time, on_day, to_date, ts_lit, utc_day
 from slotwise.operators import availability, intake, outbox, storage
 from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
@@ -89,14 +89,14 @@ def daily_visits_stream(visits: DataFrame, out: str, checkpoint: str, lateness:
     one row per open day and visitor.
     """
     events = (visits.where(F.col("visit_time").isNotNull())
-              .withColumn("_et", F.col("visit_time").cast("timestamp"))
+              .withColumn("_et", event_time(F.col("visit_time")))
               .withWatermark("_et", lateness))
     per_key = (events.groupBy(F.window("_et", "1 day").alias("w"), fold_key(F.col("ip_address")).alias("_k"))
                .agg(F.count(F.lit(1)).alias("_n")))
     per_day = per_key.groupBy("w").agg(F.sum("_n").alias("visits"), F.count("_k").alias("unique_visitors"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.to_date(F.col("w.start")).alias("day"),
+        write_batch(batch.select(utc_day(F.col("w.start")).alias("day"),
                                  F.col("visits").cast("bigint"), F.col("unique_visitors").cast("bigint")),
                     out, batch_id)
     return run_until_caught_up(per_day.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
@@ -185,7 +185,7 @@ def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpo
     prior_max = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     stored_path, rejects_path = os.path.join(out, "site_visits"), os.path.join(out, "visit_rejects")
     ledger = os.path.join(out, "_ledger")
-    once = (hits.withColumn("_et", F.col("received_at").cast("timestamp"))
+    once = (hits.withColumn("_et", event_time(F.col("received_at")))
             .withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["hit_id"]).drop("_et"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:

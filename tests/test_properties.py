@@ -36,3 +36,16 @@ def test_validation_ignores_partitioning(spark_session_for_hypothesis, parts):
     base = {tuple(r) for r in intake.validate_bookings(requests, "api").collect()}
     again = {tuple(r) for r in intake.validate_bookings(requests.repartition(parts), "api").collect()}
     assert base == again
+
+
+def test_reports_ignore_session_zone(spark, sf0001):
+    from slotwise.plans import jobs
+    names = ["overview_report", "daily_visits_report", "full_days_report", "build_push_payloads",
+             "slot_availability_grid", "latest_appointments_feed", "export_json", "visitor_sessions"]
+    utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

@@ -89,3 +89,16 @@ def test_status_change_stream(spark, split_root, sf0001, scratch_dir):
     got = run_twice(jobs.status_change_stream, spark, split_root, os.path.join(scratch_dir, "sc"))
     want = jobs.apply_status_changes(spark, sf0001)
     assert same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_daily_visits_stream_ignores_session_zone(spark, split_root, sf0001, scratch_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of_spark(jobs.daily_visits_stream(spark, split_root, out=os.path.join(scratch_dir, "tz")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = {r[0]: r for r in rows_of_spark(spark.sql(f"""
+        SELECT to_date(visit_time) AS day, count(*) AS visits,
+               count(DISTINCT collate(ip_address, 'UNICODE_CI_AI_RTRIM')) AS unique_visitors
+        FROM parquet.`{sf0001}/site_visits.parquet` WHERE visit_time IS NOT NULL GROUP BY 1"""))}
+    assert got and all(want[row[0]] == row for row in got)
