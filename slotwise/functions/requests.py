@@ -3,8 +3,9 @@
 A body is a JSON object or a URL-encoded form.  JSON goes through
 Spark's variant type, which keeps the JSON type of every member, so the
 rules that depend on it (``false`` and ``0`` count as empty, arrays are a
-type error) are plain expressions.  Forms are split into key/value pairs
-with array functions; a repeated key keeps its last value.  Everything
+type error) are plain expressions.  Forms are split into aligned arrays of
+decoded keys and values; a repeated key keeps its last value, found by
+its first position in the reversed key array.  Everything
 stays inside the JVM, one projection per row, no shuffle.
 """
 
@@ -45,19 +46,23 @@ def _url_decode(col: Column) -> Column:
                       F.replace(col, F.lit("+"), F.lit(" ")))
 
 
-def form_pairs(body: Column) -> Column:
-    """Array of (k, v) structs in body order; '+' means space."""
-    parts = F.split(body, "&")
-    pairs = F.transform(parts, lambda p: F.struct(
-        _url_decode(F.substring_index(p, "=", 1)).alias("k"),
-        F.when(F.instr(p, "=") > 0, _url_decode(F.substr(p, F.instr(p, "=") + 1)))
-        .otherwise(F.lit("")).alias("v")))
-    return F.filter(pairs, lambda x: F.coalesce(x["k"], F.lit("")) != "")
+def form_keys(body: Column) -> Column:
+    """Decoded keys of a URL-encoded form, in body order ('' for empty keys)."""
+    return F.transform(F.split(body, "&"), lambda p: _url_decode(F.substring_index(p, "=", 1)))
 
 
-def form_value(pairs: Column, key: str) -> Column:
-    """Last value of ``key`` among the pairs, NULL when absent."""
-    return F.try_element_at(F.filter(pairs, lambda x: x["k"] == F.lit(key)), F.lit(-1))["v"]
+def form_values(body: Column) -> Column:
+    """Decoded values, aligned with ``form_keys`` ('' when a pair has no '=')."""
+    return F.transform(F.split(body, "&"), lambda p: F.when(
+        F.instr(p, "=") > 0, _url_decode(F.substr(p, F.instr(p, "=") + 1))).otherwise(F.lit("")))
+
+
+def form_lookup(keys: Column, values: Column, key) -> Column:
+    """Value of the last pair named ``key`` (NULL when absent), without a lambda:
+    the last occurrence is the first one in the reversed key array."""
+    key_col = key if isinstance(key, Column) else F.lit(key)
+    from_end = F.array_position(F.reverse(keys), key_col)
+    return F.when(from_end > 0, F.element_at(values, (F.size(keys) - from_end + 1).cast("int")))
 
 
 def json_member(doc: Column, key: str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.requests import (DIALECT_KEYS, FIELDS, FORM_TYPE, JSON_TYPE, PROFILES,
-                                         REQUIRED, check_profile, form_pairs, form_value,
+                                         REQUIRED, check_profile, form_keys, form_lookup, form_values,
                                          variant_field)
 from slotwise.functions.text import phone_digits, trim_field
 
@@ -74,12 +74,13 @@ def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
         (use_json & F.col("_doc").isNull()).alias("bad_json"),
         F.when(use_json, F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")).alias("_obj"),
         use_form.alias("_use_form"),
-        F.when(use_form, form_pairs(F.col("body"))).alias("_pairs"))
+        F.when(use_form, form_keys(F.col("body"))).alias("_fkeys"),
+        F.when(use_form, form_values(F.col("body"))).alias("_fvals"))
     lookups = []
     for i, field in enumerate(FIELDS):
         key = _key_for(i, F.col("_prof"))
         lookups.append(F.try_element_at(F.col("_obj"), key).alias(f"_m_{field}"))
-        lookups.append(form_value(F.col("_pairs"), key).alias(f"_f_{field}"))
+        lookups.append(form_lookup(F.col("_fkeys"), F.col("_fvals"), key).alias(f"_f_{field}"))
     s3 = s2.select("*", *lookups)
     s3 = s3.select("*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in FIELDS])
     cols = []
@@ -95,10 +96,10 @@ def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
                     .otherwise(F.lit(True)).alias(f"{field}__empty"))
         composite_any = composite_any | (from_json & composite)
     all_keys = F.coalesce(F.when(from_json, F.json_object_keys(F.col("body"))),
-                          F.when(F.col("_use_form"), F.array_distinct(
-                              F.transform(F.col("_pairs"), lambda x: x["k"]))))
+                          F.when(F.col("_use_form"),
+                                 F.array_remove(F.array_distinct(F.col("_fkeys")), "")))
     keep = [c for c in s3.columns if not c.startswith(("_m_", "_f_", "_k_"))
-            and c not in ("_doc", "_obj", "_pairs", "_use_form")]
+            and c not in ("_doc", "_obj", "_fkeys", "_fvals", "_use_form")]
     return s3.select(*keep, *cols, composite_any.alias("is_composite"),
                      F.when(F.size(all_keys) > 0, F.array_join(all_keys, ",")).alias("received_keys"))
 
