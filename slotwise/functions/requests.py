@@ -65,12 +65,6 @@ def form_lookup(keys: Column, values: Column, key) -> Column:
     return F.when(from_end > 0, F.element_at(values, (F.size(keys) - from_end + 1).cast("int")))
 
 
-def json_member(doc: Column, key: str) -> Column:
-    """Variant member ``key`` of a JSON object (NULL when absent or not an object)."""
-    quoted = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(doc, f"$['{quoted}']", "variant")
-
-
 def variant_field(member: Column, kind: Column | None = None):
     """(text, raw_empty, composite) of one JSON member.
 

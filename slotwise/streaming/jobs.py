@@ -28,6 +28,7 @@ from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
 from slotwise.functions.time import whole_seconds
 from slotwise.session import checkpoint_root
+from slotwise.sources.sinks import latest_version, snapshot_path
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
                                         write_batch, write_state_snapshot)
 
@@ -301,20 +302,47 @@ def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str,
 
 
 def patched_table(spark, appointments: DataFrame, out: str) -> DataFrame:
-    """The base table with each id's latest patch applied.
+    """The current table: the latest compacted base (or ``appointments``)
+    with each id's latest later patch applied.
 
-    The latest patch per id is a ``max_by`` aggregate over the patches,
-    then one equi-join on id with the base table.
+    The latest patch per id is a ``max_by`` aggregate over the patches
+    written after the base, then one equi-join on id with the base.
     """
+    base, covered = appointments, -1
+    version = latest_version(spark, os.path.join(out, "compacted"))
+    if version is not None:
+        base = spark.read.schema(schemas.APPOINTMENTS).parquet(
+            snapshot_path(os.path.join(out, "compacted"), version))
+        covered = version - 1
     patches = read_batches(spark, os.path.join(out, "patches"))
     if patches is None:
-        return appointments
+        return base
+    patches = patches.where(F.col("batch_id") > covered)
     latest = (patches.groupBy(F.col("id").alias("_pid"))
               .agg(F.max_by(F.struct("status", "updated_at"), "batch_id").alias("_p")))
-    joined = appointments.join(latest, F.col("id") == F.col("_pid"), "left")
+    joined = base.join(latest, F.col("id") == F.col("_pid"), "left")
     return joined.select(*[
         (F.when(F.col("_pid").isNotNull(), F.col("_p.status")).otherwise(F.col("status")).alias("status")
          if f.name == "status" else
          F.when(F.col("_pid").isNotNull(), F.col("_p.updated_at")).otherwise(F.col("updated_at"))
          .alias("updated_at") if f.name == "updated_at" else F.col(f.name))
         for f in schemas.APPOINTMENTS.fields])
+
+
+def compact_status_patches(spark, appointments: DataFrame, out: str) -> str | None:
+    """Fold all patches written so far into a new compacted base.
+
+    The base is written as a new version named after the last batch it
+    covers (never over an older one); readers then only apply later
+    patches.  Returns the new path, or None when there is nothing new.
+    """
+    patches = read_batches(spark, os.path.join(out, "patches"))
+    if patches is None:
+        return None
+    last = patches.agg(F.max("batch_id")).first()[0]
+    current = latest_version(spark, os.path.join(out, "compacted"))
+    if current is not None and current - 1 >= last:
+        return None
+    path = snapshot_path(os.path.join(out, "compacted"), int(last) + 1)
+    patched_table(spark, appointments, out).write.mode("errorifexists").parquet(path)
+    return path
