@@ -49,3 +49,31 @@ def test_reports_ignore_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+_date_texts = st.one_of(
+    st.builds(lambda y, mo, d, sep, h, mi: f"{y:04d}-{mo}-{d}{sep}{h}:{mi:02d}",
+              st.integers(1, 9999), st.integers(0, 99), st.integers(0, 99), st.sampled_from([" ", "T", "  "]),
+              st.integers(0, 99), st.integers(0, 99)),
+    st.text(alphabet="0123456789-: T", max_size=18))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(_date_texts, min_size=20, max_size=60))
+def test_lenient_dates_match_plain_rule(spark_session_for_hypothesis, texts):
+    from tests import plain_intake
+    spark, _ = spark_session_for_hypothesis
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "request_id long, date_text string")
+    for profile in ("api", "feedback"):
+        parsed = intake.parse_booking_times(df, profile)
+        got = {r.request_id: r.t for r in parsed.select(
+            "request_id", F.date_format("appointment_date", "yyyy-MM-dd HH:mm:ss").alias("t")).collect()}
+        for i, t in enumerate(texts):
+            try:
+                want = plain_intake.parse_time(t, profile)
+            except (ValueError, OverflowError):
+                continue  # rolls before year 1, which Python's datetime cannot hold
+            want = want.strftime("%Y-%m-%d %H:%M:%S") if want else None
+            if want:
+                want = want.zfill(19)
+            assert got[i] == want, (t, profile, got[i], want)

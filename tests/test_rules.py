@@ -202,3 +202,23 @@ def test_duplicate_submissions_bounds(spark):
     df = spark.createDataFrame(rows, schemas.BOOKING_REQUESTS)
     got = sorted(r.request_id for r in intake.duplicate_submissions(df, 60).collect())
     assert got == [2, 4]
+
+
+def test_long_phone_is_refused_at_storage(spark):
+    from slotwise.plans.storing import classify_api_requests
+    bodies = [api_body(phone="1" * 21), api_body()]
+    res = classify_api_requests(requests(spark, bodies), appts(spark, [(T0, "pending")]))
+    got = {r.request_id: (r.success, r.message, r.appointment_id) for r in res.responses.collect()}
+    assert got[1] == (False, "too_long:client_phone", None)
+    assert got[2][0] is True and got[2][2] == 2
+    assert [r.id for r in res.stored.collect()] == [2]
+
+
+def test_visit_defaults(spark):
+    hits = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1, 10, 0, 0, 999999), None, None, None),
+         (2, dt.datetime(2025, 1, 1, 10, 0, 1), "10.0.0.1 ", "ua", "")], schemas.VISIT_HITS)
+    rows = {r.hit_id: r for r in storage.fill_visit_defaults(hits).collect()}
+    assert (rows[1].ip_address, rows[1].user_agent, rows[1].page_visited) == ("unknown", "Unknown", "Direct")
+    assert rows[1].visit_time == dt.datetime(2025, 1, 1, 10, 0, 0)
+    assert (rows[2].ip_address, rows[2].page_visited) == ("10.0.0.1 ", "")
