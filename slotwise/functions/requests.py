@@ -68,8 +68,9 @@ def form_lookup(keys: Column, values: Column, key) -> Column:
 def variant_field(member: Column, kind: Column | None = None):
     """(text, raw_empty, composite) of one JSON member.
 
-    text: strings unquoted, numbers as decimal text, true as '1', false as
-    '', arrays and objects as JSON text, null and absent as NULL.
+    text: strings unquoted, numbers as decimal text (whole numbers without
+    a fraction), true as '1', false as '', arrays and objects as JSON
+    text, null and absent as NULL.
     raw_empty: absent, null, false, numeric zero, '', '0', [] or {}.
     composite: a non-empty array or object.
     """
@@ -80,13 +81,17 @@ def variant_field(member: Column, kind: Column | None = None):
     is_number = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")
     as_bool = F.try_variant_get(member, "$", "boolean")
     json_text = F.to_json(member)
+    as_double = F.try_variant_get(member, "$", "double")
+    # Whole floating-point numbers print without a fraction ("1e5" -> "100000").
+    whole_double = (kind == "DOUBLE") & (as_double == F.floor(as_double)) & (F.abs(as_double) < 1e15)
     text = (F.when(member.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(is_bool, F.when(as_bool, F.lit("1")).otherwise(F.lit("")))
             .when(is_nested, json_text)
+            .when(whole_double, as_double.cast("bigint").cast("string"))
             .otherwise(F.try_variant_get(member, "$", "string")))
     empty = (member.isNull() | (kind == "VOID")
              | (is_bool & ~as_bool)
-             | (is_number & (F.try_variant_get(member, "$", "double") == 0))
+             | (is_number & (as_double == 0))
              | ((kind == "STRING") & text.isin("", "0"))
              | (is_nested & json_text.isin("[]", "{}")))
     composite = is_nested & ~json_text.isin("[]", "{}")

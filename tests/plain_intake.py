@@ -71,12 +71,20 @@ def text(v):
         return ""
     if isinstance(v, (list, dict)):
         return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(v, float):
+        if v.is_integer() and abs(v) < 1e15:
+            return str(int(v))  # whole floats print without a fraction
+        # Shortest round-trip digits, exponent without padding: 2.5E-7.
+        text = repr(v).upper()
+        return re.sub(r"E([+-]?)0*(\d)", lambda m: "E" + ("-" if m.group(1) == "-" else "") + m.group(2), text)
     return str(v)
 
 
 def empty(v):
     if v is ABSENT or v is None or v is False:
         return True
+    if v is True:
+        return False
     if isinstance(v, (int, float)) and not isinstance(v, bool):
         return v == 0
     if isinstance(v, str):

@@ -77,3 +77,44 @@ def test_lenient_dates_match_plain_rule(spark_session_for_hypothesis, texts):
             if want:
                 want = want.zfill(19)
             assert got[i] == want, (t, profile, got[i], want)
+
+
+_KEYS = ["name", "phone", "carBrand", "carModel", "service", "date", "additionalInfo", "other"]
+_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-3, 10**12), st.sampled_from([0.0, 1.5, 2.0, 1e5, 2.5e-7]),
+    st.sampled_from(["", "0", " 0 ", "  ", "Ann", "+7 (000) 000-11-22", "2030-02-30 10:00",
+                     "2030-2-3 9:05", "2030-02-01T10:00", "a&b=c", "50%", "Żółw"]),
+    st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.sampled_from(["x", "y"]), st.integers(0, 2),
+                                                             max_size=1))
+
+
+def _form_text(v):
+    return "" if v is None else str(v)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(st.sampled_from(_KEYS), _values, max_size=8), st.booleans()),
+                min_size=10, max_size=40))
+def test_generated_bodies_match_plain_rules(spark_session_for_hypothesis, items):
+    import json
+    from urllib.parse import quote_plus
+    from tests import plain_intake
+    spark, _ = spark_session_for_hypothesis
+    t0 = dt.datetime(2025, 1, 1, 12, 0)
+    rows = []
+    for i, (doc, as_form) in enumerate(items):
+        if as_form:  # made-up form body, values as text
+            body = "&".join(f"{quote_plus(k)}={quote_plus(_form_text(v))}" for k, v in doc.items())
+            ctype = "application/x-www-form-urlencoded"
+        else:
+            body, ctype = json.dumps(doc), "application/json"
+        rows.append({"request_id": i, "received_at": t0, "endpoint": "api", "method": "POST",
+                     "content_type": ctype, "body": body})
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, endpoint string, "
+                                     "method string, content_type string, body string")
+    got = {r.request_id: r for r in intake.validate_bookings(df, "api").collect()}
+    for row in rows:
+        want = plain_intake.validate(row, "api")
+        g = got[row["request_id"]]
+        assert (g.reason, g.name, g.phone, g.service) == (want["reason"], want["name"], want["phone"],
+                                                          want["service"]), (row["body"], g, want)
