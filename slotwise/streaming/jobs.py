@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from slotwise import schemas
 from slotwise.functions.text import fold_key
-from slotwise.functions.time import day_start, event_time, on_day, to_date, ts_lit, utc_day
+from slotwise.functions.time import (day_start, event_time, on_day, to_date, ts_lit, utc_day,
+                                     whole_seconds)
 from slotwise.operators import availability, intake, outbox, storage
 from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
-from slotwise.functions.time import whole_seconds
 from slotwise.session import checkpoint_root
 from slotwise.sources.sinks import latest_version, snapshot_path
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
