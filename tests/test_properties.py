@@ -1,6 +1,7 @@
 """Properties: ids are consecutive in order under skew; partitioning changes no result."""
 
 import datetime as dt
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import intake
 from slotwise.operators.ordering import number_after, number_rows
+from slotwise.plans import jobs
 from slotwise.sources.tables import load_table
 
 
@@ -39,7 +41,6 @@ def test_validation_ignores_partitioning(spark_session_for_hypothesis, parts):
 
 
 def test_reports_ignore_session_zone(spark, sf0001):
-    from slotwise.plans import jobs
     names = ["overview_report", "daily_visits_report", "full_days_report", "build_push_payloads",
              "slot_availability_grid", "latest_appointments_feed", "export_json", "visitor_sessions"]
     utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
@@ -118,3 +119,28 @@ def test_generated_bodies_match_plain_rules(spark_session_for_hypothesis, items)
         g = got[row["request_id"]]
         assert (g.reason, g.name, g.phone, g.service) == (want["reason"], want["name"], want["phone"],
                                                           want["service"]), (row["body"], g, want)
+
+
+def test_intake_writes_round_trip(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "intake")
+    stored = jobs.api_booking_intake(spark, sf001, out=out)
+    back = spark.read.parquet(os.path.join(out, "appointments")).select(*stored.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stored.collect()))
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    responses = spark.read.parquet(os.path.join(out, "responses"))
+    alerts = spark.read.parquet(os.path.join(out, "chat_alerts"))
+    api = load_table(spark, "booking_requests", sf001).where("endpoint = 'api'")
+    n_api, n_stored = api.count(), stored.count()
+    assert n_stored + rejects.count() == n_api == responses.count()
+    assert responses.where("success").count() == n_stored
+    assert alerts.count() == n_stored * load_table(spark, "chat_recipients", sf001).count()
+
+
+def test_visit_logging_round_trip(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "visits")
+    stored = jobs.visit_logging(spark, sf001, out=out)
+    back = spark.read.parquet(os.path.join(out, "site_visits")).select(*stored.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stored.collect()))
+    rejects = spark.read.parquet(os.path.join(out, "visit_rejects"))
+    hits = load_table(spark, "visit_hits", sf001).select("hit_id").distinct().count()
+    assert stored.count() + rejects.count() == hits
