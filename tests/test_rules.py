@@ -222,3 +222,18 @@ def test_visit_defaults(spark):
     assert (rows[1].ip_address, rows[1].user_agent, rows[1].page_visited) == ("unknown", "Unknown", "Direct")
     assert rows[1].visit_time == dt.datetime(2025, 1, 1, 10, 0, 0)
     assert (rows[2].ip_address, rows[2].page_visited) == ("10.0.0.1 ", "")
+
+
+def test_health_check_with_absent_table(spark, sf0001, scratch_dir):
+    import os
+    import shutil
+    from slotwise.plans import jobs
+    root = os.path.join(scratch_dir, "partial")
+    os.makedirs(root)
+    for name in ("appointments", "busy_dates"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), root)
+    rows = jobs.table_health_check(spark, root).collect()
+    visits = [r for r in rows if r.table_name == "site_visits"]
+    assert len(rows) == 21 and len(visits) == 6
+    assert all(not r.present and r.row_count is None and r.violations is None for r in visits)
+    assert all(r.present for r in rows if r.table_name != "site_visits")
