@@ -57,42 +57,44 @@ def form_values(body: Column) -> Column:
         F.instr(p, "=") > 0, _url_decode(F.substr(p, F.instr(p, "=") + 1))).otherwise(F.lit("")))
 
 
-def form_lookup(keys: Column, values: Column, key) -> Column:
-    """Value of the last pair named ``key`` (NULL when absent), without a lambda:
-    the last occurrence is the first one in the reversed key array."""
-    key_col = key if isinstance(key, Column) else F.lit(key)
-    from_end = F.array_position(F.reverse(keys), key_col)
-    return F.when(from_end > 0, F.element_at(values, (F.size(keys) - from_end + 1).cast("int")))
+def form_lookup_sql(keys: str, values: str, key: str) -> str:
+    """SQL for the value of the last pair named ``key`` (NULL when absent),
+    without a lambda: the last occurrence is the first one in the reversed
+    key array.  ``keys`` and ``values`` name aligned array columns; ``key``
+    is a SQL expression."""
+    from_end = f"array_position(reverse({keys}), {key})"
+    return (f"CASE WHEN {from_end} > 0 THEN element_at({values}, CAST(size({keys}) - {from_end} + 1 AS INT)) "
+            f"END")
 
 
-def variant_field(member: Column, kind: Column | None = None):
-    """(text, raw_empty, composite) of one JSON member.
+def variant_field_sql(member: str, kind: str) -> tuple[str, str, str]:
+    """SQL for (text, raw_empty, composite) of one JSON member column.
 
+    ``member`` names a variant column and ``kind`` its ``schema_of_variant``.
     text: strings unquoted, numbers as decimal text (whole numbers without
     a fraction), true as '1', false as '', arrays and objects as JSON
     text, null and absent as NULL.
     raw_empty: absent, null, false, numeric zero, '', '0', [] or {}.
     composite: a non-empty array or object.
+    Written as SQL text so the whole expression reaches the JVM at once.
     """
-    if kind is None:
-        kind = F.schema_of_variant(member)
-    is_bool = kind == "BOOLEAN"
-    is_nested = kind.startswith("ARRAY") | kind.startswith("OBJECT")
-    is_number = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")
-    as_bool = F.try_variant_get(member, "$", "boolean")
-    json_text = F.to_json(member)
-    as_double = F.try_variant_get(member, "$", "double")
-    # Whole floating-point numbers print without a fraction ("1e5" -> "100000").
-    whole_double = (kind == "DOUBLE") & (as_double == F.floor(as_double)) & (F.abs(as_double) < 1e15)
-    text = (F.when(member.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-            .when(is_bool, F.when(as_bool, F.lit("1")).otherwise(F.lit("")))
-            .when(is_nested, json_text)
-            .when(whole_double, as_double.cast("bigint").cast("string"))
-            .otherwise(F.try_variant_get(member, "$", "string")))
-    empty = (member.isNull() | (kind == "VOID")
-             | (is_bool & ~as_bool)
-             | (is_number & (as_double == 0))
-             | ((kind == "STRING") & text.isin("", "0"))
-             | (is_nested & json_text.isin("[]", "{}")))
-    composite = is_nested & ~json_text.isin("[]", "{}")
-    return text, F.coalesce(empty, F.lit(True)), F.coalesce(composite, F.lit(False))
+    m, k = member, kind
+    nested = f"({k} LIKE 'ARRAY%' OR {k} LIKE 'OBJECT%')"
+    number = f"({k} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {k} LIKE 'DECIMAL%')"
+    as_bool = f"try_variant_get({m}, '$', 'boolean')"
+    as_double = f"try_variant_get({m}, '$', 'double')"
+    as_text = f"try_variant_get({m}, '$', 'string')"
+    text = (f"CASE WHEN {m} IS NULL OR {k} = 'VOID' THEN CAST(NULL AS STRING) "
+            f"WHEN {k} = 'BOOLEAN' THEN CASE WHEN {as_bool} THEN '1' ELSE '' END "
+            f"WHEN {nested} THEN to_json({m}) "
+            # Whole floating-point numbers print without a fraction ("1e5" -> "100000").
+            f"WHEN {k} = 'DOUBLE' AND {as_double} = floor({as_double}) AND abs({as_double}) < 1e15 "
+            f"THEN CAST(CAST({as_double} AS BIGINT) AS STRING) "
+            f"ELSE {as_text} END")
+    empty = (f"coalesce({m} IS NULL OR {k} = 'VOID' "
+             f"OR ({k} = 'BOOLEAN' AND NOT {as_bool}) "
+             f"OR ({number} AND {as_double} = 0) "
+             f"OR ({k} = 'STRING' AND {as_text} IN ('', '0')) "
+             f"OR ({nested} AND to_json({m}) IN ('[]', '{{}}')), true)")
+    composite = f"coalesce({nested} AND to_json({m}) NOT IN ('[]', '{{}}'), false)"
+    return text, empty, composite

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.requests import (DIALECT_KEYS, FIELDS, FORM_TYPE, JSON_TYPE, PROFILES,
-                                         REQUIRED, check_profile, form_keys, form_lookup, form_values,
-                                         variant_field)
+                                         REQUIRED, check_profile, form_keys, form_lookup_sql,
+                                         form_values, variant_field_sql)
 from slotwise.functions.text import phone_digits, trim_field
 from slotwise.operators.ordering import flag_recent_repeat
 
@@ -47,12 +47,16 @@ def _profile_col(profile: str | None) -> Column:
     return F.lit(check_profile(profile)) if profile else F.col("endpoint")
 
 
-def _key_for(field_index: int, prof: Column) -> Column:
-    """Body key of a field under the row's profile."""
-    out = F.lit(None).cast("string")
-    for p in reversed(PROFILES):
-        out = F.when(prof == p, F.lit(DIALECT_KEYS[p][field_index])).otherwise(out)
-    return out
+def _key_sql(field_index: int, profile: str | None) -> str:
+    """SQL for the body key of a field: a literal, or chosen by the row's profile."""
+    def quoted(p):
+        key = DIALECT_KEYS[p][field_index]
+        assert "'" not in key and "\\" not in key
+        return f"'{key}'"
+    if profile:
+        return quoted(profile)
+    branches = " ".join(f"WHEN '{p}' THEN {quoted(p)}" for p in PROFILES)
+    return f"CASE _prof {branches} END"
 
 
 def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
@@ -79,23 +83,25 @@ def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
         F.when(use_form, form_values(F.col("body"))).alias("_fvals"))
     lookups = []
     for i, field in enumerate(FIELDS):
-        key = _key_for(i, F.col("_prof"))
-        lookups.append(F.try_element_at(F.col("_obj"), key).alias(f"_m_{field}"))
-        lookups.append(form_lookup(F.col("_fkeys"), F.col("_fvals"), key).alias(f"_f_{field}"))
-    s3 = s2.select("*", *lookups)
+        key = _key_sql(i, profile)
+        lookups.append(f"try_element_at(_obj, {key}) AS _m_{field}")
+        lookups.append(f"{form_lookup_sql('_fkeys', '_fvals', key)} AS _f_{field}")
+    s3 = s2.select("*", *[F.expr(e) for e in lookups])
     s3 = s3.select("*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in FIELDS])
-    cols = []
-    composite_any = F.lit(False)
-    from_json = F.col("_obj").isNotNull()
+    exprs = []
+    composites = []
     for field in FIELDS:
-        text, empty, composite = variant_field(F.col(f"_m_{field}"), F.col(f"_k_{field}"))
-        fvalue = F.col(f"_f_{field}")
-        cols.append(F.when(from_json, text).when(F.col("_use_form"), fvalue)
-                    .otherwise(F.lit(None).cast("string")).alias(field))
-        cols.append(F.when(from_json, empty)
-                    .when(F.col("_use_form"), fvalue.isNull() | fvalue.isin("", "0"))
-                    .otherwise(F.lit(True)).alias(f"{field}__empty"))
-        composite_any = composite_any | (from_json & composite)
+        text, empty, composite = variant_field_sql(f"_m_{field}", f"_k_{field}")
+        form = f"_f_{field}"
+        exprs.append(f"CASE WHEN _obj IS NOT NULL THEN {text} WHEN _use_form THEN {form} "
+                     f"ELSE CAST(NULL AS STRING) END AS {field}")
+        exprs.append(f"CASE WHEN _obj IS NOT NULL THEN {empty} "
+                     f"WHEN _use_form THEN {form} IS NULL OR {form} IN ('', '0') ELSE true END "
+                     f"AS {field}__empty")
+        composites.append(f"(_obj IS NOT NULL AND {composite})")
+    cols = [F.expr(e) for e in exprs]
+    composite_any = F.expr(" OR ".join(composites))
+    from_json = F.col("_obj").isNotNull()
     all_keys = F.coalesce(F.when(from_json, F.json_object_keys(F.col("body"))),
                           F.when(F.col("_use_form"),
                                  F.array_remove(F.array_distinct(F.col("_fkeys")), "")))
