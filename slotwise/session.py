@@ -44,8 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
-        # Only a session without the setting (a local run or a test) gets a
-        # folder of our own; on a cluster the setting names shared storage.
+        # Only a local session without the setting (a laptop run or a test)
+        # gets a folder of our own; a cluster must name shared storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage (HDFS, object store) "
+                               "before running jobs that checkpoint or write")
         root = tempfile.mkdtemp(prefix="slotwise-ckpt-")
         warnings.warn(f"spark.checkpoint.dir is unset; using local folder {root}")
         spark.sparkContext.setCheckpointDir(root)

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.sources.sinks import path_exists, read_snapshot, snapshot_path
+from slotwise.sources.sinks import is_directory, path_exists, read_snapshot, snapshot_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     one file is read through a glob naming just that file.
     """
     target = path or os.path.join(root, f"{name}.parquet")
-    if not os.path.isdir(target) and not target.endswith("*") and path_exists(spark, target):
+    if path_exists(spark, target) and not is_directory(spark, target):
         target = target[:-1] + "[" + target[-1] + "]"
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
