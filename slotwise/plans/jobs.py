@@ -178,16 +178,18 @@ def blocked_dates_lookup(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def booking_calendar(spark, root, as_of=DEFAULT_AS_OF, horizon=60,
-                     capacity=availability.DEFAULT_CAPACITY, use_blocked=True) -> DataFrame:
+                     capacity=availability.DEFAULT_CAPACITY, use_blocked=True,
+                     closed_weekdays=availability.CLOSED_WEEKDAYS) -> DataFrame:
     blocked = _t(spark, root, "busy_dates") if use_blocked else None
-    return availability.bookable_days(_t(spark, root, "appointments"), as_of, horizon, capacity, blocked)
+    return availability.bookable_days(_t(spark, root, "appointments"), as_of, horizon, capacity, blocked,
+                                      tuple(closed_weekdays))
 
 
 def check_slots(spark, root, as_of=DEFAULT_AS_OF, capacity=availability.DEFAULT_CAPACITY,
-                profile="api") -> DataFrame:
+                profile="api", closed_weekdays=availability.CLOSED_WEEKDAYS) -> DataFrame:
     parsed = parse_booking_times(spark, root, profile)
     return availability.check_slots(parsed, _t(spark, root, "appointments"), as_of, capacity,
-                                    _t(spark, root, "busy_dates"))
+                                    _t(spark, root, "busy_dates"), tuple(closed_weekdays))
 
 
 def slot_availability_grid(spark, root, as_of=DEFAULT_AS_OF, horizon=14,

@@ -237,3 +237,10 @@ def test_health_check_with_absent_table(spark, sf0001, scratch_dir):
     assert len(rows) == 21 and len(visits) == 6
     assert all(not r.present and r.row_count is None and r.violations is None for r in visits)
     assert all(r.present for r in rows if r.table_name != "site_visits")
+
+
+def test_closed_weekdays_option(spark):
+    none = appts(spark, [])
+    days = availability.bookable_days(none, AS_OF, horizon=7, closed_weekdays=(1, 7))
+    got = [d.date.isoweekday() for d in days.collect()]
+    assert 6 not in got and 7 not in got and len(got) == 5
