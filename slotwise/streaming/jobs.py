@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotwise import schemas
 from slotwise.functions.text import fold_key
@@ -28,7 +29,7 @@ from slotwise.operators import availability, intake, outbox, storage
 from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
 from slotwise.session import checkpoint_root
-from slotwise.sources.sinks import latest_version, snapshot_path
+from slotwise.sources.sinks import latest_version, path_exists, snapshot_path
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
                                         write_batch, write_state_snapshot)
 
@@ -264,16 +265,18 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
 # Buckets of the change log by appointment id; a micro-batch re-reads only
 # the buckets of the ids it touches.
 LOG_BUCKETS = 64
+_BUCKETED_APPOINTMENTS = T.StructType(list(schemas.APPOINTMENTS.fields) + [T.StructField("bucket", T.LongType())])
 
 
 def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str, checkpoint: str,
                          buckets: int = LOG_BUCKETS):
     """Apply status changes continuously.
 
-    Each micro-batch appends its changes to a change log partitioned by id
+    The starting table is written once, partitioned by id bucket.  Each
+    micro-batch appends its changes to a change log partitioned by id
     bucket and batch id, then re-folds only the appointments it touches:
-    their base rows and their whole change history (read from the touched
-    buckets only, by partition pruning).  The re-folded (id, status,
+    their base rows and their whole change history, both read from the
+    touched buckets only, by partition pruning.  The re-folded (id, status,
     updated_at) rows are published as that batch's patch.  Because the
     fold orders by (changed_at, change_id) and counts a change_id once,
     late and repeated events land exactly as in the batch job, and a
@@ -282,6 +285,12 @@ def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str,
     spark = changes.sparkSession
     log_path = os.path.join(out, "change_log")
     patch_path = os.path.join(out, "patches")
+    base_path = os.path.join(out, "base_by_bucket")
+    # Once per output folder: the starting table, bucketed like the log, so
+    # a micro-batch reads only the base rows of the buckets it touches.
+    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
+        (appointments.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(int(buckets))))
+         .write.mode("overwrite").partitionBy("bucket").parquet(base_path))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(int(buckets))))
@@ -295,7 +304,9 @@ def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str,
                    .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
                    .join(touched, "id", "left_semi")
                    .select("change_id", "id", "status", "changed_at"))
-        base = appointments.join(touched, "id", "left_semi")
+        base = (spark.read.schema(_BUCKETED_APPOINTMENTS).parquet(base_path)
+                .where(F.col("bucket").isin(touched_buckets)).drop("bucket")
+                .join(touched, "id", "left_semi"))
         table, _ = storage.apply_status_changes(base, history)
         write_batch(table.select("id", "status", "updated_at"), patch_path, batch_id)
     return run_until_caught_up(changes.writeStream.foreachBatch(sink), checkpoint)
