@@ -144,3 +144,19 @@ def test_visit_logging_round_trip(spark, sf001, scratch_dir):
     rejects = spark.read.parquet(os.path.join(out, "visit_rejects"))
     hits = load_table(spark, "visit_hits", sf001).select("hit_id").distinct().count()
     assert stored.count() + rejects.count() == hits
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 600)), min_size=1, max_size=80),
+       st.sampled_from([1, 7, 60]))
+def test_recent_repeat_matches_brute_force(spark_session_for_hypothesis, events, seconds):
+    from slotwise.operators.ordering import flag_recent_repeat
+    spark, _ = spark_session_for_hypothesis
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(i, k, t0 + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(events)]
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz")
+    got = {r.id: r.repeat for r in flag_recent_repeat(df, ["k"], "t", "id", seconds).collect()}
+    for i, k, t in rows:
+        want = any(k2 == k and ((t2, j) < (t, i)) and (t - t2).total_seconds() <= seconds
+                   for j, k2, t2 in rows)
+        assert got[i] == want, (i, k, t, seconds)
