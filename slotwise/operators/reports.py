@@ -186,9 +186,10 @@ def recent_inserts(appointments: DataFrame, limit: int = 5) -> DataFrame:
 def overview_history(visits: DataFrame, appointments: DataFrame, start, end) -> DataFrame:
     """The six overview counters as read at noon on each day from ``start`` to ``end``.
 
-    Instead of re-running the overview per day, each table is scanned once:
-    per-day visit counts, and each visitor's last visit day (a visitor
-    counts for day D exactly when its last visit is on or after D - 7).
+    Instead of re-running the overview per day: one full pass gives each
+    visitor's last visit day (a visitor counts for day D exactly when its
+    last visit is on or after D - 7); per-day counts read only the window
+    of days, and the grand total is a row count that reads no column.
     Both shrink to one row per day; suffix sums over the short day spine
     give the week counters.  Rows outside the spine are clamped to its
     ends, so the spine length is bounded by the requested range.
@@ -204,20 +205,21 @@ def overview_history(visits: DataFrame, appointments: DataFrame, start, end) ->
         return F.least(F.greatest(day_col, date_lit(lo)), date_lit(last))
 
     vday = F.to_date("visit_time")
-    # One grouped pass gives per-day counts and, through the NULL-time
-    # group, the grand total; it holds one row per distinct day.
-    all_days = visits.groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    per_day = all_days.where(F.col("day").isNotNull())
+    # Per-day counts: their day filters reach the scan, so only the window
+    # of days is read.
+    per_day = (visits.where(F.col("visit_time") >= ts_lit(day_start(lo)))
+               .groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n")))
     exact = (per_day.where(F.col("day").between(date_lit(first), date_lit(last)))
              .select(F.col("day"), F.col("n").alias("today_n")))
-    clamped = (per_day.where(F.col("day") >= date_lit(lo))
-               .groupBy(clamp(F.col("day")).alias("day")).agg(F.sum("n").alias("n")))
+    clamped = per_day.groupBy(clamp(F.col("day")).alias("day")).agg(F.sum("n").alias("n"))
+    # The one full pass: each visitor's last visit day.
     last_seen = (visits.where(F.col("visit_time").isNotNull() & F.col("ip_address").isNotNull())
                  .groupBy(ci_key(F.col("ip_address")).alias("_k"))
                  .agg(F.max(vday).alias("day"))
                  .where(F.col("day") >= date_lit(lo))
                  .groupBy(clamp(F.col("day")).alias("day")).agg(F.count(F.lit(1)).alias("u")))
-    totals = all_days.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_visits"))
+    # A plain row count reads no column, only the files' row counts.
+    totals = visits.agg(F.count(F.lit(1)).alias("total_visits"))
     booked = (appointments.where(in_days(F.col("created_at"), first, last))
               .groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("a")))
     a_total = appointments.agg(F.count(F.lit(1)).alias("total_appointments"))
