@@ -94,9 +94,15 @@ def flag_recent_repeat(df: DataFrame, keys: list, ts: str, tie: str, seconds: in
     on = key_names + ["_bucket"]
     groups = keyed.groupBy(*on).agg(F.min(F.struct("_us", F.col(tie).alias("_tie"))).alias("_first"),
                                     F.max("_us").alias("_last"))
-    same = groups.select(*on, "_first")
-    prev = groups.select(*key_names, (F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_prev_last"))
-    flagged = keyed.join(same, on).join(prev, on, "left")
+    # The summary has one row per (keys, bucket); the previous bucket's
+    # latest time comes from a lag over those rows, kept only when that
+    # row is the directly preceding bucket.
+    order = Window.partitionBy(*key_names).orderBy("_bucket")
+    summary = groups.select(
+        *on, "_first",
+        F.when(F.lag("_bucket").over(order) == F.col("_bucket") - 1, F.lag("_last").over(order))
+        .alias("_prev_last"))
+    flagged = keyed.join(summary, on)
     repeat = ((F.struct("_us", F.col(tie).alias("_tie")) > F.col("_first"))
               | (F.col("_prev_last").isNotNull() & (F.col("_us") - F.col("_prev_last") <= width)))
     extra = [n for n in key_names if n not in df.columns]

@@ -138,8 +138,9 @@ def _normalized_status(col: Column) -> Column:
 
 def status_change_validity(changes: DataFrame, appointments: DataFrame) -> DataFrame:
     """Each distinct change with ``problem``: unknown_id, bad_status or NULL (valid)."""
-    # Appointment ids are unique: a left join marks known ids without a distinct.
-    ids = appointments.select(F.col("id").alias("_known"))
+    # Appointment ids are unique: a left join marks known ids without a
+    # distinct, and carries the stored status (``_s0``) along.
+    ids = appointments.select(F.col("id").alias("_known"), F.col("status").alias("_s0"))
     norm = _normalized_status(F.col("status"))
     return (changes.dropDuplicates(["change_id"])
             .join(ids, F.col("id") == F.col("_known"), "left")
@@ -147,7 +148,7 @@ def status_change_validity(changes: DataFrame, appointments: DataFrame) -> DataF
                     F.when(F.col("_known").isNull(), F.lit("unknown_id"))
                     .when(F.col("status").isNotNull() & ~norm.isin(*schemas.STATUSES), F.lit("bad_status"))
                     .alias("problem"),
-                    norm.alias("new_status")))
+                    norm.alias("new_status"), "_s0"))
 
 
 def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -170,26 +171,24 @@ def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[D
     after it.  All steps are aggregates or equi-joins on id.
     """
     checked = status_change_validity(changes, appointments)
-    ignored = checked.where(F.col("problem").isNotNull()).select("change_id", "id", "status", "changed_at", "problem")
+    ignored = checked.where(F.col("problem").isNotNull()).select(
+        "change_id", "id", "status", "changed_at", "problem")
     valid = (checked.where(F.col("problem").isNull())
-             .select("id", F.col("new_status").alias("s"), "changed_at", "change_id",
+             .select("id", F.col("new_status").alias("s"), "changed_at", "change_id", "_s0",
                      F.struct("changed_at", "change_id").alias("k")))
-    per_status = valid.groupBy("id", "s").agg(F.max("k").alias("mk"))
+    per_status = valid.groupBy("id", "s").agg(F.max("k").alias("mk"), F.any_value("_s0").alias("_s0"))
     per_id = (per_status.groupBy("id")
-              .agg(F.max_by("s", "mk").alias("final"),
+              .agg(F.max_by("s", "mk").alias("final"), F.any_value("_s0").alias("_s0"),
                    F.sort_array(F.collect_list("mk"), asc=False).alias("_mks"))
-              .select("id", "final",
+              .select("id", "final", "_s0",
                       F.when(F.size("_mks") > 1, F.element_at("_mks", 2)).alias("diff_k")))
-    # Appointment ids are unique, so this is one row per id.
-    stored = appointments.select(F.col("id").alias("_sid"), F.col("status").alias("_s0"))
-    per_id = per_id.join(stored, F.col("id") == F.col("_sid"), "left").drop("_sid")
     # The altering change: first change with k > diff_k (its status is the
     # final one).  Without a differing change, the first change overall if
     # the stored status differs from the final one, else none.  One
     # aggregate after one join gives both the final status and that change.
     alters = F.when(F.col("diff_k").isNotNull(), F.col("k") > F.col("diff_k")) \
         .otherwise(~F.col("_s0").eqNullSafe(F.col("final")))
-    result = (valid.join(per_id.select("id", "diff_k", "final", "_s0"), "id")
+    result = (valid.drop("_s0").join(per_id.select("id", "diff_k", "final", "_s0"), "id")
               .groupBy(F.col("id").alias("_cid"))
               .agg(F.any_value("final").alias("_final"),
                    F.min(F.when(alters, F.col("k"))).alias("alter_k"))
