@@ -23,7 +23,7 @@ from slotwise.operators import availability, intake, outbox, reports, storage
 from slotwise.operators.ordering import number_after
 from slotwise.plans import storing
 from slotwise.session import checkpoint_root
-from slotwise.sources.sinks import read_snapshot
+from slotwise.sources.sinks import append_run, read_snapshot
 from slotwise.sources.tables import load_table
 from slotwise.streaming import jobs as streams
 from slotwise.streaming.sources import stream_table
@@ -269,8 +269,7 @@ def merge_blocked_dates(spark, root, out=None) -> DataFrame:
     """Merged blocked days; refused additions are written to ``out/refused`` with the reason."""
     merged, refused = storage.merge_blocked_dates(_t(spark, root, "busy_dates"),
                                                   _t(spark, root, "busy_date_additions"))
-    refused.write.mode("append").parquet(
-        os.path.join(output_folder(spark, "merge_blocked_dates", out), "refused"))
+    append_run(refused, os.path.join(output_folder(spark, "merge_blocked_dates", out), "refused"))
     return merged
 
 
@@ -344,8 +343,8 @@ def route_pushes(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataF
 def new_booking_push(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
     msgs = outbox.new_booking_push(_t(spark, root, "appointments"), _t(spark, root, "push_subscriptions"),
                                    since, as_of)
-    msgs.write.mode("append").parquet(os.path.join(output_folder(spark, "new_booking_push", out), "push_outbox"))
-    return msgs
+    path = append_run(msgs, os.path.join(output_folder(spark, "new_booking_push", out), "push_outbox"))
+    return spark.read.parquet(path)
 
 
 def admin_push_fanout(spark, root) -> DataFrame:
@@ -356,9 +355,9 @@ def admin_test_push(spark, root, out=None) -> DataFrame:
     msgs, results = outbox.admin_test_push(_t(spark, root, "test_push_requests"),
                                            _t(spark, root, "push_subscriptions"))
     folder = output_folder(spark, "admin_test_push", out)
-    msgs.write.mode("append").parquet(os.path.join(folder, "push_outbox"))
-    results.write.mode("append").parquet(os.path.join(folder, "results"))
-    return msgs
+    path = append_run(msgs, os.path.join(folder, "push_outbox"))
+    append_run(results, os.path.join(folder, "results"))
+    return spark.read.parquet(path)
 
 
 def chat_fanout(spark, root, since=DEFAULT_SINCE, text=outbox.DEFAULT_CHAT_TEXT) -> DataFrame:

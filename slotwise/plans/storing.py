@@ -10,6 +10,9 @@ Layout of an output folder ``out``::
     out/site_visits/    stored visits, partitioned by visit day
     out/visit_rejects/  hits breaking a visit-log constraint
 
+Side tables get one ``run=<id>`` partition per run, so runs never mix
+and a job can read back exactly what it wrote.
+
 Ids are assigned in arrival order above the current maximum with
 ``number_after``, which checkpoints the numbered rows; every side table is
 then written from that one materialised set, so they agree with each
@@ -29,7 +32,7 @@ from slotwise.functions.time import whole_seconds
 from slotwise.operators import intake, outbox, storage
 from slotwise.operators.ordering import number_after, number_rows
 from slotwise.session import checkpoint_root
-from slotwise.sources.sinks import append_table, json_line, read_snapshot, write_snapshot
+from slotwise.sources.sinks import append_run, append_table, json_line, read_snapshot, write_snapshot
 
 APPOINTMENT_COLUMNS = [f.name for f in schemas.APPOINTMENTS.fields]
 VISIT_COLUMNS = [f.name for f in schemas.SITE_VISITS.fields]
@@ -103,9 +106,9 @@ def api_booking_intake(requests: DataFrame, existing: DataFrame, recipients: Dat
     res = classify_api_requests(requests, existing)
     res.alerts = outbox.chat_fanout(res.stored, recipients, chat_text)
     store_bookings(res.stored, os.path.join(out, "appointments"))
-    res.rejects.write.mode("append").parquet(os.path.join(out, "rejects"))
-    res.responses.write.mode("append").parquet(os.path.join(out, "responses"))
-    res.alerts.write.mode("append").parquet(os.path.join(out, "chat_alerts"))
+    append_run(res.rejects, os.path.join(out, "rejects"))
+    append_run(res.responses, os.path.join(out, "responses"))
+    append_run(res.alerts, os.path.join(out, "chat_alerts"))
     return res
 
 
@@ -137,9 +140,10 @@ def form_booking_intake(requests: DataFrame, profile: str, out: str | None = Non
     fields = outbox.email_fields(v.where(ok), profile, subject_prefix, fixed_subject)
     emails = outbox.render_emails(fields)
     if out:
-        responses.write.mode("append").parquet(os.path.join(out, "responses"))
-        rejects.write.mode("append").parquet(os.path.join(out, "rejects"))
-        emails.write.mode("append").parquet(os.path.join(out, "email_outbox"))
+        spark = requests.sparkSession
+        responses = spark.read.parquet(append_run(responses, os.path.join(out, "responses")))
+        rejects = spark.read.parquet(append_run(rejects, os.path.join(out, "rejects")))
+        emails = spark.read.parquet(append_run(emails, os.path.join(out, "email_outbox")))
     return IntakeResult(stored=None, rejects=rejects, responses=responses, emails=emails)
 
 
@@ -161,7 +165,7 @@ def log_visits(hits: DataFrame, existing: DataFrame, out: str | None = None) ->
     if out:
         append_table(stored.withColumn("visit_day", F.to_date("created_at")),
                      os.path.join(out, "site_visits"), "visit_day")
-        rejects.write.mode("append").parquet(os.path.join(out, "visit_rejects"))
+        append_run(rejects, os.path.join(out, "visit_rejects"))
     return stored, rejects
 
 
@@ -172,7 +176,7 @@ def upsert_blocked_dates(spark, current: DataFrame, additions: DataFrame, table_
     written: the current snapshot stays.  Returns the table's content.
     """
     merged, refused = storage.merge_blocked_dates(current, additions)
-    refused.write.mode("append").parquet(os.path.join(table_dir, "_refused"))
+    append_run(refused, os.path.join(table_dir, "_refused"))
     if refused.count() == additions.count() and read_snapshot(spark, table_dir) is not None:
         return read_snapshot(spark, table_dir, schemas.BUSY_DATES)
     path = write_snapshot(merged, table_dir)
@@ -186,7 +190,7 @@ def upsert_status_changes(spark, current: DataFrame, changes: DataFrame, table_d
     bad status) are written beside the snapshots with the reason.
     """
     table, ignored = storage.apply_status_changes(current, changes)
-    ignored.write.mode("append").parquet(os.path.join(table_dir, "_ignored"))
+    append_run(ignored, os.path.join(table_dir, "_ignored"))
     path = write_snapshot(table, table_dir)
     return spark.read.schema(schemas.APPOINTMENTS).parquet(path)
 

@@ -11,6 +11,7 @@ stores.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,15 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> N
     writer.parquet(path)
 
 
+def append_run(df: DataFrame, table_path: str) -> str:
+    """Append ``df`` to a table as its own ``run=<id>`` partition; returns that
+    partition's path.  Runs never overwrite or mix with each other, and a
+    job can read back exactly what it wrote."""
+    path = f"{table_path.rstrip('/')}/run={uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
