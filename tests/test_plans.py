@@ -43,3 +43,15 @@ def test_capacity_rank_is_limited_before_shuffle(spark, sf0001):
 def test_validation_has_no_shuffle(spark, sf0001):
     text = plan_text(jobs.validate_bookings(spark, sf0001))
     assert "Exchange" not in text
+
+
+def test_history_reads_the_visit_log_once_in_full(spark, sf0001):
+    import re
+    df = jobs.overview_history(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*site_visits\.parquet[^\n]*", final)
+    lines = [l for l in final.split("\n") if "FileScan parquet" in l and "site_visits.parquet" in l]
+    unpruned = [l for l in lines if "visit_time" in l and "GreaterThanOrEqual(visit_time" not in l
+                and "ip_address" in l]
+    assert len(scans) >= 1 and len(unpruned) == 1
