@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.joins import checked_broadcast
 from slotwise.functions.text import binary, ci_key
 from slotwise.functions.time import (check_positive, date_lit, day_start, seconds_of_day, to_date,
                                      ts_lit)
@@ -218,3 +219,21 @@ def service_daily_load(appointments: DataFrame, as_of) -> DataFrame:
             .agg(F.min(binary(F.col("service"))).alias("service"), F.count(F.lit(1)).alias("booked"))
             .select("date", "service", "booked")
             .orderBy("date", F.desc("booked"), "service"))
+
+
+def blocked_day_bookings(appointments: DataFrame, blocked: DataFrame, as_of) -> DataFrame:
+    """Live bookings from today's midnight on that fall on a blocked day,
+    with the contact fields and the block's reason, ordered by booked time.
+
+    The calendar hides blocked days, but bookings stored before a day was
+    blocked are never checked against it; this lists whom to contact.
+    Blocked days are a small reference table, broadcast after a size
+    check, so the bookings are not shuffled.
+    """
+    days = checked_broadcast(
+        blocked.where(F.col("date").isNotNull() & (F.col("date") >= date_lit(as_of)))
+        .groupBy(F.col("date").alias("_day")).agg(F.min("reason").alias("block_reason")))
+    return (live(appointments).where(F.col("appointment_date") >= ts_lit(day_start(as_of)))
+            .join(days, F.to_date("appointment_date") == F.col("_day"))
+            .select("id", "appointment_date", "client_name", "client_phone", "service", "block_reason")
+            .orderBy("appointment_date", "id"))

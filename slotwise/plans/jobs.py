@@ -198,6 +198,10 @@ def slot_availability_grid(spark, root, as_of=DEFAULT_AS_OF, horizon=14,
                                   _t(spark, root, "busy_dates"))
 
 
+def blocked_day_bookings(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return availability.blocked_day_bookings(_t(spark, root, "appointments"), _t(spark, root, "busy_dates"), as_of)
+
+
 def stored_booking_slot_audit(spark, root, capacity=availability.DEFAULT_CAPACITY) -> DataFrame:
     return availability.stored_booking_slot_audit(_t(spark, root, "appointments"), capacity)
 
