@@ -351,3 +351,23 @@ def booking_lead_time(appointments: DataFrame) -> DataFrame:
                  F.min(lead).alias("min_days"), F.max(lead).alias("max_days"))
             .select("service", "bookings", "mean_days", "median_days", "p90_days", "min_days", "max_days")
             .orderBy(F.desc("bookings"), F.asc("service")))
+
+
+def repeat_customers(appointments: DataFrame) -> DataFrame:
+    """How many customers booked once, twice, ... over all time.
+
+    A customer is a phone number reduced to its digits.  One row per
+    bookings-per-customer value: the number of customers and their share
+    of all customers, ordered by bookings.  Both steps are grouped counts
+    that combine map-side, so a phone with very many bookings is never
+    gathered in one task.
+    """
+    per_customer = (appointments.where(F.col("client_phone").isNotNull())
+                    .groupBy(F.regexp_replace("client_phone", r"[^0-9]", "").alias("_phone"))
+                    .agg(F.count(F.lit(1)).alias("bookings")))
+    dist = per_customer.groupBy("bookings").agg(F.count(F.lit(1)).alias("customers"))
+    total = dist.agg(F.sum("customers").alias("_all"))
+    return (dist.crossJoin(F.broadcast(total))
+            .select(F.col("bookings").cast("bigint"), F.col("customers").cast("bigint"),
+                    (F.col("customers") / F.col("_all")).alias("share"))
+            .orderBy("bookings"))

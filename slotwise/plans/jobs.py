@@ -106,6 +106,10 @@ def visitor_sessions(spark, root, as_of=DEFAULT_AS_OF, days=30, gap_minutes=30)
     return reports.visitor_sessions(_t(spark, root, "site_visits"), as_of, days, gap_minutes)
 
 
+def repeat_customers(spark, root) -> DataFrame:
+    return reports.repeat_customers(_t(spark, root, "appointments"))
+
+
 def booking_lead_time(spark, root) -> DataFrame:
     return reports.booking_lead_time(_t(spark, root, "appointments"))
 

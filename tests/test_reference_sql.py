@@ -11,7 +11,8 @@ ORDERED = {"daily_visits_report", "daily_appointments_report", "overview_history
            "recent_inserts", "full_days_report", "daily_booking_load", "booking_calendar",
            "latest_appointments_feed", "slot_availability_grid",
            "referrer_report", "conversion_report", "top_visitors", "service_daily_load",
-           "visitor_sessions", "booking_lead_time", "blocked_day_bookings"}
+           "visitor_sessions", "booking_lead_time", "blocked_day_bookings",
+           "repeat_customers"}
 JSON_RESULTS = {"admin_push_fanout", "build_push_payloads", "route_pushes", "new_booking_push",
                 "admin_test_push", "export_json"}
 
