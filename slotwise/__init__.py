@@ -10,6 +10,8 @@ way on a laptop and on a large cluster.  Sub-packages:
   storage rules and notification outboxes
 * ``plans``     - end-to-end jobs that validate, store and write side tables
 * ``streaming`` - Structured Streaming versions of intake and reports
+
+Any job also runs from a shell: ``python -m slotwise JOB ROOT``.
 """
 
 __version__ = "0.1.0"

@@ -13,7 +13,10 @@ PURE_JOBS = ["overview_report", "daily_visits_report", "daily_appointments_repor
              "service_ranking_report", "full_days_report", "booking_calendar", "check_slots",
              "slot_availability_grid", "stored_booking_slot_audit", "validate_bookings",
              "intake_rejection_summary", "apply_status_changes", "overview_history",
-             "table_health_check", "delivery_summary", "route_pushes", "admin_push_fanout"]
+             "table_health_check", "delivery_summary", "route_pushes", "admin_push_fanout",
+             "referrer_report", "conversion_report", "top_visitors", "visitor_sessions",
+             "booking_lead_time", "repeat_customers", "service_daily_load", "blocked_day_bookings",
+             "duplicate_submissions"]
 
 
 @pytest.mark.parametrize("name", PURE_JOBS)
