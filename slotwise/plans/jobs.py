@@ -425,10 +425,11 @@ def overview_stream(spark, root, as_of=DEFAULT_AS_OF, out=None, max_files_per_tr
     return streams.overview_stream_result(spark, os.path.join(folder, "result"))
 
 
-def visit_logging_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
+def visit_logging_stream(spark, root, out=None, max_files_per_trigger=None,
+                         dedupe_horizon="7 days") -> DataFrame:
     folder, ckpt = _stream_folders(spark, "visit_logging_stream", out)
     streams.visit_logging_stream(stream_table(spark, root, "visit_hits", max_files_per_trigger),
-                                 _t(spark, root, "site_visits"), folder, ckpt)
+                                 _t(spark, root, "site_visits"), folder, ckpt, dedupe_horizon)
     return streams.stored_rows(spark, os.path.join(folder, "site_visits"), schemas.SITE_VISITS)
 
 
