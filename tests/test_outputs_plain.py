@@ -19,9 +19,9 @@ def table(root, name):
     return pq.read_table(os.path.join(root, f"{name}.parquet")).to_pylist()
 
 
-@pytest.fixture(scope="module")
-def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def test_rejection_summary(spark, root):
