@@ -1,0 +1,36 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotwise.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every node of ``links`` (a, b) to the least node it is connected with.
+
+    Each round hangs all larger neighbours of a node onto its least one, then
+    all smaller ones, which halves long chains; the links turn into stars
+    around the least nodes. Links are stored after every round. Returns
+    node, component; a node without links does not appear. Links from a node
+    to itself are ignored.
+    """
+    stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                   "links")
+    before = None
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        down = larger.where("a <> b").distinct()
+        least = down.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        stars = stored(smaller.union(least).where("a <> b").distinct(), "links")
+        now = stars.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
+        if now == before:
+            break
+        before = now
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        stars.select("b", "b").distinct())

@@ -1,0 +1,22 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from slotwise.session import checkpoint_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
+
+    Later steps then read files that outlive any executor instead of
+    computing the rows again. The folder is new for every call; it stays
+    until whoever owns the checkpoint folder clears it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
