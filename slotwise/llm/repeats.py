@@ -5,7 +5,8 @@ and only where one is repeated are windows of twice the length looked up,
 until the asked length is reached or none is left. At the first length not
 every window counts: of all those within a window of the next length, the one
 with the least hash does. Equal passages choose equal ones, so nothing is
-missed, and about a tenth of the positions has to be shuffled.
+missed, and about a tenth of the positions has to be shuffled. Of texts that
+occur several times as a whole, one takes part from the second length on.
 """
 
 from __future__ import annotations
@@ -68,12 +69,10 @@ def _first_level(rows: DataFrame, length: int, following: int) -> DataFrame:
                 hashes.append(of_text[places[-1]])
             row = np.repeat(np.arange(len(places)), [len(p) for p in places])
             if len(row):
-                yield pa.record_batch([pa.array(np.concatenate(hashes).view(np.int64)), batch["doc_id"].take(pa.array(row)),
-                                       batch["version"].take(pa.array(row)),
-                                       pa.array(np.concatenate(places).astype(np.int32))],
-                                      names=["hash", "doc_id", "version", "at"])
+                yield pa.record_batch([pa.array(np.concatenate(hashes).view(np.int64)), batch["id"].take(pa.array(row)),
+                                       pa.array(np.concatenate(places).astype(np.int32))], names=["hash", "id", "at"])
 
-    return rows.select("doc_id", "version", "text").mapInArrow(windows, "hash long, doc_id long, version long, at int")
+    return rows.select("id", "text").mapInArrow(windows, "hash long, id long, at int")
 
 
 def _next_level(rows: DataFrame, length: int, before: int) -> DataFrame:
@@ -84,6 +83,7 @@ def _next_level(rows: DataFrame, length: int, before: int) -> DataFrame:
                 hashes = window_hashes(word_hashes(words_of(text.as_py())), length)
                 near = np.zeros(len(hashes) + length + 1, np.int64)
                 found = found.values.to_numpy()
+                found = found[found < len(hashes) + length - before]
                 np.add.at(near, np.maximum(found - (length - before), 0), 1)
                 np.add.at(near, found + 1, -1)
                 at = np.flatnonzero(np.cumsum(near)[:len(hashes)])
@@ -117,6 +117,14 @@ def _without(rows: DataFrame, length: int) -> DataFrame:
         remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """For each id the texts (``same``) that other rows have too; one row of them counts as the ``first``."""
+    keys = texts.select("id", "same")
+    several = keys.groupBy("same").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+    return keys.join(several, "same").groupBy("id").agg(F.collect_set(F.struct(
+        "same", (F.col("id") == F.col("least")).alias("first"))).alias("copies"))
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW,
                    result: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Remove every word of ``documents`` (doc_id, text) that a repeated window covers.
@@ -133,23 +141,28 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW,
     if len(levels) < 2:
         raise ValueError(f"a window has more than {SHORTEST} words")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    first = stored(_first_level(texts, levels[0], levels[1]), "windows")
-    found = _repeated(first, "doc_id", "version").select(
-        F.col("doc_id").alias("id"), F.col("version").alias("of"), "found")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
-    split = words(F.col("text"))
-    whole = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), BLANK + "+", " ")
-    touched = F.col("found").isNotNull()
-    rows = stored(texts.join(found, same, "left").select(
-        "doc_id", "found", F.when(touched, F.col("text")).alias("text"),
-        F.when(~touched, F.size(split)).cast("long").alias("n_words"), F.when(~touched, result(whole)).alias("kept"),
+    texts = texts.select("*", F.coalesce("doc_id", F.lit(-1)).alias("id"),
+                         F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("same"))
+    # Rows that share an id share their finds here; the next level sorts them out.
+    found = _repeated(stored(_first_level(texts, levels[0], levels[1]), "windows"), "id")
+    marks = found.join(_copies(texts), "id", "full")
+
+    split, whole = words(F.col("text")), F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), BLANK + "+", " ")
+    mark = F.get(F.filter("copies", lambda c: c["same"] == F.col("same")), F.lit(0))
+    copied = F.col("copy").isNotNull() & (F.col("n_words") >= window)
+    searched = F.col("found").isNotNull() & F.coalesce(F.col("copy.first"), F.lit(True))
+    settled = copied | F.col("found").isNull()
+    rows = stored(texts.join(marks, "id", "left").withColumns({
+        "copy": mark, "n_words": F.size(split).cast("long")}).select(
+        "doc_id", "n_words", "found", settled.alias("settled"), F.when(searched | ~settled, F.col("text")).alias("text"),
+        F.when(copied, F.col("n_words")).otherwise(0).alias("n_removed"),
+        F.when(settled, result(F.when(copied, F.lit("")).otherwise(whole))).alias("kept"),
         F.monotonically_increasing_id().alias("row")), "passages")
 
-    open_ = rows.where(touched).select("row", "doc_id", "text", "found")
+    open_ = rows.where("text is not null").select("row", "doc_id", "settled", "text", "found")
     for before, length in zip(levels, levels[1:], strict=False):
         found = _repeated(_next_level(open_.where("found is not null"), length, before), "row")
         open_ = open_.drop("found").join(found, "row", "left")
-    cut = _without(open_, window)
-    return rows.where(~touched).select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept").union(
+    cut = _without(open_.where(~F.col("settled")), window)
+    return rows.where("settled").select("doc_id", "n_words", "n_removed", "kept").union(
         cut.select("doc_id", "n_words", "n_removed", result(F.col("kept")).alias("kept")))
