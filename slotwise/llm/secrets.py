@@ -150,7 +150,7 @@ def secret_spans(text: str | Column) -> Column:
     characters. A null or empty text has none. The whole text is searched.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.sort_array(F.concat(*[_spans(text, kind) for kind in KINDS]))
+    return let(text, lambda t: F.sort_array(F.concat(*[_spans(t, kind) for kind in KINDS])))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
