@@ -88,8 +88,8 @@ def variant_field_sql(member: str, kind: str) -> tuple[str, str, str]:
             f"WHEN {k} = 'BOOLEAN' THEN CASE WHEN {as_bool} THEN '1' ELSE '' END "
             f"WHEN {nested} THEN to_json({m}) "
             # Whole floating-point numbers print without a fraction ("1e5" -> "100000").
-            f"WHEN {k} = 'DOUBLE' AND {as_double} = floor({as_double}) AND abs({as_double}) < 1e15 "
-            f"THEN CAST(CAST({as_double} AS BIGINT) AS STRING) "
+            f"WHEN {k} = 'DOUBLE' AND {as_double} = rint({as_double}) "
+            f"THEN format_string('%.0f', {as_double}) "
             f"ELSE {as_text} END")
     empty = (f"coalesce({m} IS NULL OR {k} = 'VOID' "
              f"OR ({k} = 'BOOLEAN' AND NOT {as_bool}) "

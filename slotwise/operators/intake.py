@@ -102,7 +102,7 @@ def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
     cols = [F.expr(e) for e in exprs]
     composite_any = F.expr(" OR ".join(composites))
     from_json = F.col("_obj").isNotNull()
-    all_keys = F.coalesce(F.when(from_json, F.json_object_keys(F.col("body"))),
+    all_keys = F.coalesce(F.when(from_json, F.array_distinct(F.json_object_keys(F.col("body")))),
                           F.when(F.col("_use_form"),
                                  F.array_remove(F.array_distinct(F.col("_fkeys")), "")))
     keep = [c for c in s3.columns if not c.startswith(("_m_", "_f_", "_k_"))

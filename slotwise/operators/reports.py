@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import binary, ci_key
@@ -279,6 +279,11 @@ def conversion_report(visits: DataFrame, appointments: DataFrame, as_of, days: i
             .orderBy("date"))
 
 
+def has_address() -> Column:
+    """Whether a stored visit names its visitor; the log writes "unknown" where the address was missing."""
+    return F.col("ip_address").isNotNull() & (F.col("ip_address") != "unknown")
+
+
 def top_visitors(visits: DataFrame, as_of, days: int = 7, limit: int = 10) -> DataFrame:
     """The ``limit`` addresses with the most visits since midnight ``days``
     days ago, to spot crawlers.  Addresses group case-, accent- and
@@ -288,7 +293,7 @@ def top_visitors(visits: DataFrame, as_of, days: int = 7, limit: int = 10) -> Da
     partial row per task.
     """
     since = ts_lit(_week_start(as_of, days))
-    return (visits.where((F.col("visit_time") >= since) & F.col("ip_address").isNotNull())
+    return (visits.where((F.col("visit_time") >= since) & has_address())
             .groupBy(ci_key(F.col("ip_address")).alias("_k"))
             .agg(F.min(binary(F.col("ip_address"))).alias("ip_address"),
                  F.count(F.lit(1)).alias("visits"),
@@ -315,7 +320,7 @@ def visitor_sessions(visits: DataFrame, as_of, days: int = 30, gap_minutes: int
     lead_in = day_start(first) - dt.timedelta(minutes=int(gap_minutes))
     window = visits.where((F.col("visit_time") >= ts_lit(lead_in))
                           & (F.col("visit_time") < ts_lit(day_start(today) + dt.timedelta(days=1))))
-    addressed = window.where(F.col("ip_address").isNotNull()).select("id", "visit_time", "ip_address")
+    addressed = window.where(has_address()).select("id", "visit_time", "ip_address")
     starts = (flag_recent_repeat(addressed, [(ci_key(F.col("ip_address")), "_visitor")], "visit_time", "id",
                                  int(gap_minutes) * 60, "_repeat")
               .where(~F.col("_repeat") & (F.col("visit_time") >= ts_lit(day_start(first))))
@@ -356,13 +361,14 @@ def booking_lead_time(appointments: DataFrame) -> DataFrame:
 def repeat_customers(appointments: DataFrame) -> DataFrame:
     """How many customers booked once, twice, ... over all time.
 
-    A customer is a phone number reduced to its digits.  One row per
+    A customer is a phone number reduced to its digits; one without digits
+    names nobody and is left out.  One row per
     bookings-per-customer value: the number of customers and their share
     of all customers, ordered by bookings.  Both steps are grouped counts
     that combine map-side, so a phone with very many bookings is never
     gathered in one task.
     """
-    per_customer = (appointments.where(F.col("client_phone").isNotNull())
+    per_customer = (appointments.where(F.col("client_phone").rlike("[0-9]"))
                     .groupBy(F.regexp_replace("client_phone", r"[^0-9]", "").alias("_phone"))
                     .agg(F.count(F.lit(1)).alias("bookings")))
     dist = per_customer.groupBy("bookings").agg(F.count(F.lit(1)).alias("customers"))

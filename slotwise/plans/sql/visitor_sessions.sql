@@ -5,7 +5,7 @@ v AS (SELECT id, visit_time, lower(strip_accents(rtrim(ip_address))) AS k FROM s
       WHERE visit_time IS NOT NULL),
 starts AS (
   SELECT CAST(v.visit_time AS DATE) AS date, count(*) AS sessions FROM v
-  WHERE v.k IS NOT NULL AND NOT EXISTS (
+  WHERE v.k IS NOT NULL AND v.k <> 'unknown' AND NOT EXISTS (
     SELECT 1 FROM v p WHERE p.k = v.k
       AND (p.visit_time < v.visit_time OR (p.visit_time = v.visit_time AND p.id < v.id))
       AND v.visit_time - p.visit_time <= INTERVAL 30 MINUTE)

@@ -35,6 +35,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table exists and holds rows; a write of no rows leaves a folder without partitions."""
+    return is_directory(spark, path) and any(
+        status.isDirectory() and "=" in status.getPath().getName() for status in _listed(spark, path))
+
+
+def _listed(spark: SparkSession, path: str) -> list:
+    fs, p = _fs(spark, path)
+    return list(fs.listStatus(p))
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):

@@ -175,23 +175,41 @@ def _ledger_base(spark, ledger: str, batch_id: int, prior_max: int) -> int:
     return max(prior_max, row[0] or 0)
 
 
-def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpoint: str,
-                         lateness: str = "7 days"):
+_SEEN = "hit_id bigint, day date, batch_id bigint"
+
+
+def _first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The hits of a micro-batch that neither it nor an earlier one held before.
+
+    A repeated delivery carries the same received_at, so only the days that
+    the batch names are looked up among the hits ``seen`` so far.
+    """
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(["hit_id"]).withColumn(
+        "_day", F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
+    days = [r[0] for r in once.select("_day").distinct().collect()]
+    if path_exists(spark, seen):
+        before = spark.read.schema(_SEEN).parquet(seen).where(
+            F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select("hit_id")
+        once = once.join(before, "hit_id", "left_anti")
+    return once
+
+
+def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpoint: str):
     """Log hits continuously into ``out/site_visits`` with rejects aside.
 
-    Repeated deliveries of a hit are dropped by streaming de-duplication on
-    hit_id within the lateness horizon (state expires behind the
-    watermark); late hits inside the horizon are still stored.
+    However late a hit arrives, it is stored, and however late it is
+    delivered again, it is stored once: every batch leaves its hit_ids, by
+    day, for later batches to compare with.
     """
     spark = hits.sparkSession
     prior_max = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     stored_path, rejects_path = os.path.join(out, "site_visits"), os.path.join(out, "visit_rejects")
-    ledger = os.path.join(out, "_ledger")
-    once = (hits.withColumn("_et", event_time(F.col("received_at")))
-            .withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["hit_id"]).drop("_et"))
+    ledger, seen = os.path.join(out, "_ledger"), os.path.join(out, "_seen")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        filled = storage.fill_visit_defaults(batch, keep=("received_at",))
+        once = _first_deliveries(batch, batch_id, seen).checkpoint(eager=True)
+        filled = storage.fill_visit_defaults(once.drop("_day"), keep=("received_at",))
         checked = filled.withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation())
         base = _ledger_base(spark, ledger, batch_id, prior_max)
         ok = checked.where(F.col("violation").isNull()).drop("id", "violation")
@@ -201,7 +219,10 @@ def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpo
                     .select("hit_id", "received_at", "ip_address", "user_agent", "page_visited", "violation"),
                     rejects_path, batch_id)
         write_batch(numbered.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id")), ledger, batch_id)
-    return run_until_caught_up(once.writeStream.foreachBatch(sink), checkpoint)
+        (once.select("hit_id", F.col("_day").alias("day"), F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(seen))
+    checkpoint_root(spark)
+    return run_until_caught_up(hits.writeStream.foreachBatch(sink), checkpoint)
 
 
 def stored_rows(spark, path: str, schema) -> DataFrame:

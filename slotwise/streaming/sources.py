@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.sources.sinks import is_directory, path_exists, read_snapshot, snapshot_path
+from slotwise.sources.sinks import has_partitions, is_directory, path_exists, read_snapshot, snapshot_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
@@ -41,7 +41,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    if not path_exists(spark, path):
+    """All batches' rows, or None while no batch has written any."""
+    if not has_partitions(spark, path):
         return None
     df = spark.read.parquet(path)
     if schema is not None:

@@ -72,7 +72,7 @@ def text(v):
     if isinstance(v, (list, dict)):
         return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     if isinstance(v, float):
-        if v.is_integer() and abs(v) < 1e15:
+        if v.is_integer():
             return str(int(v))  # whole floats print without a fraction
         # Shortest round-trip digits, exponent without padding: 2.5E-7.
         text = repr(v).upper()

@@ -137,3 +137,25 @@ def test_status_stream_continues_after_compaction(spark, sf0001, scratch_dir):
     shutil.copy(os.path.join(staged, "appointment_changes.parquet", "part-002.parquet"), folder)
     got = jobs.status_change_stream(spark, root, out=out, max_files_per_trigger=1)
     assert same_rows(rows_of_spark(got), rows_of_spark(jobs.apply_status_changes(spark, sf0001)))
+
+
+def test_late_hits_are_stored_once(spark, sf0001, scratch_dir):
+    hits = pq.read_table(os.path.join(sf0001, "visit_hits.parquet")).sort_by("received_at")
+    root, third = os.path.join(scratch_dir, "late"), hits.num_rows // 3
+    split_table(sf0001, "site_visits", root, 1)
+    os.makedirs(os.path.join(root, "visit_hits.parquet"))
+    # Newest first, and the newest once more at the end.
+    for i, start in enumerate((2 * third, third, 0, 2 * third)):
+        part = hits.slice(start, None if start == 2 * third else third)
+        pq.write_table(part, os.path.join(root, "visit_hits.parquet", f"part-{i}.parquet"))
+        got = jobs.visit_logging_stream(spark, root, out=os.path.join(scratch_dir, "late_out"))
+    want = jobs.visit_logging(spark, sf0001, out=os.path.join(scratch_dir, "late_batch"))
+    cols = ["ip_address", "user_agent", "page_visited", "visit_time", "created_at"]
+    assert same_rows(rows_of_spark(got.select(cols)), rows_of_spark(want.select(cols)))
+
+
+@pytest.mark.parametrize("job", ["visit_logging_stream", "booking_intake_stream"])
+def test_streams_over_empty_tables(spark, sf0001, scratch_dir, job):
+    for name in ("visit_hits", "site_visits", "booking_requests", "appointments", "chat_recipients"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    assert getattr(jobs, job)(spark, scratch_dir, out=os.path.join(scratch_dir, "out")).count() == 0
