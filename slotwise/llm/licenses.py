@@ -170,7 +170,11 @@ def fit(ordinary: list[str], steps: int = 300, seed: int = 5) -> LicenseModel:
 def ordinary_paragraphs(documents: DataFrame, size: int = 1000, chars: int = 400) -> list[str]:
     """At most ``size`` stretches of ``chars`` characters, from all over the corpus, to learn "none" from."""
     stretch = F.substr("text", F.lit(1), F.lit(chars)).alias("stretch")
-    rows = documents.where(F.length("text") > 0).select(stretch).orderBy(F.xxhash64("stretch")).limit(size)
+    # Those with the least hashes; of all others, most are left out before any task sends its least ones.
+    share = min(1.0, 8 * size / max(1, documents.count()))
+    rows = documents.where(F.length("text") > 0).select(stretch).where(
+        F.xxhash64("stretch") <= F.lit(int(-(2**63) + share * (2**64 - 2**12)))).orderBy(
+        F.xxhash64("stretch")).limit(size)
     return [line for r in rows.collect() for line in r.stretch.split("\n")]
 
 
