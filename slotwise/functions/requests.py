@@ -46,6 +46,17 @@ def _url_decode(col: Column) -> Column:
                       F.replace(col, F.lit("+"), F.lit(" ")))
 
 
+def json_document(body: Column) -> Column:
+    """The body as a variant if it is one whole JSON value, else NULL.
+
+    Spark's parser stops after the first value and ignores what follows.  So
+    the body is also read as a member of an object: only if it is a single
+    value does that object have exactly the two members written here.
+    """
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit(',"z":0}')))
+    return F.when(wrapped == F.array(F.lit("v"), F.lit("z")), F.try_parse_json(body))
+
+
 def form_keys(body: Column) -> Column:
     """Decoded keys of a URL-encoded form, in body order ('' for empty keys)."""
     return F.transform(F.split(body, "&"), lambda p: _url_decode(F.substring_index(p, "=", 1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,26 @@ def phone_digits(col: Column) -> Column:
     return F.regexp_replace(col, r"[^0-9+]", "")
 
 
+def digits(col: Column) -> Column:
+    """Keep ASCII digits only: what tells one customer's phone from another's."""
+    return F.regexp_replace(col, "[^0-9]", "")
+
+
+def keyed_digest(col: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text under ``secret``, as 40 letters; NULL stays NULL.
+
+    Only who knows the secret can tell which text a value stands for, even
+    if all texts can be listed.  The result holds no digit, so no phone can
+    show in it by chance.  The padded secret is part of the query plan:
+    treat plans and event logs as secret too.
+    """
+    key = secret.encode("utf-8")
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    digest = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(col, "UTF-8")), 256))), 256)
+    return F.translate(F.substr(digest, F.lit(1), F.lit(40)), "0123456789", "ghijklmnop")
+
+
 def html_escape(col: Column) -> Column:
     """Escape &, <, >, double and single quotes (ampersand first)."""
     out = F.replace(col, F.lit("&"), F.lit("&amp;"))
@@ -54,36 +76,3 @@ def char_length(col: Column) -> Column:
 def byte_length(col: Column) -> Column:
     """Length in UTF-8 bytes."""
     return F.octet_length(col)
-
-
-def _accent_table() -> tuple[str, str]:
-    """Accented letters and their base letters, derived by rule: Unicode
-    canonical decomposition (NFD) of Latin and Cyrillic letters whose
-    decomposition is one base letter plus combining marks."""
-    import unicodedata
-    src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x0400, 0x0500)):
-        ch = chr(cp)
-        parts = unicodedata.normalize("NFD", ch)
-        low, base = ch.lower(), parts[0].lower()
-        if (len(parts) > 1 and len(low) == 1 and len(base) == 1
-                and all(unicodedata.combining(c) for c in parts[1:])):
-            src.append(low)
-            dst.append(base)
-    pairs = dict(zip(src, dst))
-    return "".join(pairs), "".join(pairs.values())
-
-
-_ACCENTED, _PLAIN = _accent_table()
-
-
-def fold_key(col: Column) -> Column:
-    """Binary grouping key close to the ``UNICODE_CI_AI_RTRIM`` collation.
-
-    Streaming state stores need keys that compare byte-wise, so collated
-    strings cannot be state keys.  This key lower-cases, removes trailing
-    spaces and replaces accented Latin and Cyrillic letters by their base
-    letter, which matches the collation on the site's data (addresses,
-    service names).  Batch jobs use the collation itself.
-    """
-    return F.translate(F.lower(F.rtrim(col)), _ACCENTED, _PLAIN)

@@ -5,13 +5,10 @@ and not 'cancelled') are booked on it, counting from today's midnight.
 The workshop is closed on Sundays and open from 09:00 to 21:00, both
 ends bookable.
 
-The fact table shrinks to at most one row per day before it meets
-anything else.  Where the days of interest are a bounded calendar
-(booking calendar, slot grid), the day list is clipped to that calendar
-first, so the broadcast side is bounded by the horizon, not by the data.
-Where requests may name any day, the join is left to adaptive execution:
-broadcast when the per-day side turns out small, a skew-split shuffle
-join otherwise.
+The fact table shrinks to at most one row per calendar day before it meets
+anything else.  That side is broadcast: the calendar bounds its size,
+however many bookings there are, and neither bookings nor requests are
+shuffled on the booked day, where a few days hold most of the rows.
 """
 
 from __future__ import annotations
@@ -118,12 +115,10 @@ def slot_reason(ts: Column, as_of, full_flag: Column, blocked_flag: Column,
             .when(blocked_flag, F.lit("blocked")))
 
 
-def _flag_days(df: DataFrame, day_col: str, days: DataFrame, flag: str,
-               bounded: bool) -> DataFrame:
+def _flag_days(df: DataFrame, day_col: str, days: DataFrame, flag: str) -> DataFrame:
+    """Flag rows on one of ``days``, which holds at most one row per calendar day."""
     marked = days.select(F.col("date").alias(day_col), F.lit(True).alias(flag))
-    if bounded:
-        marked = F.broadcast(marked)
-    return df.join(marked, day_col, "left")
+    return df.join(F.broadcast(marked), day_col, "left")
 
 
 def check_slots(requests: DataFrame, appointments: DataFrame, as_of,
@@ -137,10 +132,10 @@ def check_slots(requests: DataFrame, appointments: DataFrame, as_of,
     req = requests.where(F.col("appointment_date").isNotNull()).withColumn(
         "_day", F.to_date("appointment_date"))
     full = full_days(appointments, as_of, capacity).select("date")
-    out = _flag_days(req, "_day", full, "_full", bounded=False)
+    out = _flag_days(req, "_day", full, "_full")
     if blocked is not None:
         b = blocked.where(F.col("date") >= date_lit(as_of)).select("date").distinct()
-        out = _flag_days(out, "_day", b, "_blocked", bounded=False)
+        out = _flag_days(out, "_day", b, "_blocked")
     else:
         out = out.withColumn("_blocked", F.lit(False))
     reason = slot_reason(F.col("appointment_date"), as_of,
@@ -165,11 +160,11 @@ def slot_grid(appointments: DataFrame, as_of, horizon: int = 14,
                                            F.lit(0))).alias("slot")))
     slots = slots.withColumn("_day", F.to_date("slot"))
     full = full_days(appointments, as_of, capacity, until=end).select("date")
-    out = _flag_days(slots, "_day", full, "_full", bounded=True)
+    out = _flag_days(slots, "_day", full, "_full")
     if blocked is not None:
         b = (blocked.where((F.col("date") >= date_lit(today)) & (F.col("date") < date_lit(end)))
              .select("date").distinct())
-        out = _flag_days(out, "_day", b, "_blocked", bounded=True)
+        out = _flag_days(out, "_day", b, "_blocked")
     else:
         out = out.withColumn("_blocked", F.lit(False))
     reason = slot_reason(F.col("slot"), as_of, F.coalesce(F.col("_full"), F.lit(False)),
@@ -195,7 +190,7 @@ def stored_booking_slot_audit(appointments: DataFrame, capacity: int = DEFAULT_C
              .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= cap))
     cutoff = (first.where(F.col("_rn") == cap)
               .select("_day", F.col("created_at").alias("_cut_at"), F.col("id").alias("_cut_id")))
-    joined = lv.join(cutoff, "_day", "left")
+    joined = lv.join(F.broadcast(cutoff), "_day", "left")
     over = (F.col("_cut_at").isNotNull()
             & ((F.col("created_at") > F.col("_cut_at"))
                | ((F.col("created_at") == F.col("_cut_at")) & (F.col("id") > F.col("_cut_id")))))

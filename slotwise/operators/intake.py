@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.requests import (DIALECT_KEYS, FIELDS, FORM_TYPE, JSON_TYPE, PROFILES,
                                          REQUIRED, check_profile, form_keys, form_lookup_sql,
-                                         form_values, variant_field_sql)
+                                         form_values, json_document, variant_field_sql)
 from slotwise.functions.text import phone_digits, trim_field
 from slotwise.operators.ordering import flag_recent_repeat
 
@@ -69,7 +69,7 @@ def _decode_stage(requests: DataFrame, profile: str | None) -> DataFrame:
     _allow_repeated_json_keys(requests)
     prof = _profile_col(profile)
     ctype = F.coalesce(F.col("content_type"), F.lit(""))
-    s1 = requests.select("*", prof.alias("_prof"), F.try_parse_json(F.col("body")).alias("_doc"))
+    s1 = requests.select("*", prof.alias("_prof"), json_document(F.col("body")).alias("_doc"))
     is_feedback = F.col("_prof") == "feedback"
     use_json = F.when(is_feedback, ctype.contains(JSON_TYPE)).otherwise(F.col("_doc").isNotNull())
     use_form = F.when(is_feedback, ~ctype.contains(JSON_TYPE)).otherwise(

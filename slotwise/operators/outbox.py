@@ -157,16 +157,52 @@ def chat_fanout(bookings: DataFrame, recipients: DataFrame, text: str = DEFAULT_
         F.lit(True).alias("disable_web_page_preview"))
 
 
+def delivered() -> Column:
+    """The push service took the message."""
+    return F.col("http_code").between(200, 299)
+
+
 def delivery_summary(results: DataFrame) -> DataFrame:
     """Per booking: sent (HTTP 200-299), errors (everything else), total."""
-    ok = F.col("http_code").between(200, 299)
     return (results.groupBy("appointment_id")
-            .agg(F.count_if(ok).alias("sent"), F.count(F.lit(1)).alias("total"))
+            .agg(F.count_if(delivered()).alias("sent"), F.count(F.lit(1)).alias("total"))
             .select("appointment_id", F.col("sent").cast("bigint"),
                     (F.col("total") - F.col("sent")).cast("bigint").alias("errors"),
                     F.col("total").cast("bigint")))
 
 
+def push_endpoint_failures(results: DataFrame, subs: DataFrame) -> DataFrame:
+    """Per push endpoint: deliveries, how many failed, and whether a subscription still uses it.
+
+    Ordered by share of failures, largest first: the top rows are the
+    subscriptions to switch off.
+    """
+    active = active_subscriptions(subs).select("endpoint").distinct().withColumn("active", F.lit(True))
+    return (results.groupBy("endpoint")
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(~delivered()).alias("failures"))
+            .join(active, "endpoint", "left")
+            .select("endpoint", "deliveries", "failures",
+                    (F.col("failures") / F.col("deliveries")).alias("failure_share"),
+                    F.coalesce("active", F.lit(False)).alias("active"))
+            .orderBy(F.desc("failure_share"), "endpoint"))
+
+
+def push_retry_outbox(appointments: DataFrame, subs: DataFrame, results: DataFrame, since, as_of) -> DataFrame:
+    """Messages to send again: new bookings tried at a still active endpoint, never with success.
+
+    Each booking and endpoint is one row, however often it was tried; once a
+    success is recorded the next run leaves it out.
+    """
+    failed = (results.groupBy(F.col("appointment_id").alias("id"), "endpoint")
+              .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(delivered()).alias("_sent"))
+              .where(F.col("_sent") == 0).drop("_sent")
+              .join(active_subscriptions(subs), "endpoint", "left_semi"))
+    url, body = route(F.col("endpoint"), F.col("payload"))
+    return (failed.join(build_push_payloads(appointments, since, as_of), "id")
+            .select("id", "endpoint", "attempts", "payload", url.alias("url"), body.alias("request_body"),
+                    F.lit(PUSH_TTL).cast("int").alias("ttl")))
+
+
 # ---------------------------------------------------------------- responses and e-mails
 
 DEFAULT_OK_MESSAGE = "Booking received. We will contact you to confirm."

@@ -1,9 +1,9 @@
 """Dashboard reports over the visit log and the booking table.
 
-Each report reads each table once.  The overview's six counters come from
-one conditional aggregate per table instead of one query per counter,
-and a daily series is one grouped aggregate joined to a generated calendar
-instead of one query per day.
+The overview's counters come from one aggregate over the last week's rows
+of each table and its row count, which reads no column; a daily series is
+one grouped aggregate joined to a generated calendar instead of one query
+per day.
 
 Two time axes matter: visit reports use ``visit_time``; booking reports use
 ``created_at`` (when the booking was made), not the booked time.
@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.text import binary, ci_key
+from slotwise.functions.text import binary, ci_key, digits
 from slotwise.operators.ordering import flag_recent_repeat
 from slotwise.functions.time import (check_positive, date_lit, day_start, in_days, on_day,
                                      to_date, ts_lit)
@@ -29,21 +29,26 @@ def _week_start(as_of, days: int = 7) -> dt.datetime:
     return day_start(to_date(as_of) - dt.timedelta(days=days))
 
 
-def _visit_aggs(as_of, days: int = 7):
-    today = to_date(as_of)
-    since = F.col("visit_time") >= ts_lit(_week_start(as_of, days))
-    return {
-        "visits_today": F.count_if(on_day(F.col("visit_time"), today)),
-        "visits_week": F.count_if(since),
-        "total_visits": F.count(F.lit(1)),
-        "unique_visitors": F.count_distinct(F.when(since, ci_key(F.col("ip_address")))),
-    }
+def _recent_and_total(table: DataFrame, recent, total: str, aggs: dict) -> DataFrame:
+    """One row: ``aggs`` over the rows that meet ``recent``, and the table's row count.
+
+    The condition reaches the scan; the row count reads no column, only the
+    files' own counts.
+    """
+    some = table.where(recent).agg(*[agg.alias(name) for name, agg in aggs.items()])
+    return some.crossJoin(table.agg(F.count(F.lit(1)).alias(total)))
+
+
+def _visit_row(visits: DataFrame, as_of, with_visitors: bool) -> DataFrame:
+    aggs = {"visits_today": F.count_if(on_day(F.col("visit_time"), as_of)), "visits_week": F.count(F.lit(1))}
+    if with_visitors:
+        aggs["unique_visitors"] = F.count_distinct(ci_key(F.col("ip_address")))
+    return _recent_and_total(visits, F.col("visit_time") >= ts_lit(_week_start(as_of)), "total_visits", aggs)
 
 
 def visit_counts(visits: DataFrame, as_of) -> DataFrame:
     """Visits today, since midnight seven days ago (no upper bound), and in total."""
-    aggs = _visit_aggs(as_of)
-    return visits.agg(*[aggs[k].alias(k) for k in ("visits_today", "visits_week", "total_visits")])
+    return _visit_row(visits, as_of, False).select("visits_today", "visits_week", "total_visits")
 
 
 def unique_visitors(visits: DataFrame, as_of, days: int = 7) -> DataFrame:
@@ -75,17 +80,14 @@ def _sketch_key(col):
 
 def appointment_counts(appointments: DataFrame, as_of) -> DataFrame:
     """Bookings created today and all bookings, every status included."""
-    return appointments.agg(
-        F.count_if(on_day(F.col("created_at"), to_date(as_of))).alias("appointments_today"),
-        F.count(F.lit(1)).alias("total_appointments"))
+    return _recent_and_total(appointments, on_day(F.col("created_at"), as_of), "total_appointments",
+                             {"appointments_today": F.count(F.lit(1))})
 
 
 def overview_report(visits: DataFrame, appointments: DataFrame, as_of) -> DataFrame:
-    """The dashboard's six counters in one row: one scan of each table."""
-    aggs = _visit_aggs(as_of)
-    v = visits.agg(*[a.alias(k) for k, a in aggs.items()])
-    a = appointment_counts(appointments, as_of)
-    return v.crossJoin(a).select(*OVERVIEW_COLUMNS)
+    """The dashboard's six counters in one row."""
+    return (_visit_row(visits, as_of, True).crossJoin(appointment_counts(appointments, as_of))
+            .select(*OVERVIEW_COLUMNS))
 
 
 def _calendar(spark, first_day: dt.date, days: int, name: str = "date") -> DataFrame:
@@ -186,10 +188,10 @@ def recent_inserts(appointments: DataFrame, limit: int = 5) -> DataFrame:
 def overview_history(visits: DataFrame, appointments: DataFrame, start, end) -> DataFrame:
     """The six overview counters as read at noon on each day from ``start`` to ``end``.
 
-    Instead of re-running the overview per day: one full pass gives each
+    Instead of re-running the overview per day: one pass gives each
     visitor's last visit day (a visitor counts for day D exactly when its
-    last visit is on or after D - 7); per-day counts read only the window
-    of days, and the grand total is a row count that reads no column.
+    last visit is on or after D - 7); it and the per-day counts read only
+    the window of days, and the grand total is a row count that reads no column.
     Both shrink to one row per day; suffix sums over the short day spine
     give the week counters.  Rows outside the spine are clamped to its
     ends, so the spine length is bounded by the requested range.
@@ -207,16 +209,15 @@ def overview_history(visits: DataFrame, appointments: DataFrame, start, end) ->
     vday = F.to_date("visit_time")
     # Per-day counts: their day filters reach the scan, so only the window
     # of days is read.
-    per_day = (visits.where(F.col("visit_time") >= ts_lit(day_start(lo)))
-               .groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    window = visits.where(F.col("visit_time") >= ts_lit(day_start(lo)))
+    per_day = (window.groupBy(vday.alias("day")).agg(F.count(F.lit(1)).alias("n")))
     exact = (per_day.where(F.col("day").between(date_lit(first), date_lit(last)))
              .select(F.col("day"), F.col("n").alias("today_n")))
     clamped = per_day.groupBy(clamp(F.col("day")).alias("day")).agg(F.sum("n").alias("n"))
-    # The one full pass: each visitor's last visit day.
-    last_seen = (visits.where(F.col("visit_time").isNotNull() & F.col("ip_address").isNotNull())
+    # A visitor last seen before the window counts for none of its days.
+    last_seen = (window.where(F.col("ip_address").isNotNull())
                  .groupBy(ci_key(F.col("ip_address")).alias("_k"))
                  .agg(F.max(vday).alias("day"))
-                 .where(F.col("day") >= date_lit(lo))
                  .groupBy(clamp(F.col("day")).alias("day")).agg(F.count(F.lit(1)).alias("u")))
     # A plain row count reads no column, only the files' row counts.
     totals = visits.agg(F.count(F.lit(1)).alias("total_visits"))
@@ -369,7 +370,7 @@ def repeat_customers(appointments: DataFrame) -> DataFrame:
     gathered in one task.
     """
     per_customer = (appointments.where(F.col("client_phone").rlike("[0-9]"))
-                    .groupBy(F.regexp_replace("client_phone", r"[^0-9]", "").alias("_phone"))
+                    .groupBy(digits(F.col("client_phone")).alias("_phone"))
                     .agg(F.count(F.lit(1)).alias("bookings")))
     dist = per_customer.groupBy("bookings").agg(F.count(F.lit(1)).alias("customers"))
     total = dist.agg(F.sum("customers").alias("_all"))
@@ -377,3 +378,24 @@ def repeat_customers(appointments: DataFrame) -> DataFrame:
             .select(F.col("bookings").cast("bigint"), F.col("customers").cast("bigint"),
                     (F.col("customers") / F.col("_all")).alias("share"))
             .orderBy("bookings"))
+
+
+def customer_directory(appointments: DataFrame, as_of) -> DataFrame:
+    """One row per customer (phone digits) for whoever answers the phone.
+
+    Name and car come from the latest booking; ``last_appointment`` and
+    ``next_appointment`` look only at live bookings before and from
+    ``as_of``.  One aggregate that combines map-side, so a phone with very
+    many bookings is never gathered in one task.
+    """
+    booked = F.col("appointment_date")
+    live = F.col("status") != "cancelled"
+    now = ts_lit(as_of)
+    latest = F.max_by(F.struct("client_name", "car_brand", "car_model"), F.struct("created_at", "id"))
+    return (appointments.where(F.col("client_phone").rlike("[0-9]"))
+            .groupBy(digits(F.col("client_phone")).alias("phone"))
+            .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("bookings"),
+                 F.count_if(F.col("status") == "cancelled").alias("cancelled"),
+                 F.max(F.when(live & (booked < now), booked)).alias("last_appointment"),
+                 F.min(F.when(live & (booked >= now), booked)).alias("next_appointment"))
+            .select("phone", "_latest.*", "bookings", "cancelled", "last_appointment", "next_appointment"))

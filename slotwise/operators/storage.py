@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise import schemas
+from slotwise.functions.text import ci_key, digits, keyed_digest
 from slotwise.functions.time import whole_seconds
+from slotwise.operators.ordering import with_neighbour
 
 # ---------------------------------------------------------------- constraints
 
@@ -140,7 +142,8 @@ def status_change_validity(changes: DataFrame, appointments: DataFrame) -> DataF
     """Each distinct change with ``problem``: unknown_id, bad_status or NULL (valid)."""
     # Appointment ids are unique: a left join marks known ids without a
     # distinct, and carries the stored status (``_s0``) along.
-    ids = appointments.select(F.col("id").alias("_known"), F.col("status").alias("_s0"))
+    ids = appointments.select(F.col("id").alias("_known"), F.col("status").alias("_s0"),
+                              F.col("created_at").alias("_created"))
     norm = _normalized_status(F.col("status"))
     return (changes.dropDuplicates(["change_id"])
             .join(ids, F.col("id") == F.col("_known"), "left")
@@ -148,7 +151,7 @@ def status_change_validity(changes: DataFrame, appointments: DataFrame) -> DataF
                     F.when(F.col("_known").isNull(), F.lit("unknown_id"))
                     .when(F.col("status").isNotNull() & ~norm.isin(*schemas.STATUSES), F.lit("bad_status"))
                     .alias("problem"),
-                    norm.alias("new_status"), "_s0"))
+                    norm.alias("new_status"), "_s0", "_created"))
 
 
 def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,6 +206,27 @@ def apply_status_changes(appointments: DataFrame, changes: DataFrame) -> tuple[D
     return table, ignored
 
 
+def status_timeline(appointments: DataFrame, changes: DataFrame) -> DataFrame:
+    """(id, status, valid_from, valid_to): each booking's statuses from its creation on.
+
+    Valid changes apply as in ``apply_status_changes``.  Of several changes at
+    one instant the last counts; those before the creation only set the first
+    status.  The last period has no end.
+    """
+    created = appointments.select("id", F.col("created_at").alias("at"), "status",
+                                  F.struct(F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                                           F.lit(None).cast("bigint").alias("change_id")).alias("_k"))
+    changed = (status_change_validity(changes, appointments).where(F.col("problem").isNull())
+               .select("id", F.greatest("changed_at", "_created").alias("at"), F.col("new_status").alias("status"),
+                       F.struct("changed_at", "change_id").alias("_k")))
+    moments = created.unionByName(changed).groupBy("id", "at").agg(F.max_by("status", "_k").alias("status"))
+    before = with_neighbour(moments, "id", "at", "status", "_before")
+    starts = before.where(F.col("_before").isNull()
+                          | ~F.col("_before.value").eqNullSafe(F.col("status"))).drop("_before")
+    return with_neighbour(starts, "id", "at", "at", "_next", after=True).select(
+        "id", "status", F.col("at").alias("valid_from"), F.col("_next.value").alias("valid_to"))
+
+
 # ---------------------------------------------------------------- health check
 
 def _column_rules(table: str) -> dict[str, Column]:
@@ -266,12 +290,17 @@ def table_health_check(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
                              F.lit(None).cast("bigint").alias("violations")) for f in fixed.fields]
             parts.append(spark.range(1).select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r")))
             continue
+        # Rules are tested on the fixed type; a value that cannot be read as it is NULL there.
+        typed = df.select(*[F.col(f.name).isNull().alias(f"null__{f.name}") for f in fixed.fields if f.name in found],
+                          *[(F.col(f.name) if found[f.name] == f.dataType
+                             else F.col(f.name).cast("string").try_cast(f.dataType)).alias(f.name)
+                            for f in fixed.fields if f.name in found])
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for f in fixed.fields:
             if f.name in found:
-                aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n__{f.name}"))
+                aggs.append(F.count_if(F.col(f"null__{f.name}")).alias(f"n__{f.name}"))
                 aggs.append(F.count_if(rules[f.name]).alias(f"v__{f.name}"))
-        wide = df.agg(*aggs)
+        wide = typed.agg(*aggs)
         for key in UNIQUE_COLUMNS[name]:
             if key in found:
                 dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
@@ -299,3 +328,27 @@ def table_health_check(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", "r.column_name", "r.present", "r.type_ok", "r.row_count", "r.nulls",
                       "r.violations")
+
+
+# ---------------------------------------------------------------- copies for analysts
+
+
+def pseudonymised_bookings(appointments: DataFrame, secret: str) -> DataFrame:
+    """Bookings without name, phone and note; ``customer`` stands for the phone's digits."""
+    phone = F.when(F.col("client_phone").rlike("[0-9]"), digits(F.col("client_phone")))
+    return appointments.select("id", keyed_digest(phone, secret).alias("customer"), "car_brand", "car_model",
+                               "service", "appointment_date", "status", "created_at", "updated_at")
+
+
+def pseudonymised_visits(visits: DataFrame, secret: str) -> DataFrame:
+    """The visit log with a pseudonym for each address; reports count alike over it.
+
+    Addresses that the reports take for one visitor hash alike, because hashes
+    of collated text follow the collation; two of them make 128 bits, so
+    different visitors stay apart.  'unknown' names nobody and stays as it is.
+    """
+    visitor = ci_key(F.col("ip_address"))
+    same = F.concat_ws(":", F.xxhash64(visitor), F.xxhash64(F.lit(1), visitor))
+    name = (F.when(visitor == ci_key(F.lit("unknown")), F.col("ip_address"))
+            .when(F.col("ip_address").isNotNull(), keyed_digest(same, secret)))
+    return visits.withColumn("ip_address", name)

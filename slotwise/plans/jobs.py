@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the tables.
 
-A job reads ``<root>/<table>.parquet`` under the fixed schemas, runs one
+A job reads ``<root>/<table>.parquet`` under the fixed schemas (reports also
+take several folders, such as the site's and one that intake stores into), runs one
 operator chain and returns the result DataFrame (lazily, except where a
 job must write side tables).  Jobs never read the wall clock: the
 reporting moment is a parameter, defaulting to ``DEFAULT_AS_OF``.
@@ -13,6 +14,7 @@ Jobs that write (intake, logging, upserts, outboxes) put their tables in
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,8 @@ from slotwise.operators import availability, intake, outbox, reports, storage
 from slotwise.operators.ordering import number_after
 from slotwise.plans import storing
 from slotwise.session import checkpoint_root
-from slotwise.sources.sinks import append_run, read_snapshot
-from slotwise.sources.tables import load_table
+from slotwise.sources.sinks import append_run, read_snapshot, write_snapshot
+from slotwise.sources.tables import load_table, table_path
 from slotwise.streaming import jobs as streams
 from slotwise.streaming.sources import stream_table
 
@@ -110,6 +112,10 @@ def repeat_customers(spark, root) -> DataFrame:
     return reports.repeat_customers(_t(spark, root, "appointments"))
 
 
+def customer_directory(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.customer_directory(_t(spark, root, "appointments"), as_of)
+
+
 def booking_lead_time(spark, root) -> DataFrame:
     return reports.booking_lead_time(_t(spark, root, "appointments"))
 
@@ -235,23 +241,61 @@ def assign_ids(spark, root) -> DataFrame:
 
 
 def visit_logging(spark, root, out=None) -> DataFrame:
-    stored, _ = storing.log_visits(_t(spark, root, "visit_hits"), _t(spark, root, "site_visits"),
-                                   output_folder(spark, "visit_logging", out))
+    folder = output_folder(spark, "visit_logging", out)
+    stored, _ = storing.log_visits(_t(spark, root, "visit_hits"), _t(spark, [root, folder], "site_visits"), folder)
     return stored
 
 
 def api_booking_intake(spark, root, out=None) -> DataFrame:
-    res = storing.api_booking_intake(_requests(spark, root), _t(spark, root, "appointments"),
-                                     _t(spark, root, "chat_recipients"),
-                                     output_folder(spark, "api_booking_intake", out))
-    return res.stored
+    folder = output_folder(spark, "api_booking_intake", out)
+    return storing.api_booking_intake(_requests(spark, root), _t(spark, [root, folder], "appointments"),
+                                      _t(spark, root, "chat_recipients"), folder)
+
+
+def form_bookings_backfill(spark, root, out=None) -> DataFrame:
+    """Store accepted requests of the e-mail forms that were never stored."""
+    folder = output_folder(spark, "form_bookings_backfill", out)
+    return storing.backfill_form_bookings(_requests(spark, root), _t(spark, [root, folder], "appointments"), folder)
+
+
+def nightly_site_update(spark, root, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Store new hits and api bookings, publish the reports over the updated tables
+    under ``out/reports`` and return the overview.
+
+    Run it every night with the same ``out``: each hit and request is handled once.
+    """
+    folder = output_folder(spark, "nightly_site_update", out)
+    visit_logging(spark, root, folder)
+    storing.api_booking_intake(_requests(spark, root), _t(spark, [root, folder], "appointments"), None, folder)
+    site = [root, folder]
+    published = {"daily_visits": daily_visits_report(spark, site, as_of),
+                 "daily_appointments": daily_appointments_report(spark, site, as_of),
+                 "service_ranking": service_ranking_report(spark, site),
+                 "full_days": full_days_report(spark, site, as_of)}
+    for name, report in published.items():
+        write_snapshot(report, os.path.join(folder, "reports", name))
+    return overview_report(spark, site, as_of)
+
+
+def pseudonymised_copy(spark, root, secret=None, out=None) -> DataFrame:
+    """Bookings and visit log for analysts, written under ``out``; returns the bookings.
+
+    Without a ``secret`` a random one is drawn and forgotten: the copy is then
+    safe, but its customers cannot be matched with those of another copy.
+    """
+    folder = output_folder(spark, "pseudonymised_copy", out)
+    secret = secret or secrets.token_hex(32)
+    bookings, visits = table_path(folder, "appointments"), table_path(folder, "site_visits")
+    storage.pseudonymised_visits(_t(spark, root, "site_visits"), secret).write.parquet(visits)
+    storage.pseudonymised_bookings(_t(spark, root, "appointments"), secret).write.parquet(bookings)
+    return spark.read.parquet(bookings)
 
 
 def booking_responses(spark, root, profile="api") -> DataFrame:
     if profile == "api":
         return storing.classify_api_requests(_requests(spark, root), _t(spark, root, "appointments")).responses
     v = intake.validate_bookings(_requests(spark, root), profile)
-    return storing.booking_responses_from(v.select("request_id", F.col("reason").alias("failure")), None)
+    return storing.booking_responses_from(v.select("request_id", F.col("reason").alias("failure")))
 
 
 def feedback_booking_intake(spark, root, out=None) -> DataFrame:
@@ -295,6 +339,10 @@ def apply_status_changes(spark, root) -> DataFrame:
     return table
 
 
+def status_timeline(spark, root) -> DataFrame:
+    return storage.status_timeline(_t(spark, root, "appointments"), _t(spark, root, "appointment_changes"))
+
+
 def status_change_upsert(spark, root, out=None) -> DataFrame:
     table_dir = os.path.join(output_folder(spark, "status_change_upsert", out), "appointments")
     current = read_snapshot(spark, table_dir, schemas.APPOINTMENTS)
@@ -377,6 +425,17 @@ def delivery_summary(spark, root) -> DataFrame:
     return outbox.delivery_summary(_t(spark, root, "delivery_results"))
 
 
+def push_endpoint_failures(spark, root) -> DataFrame:
+    return outbox.push_endpoint_failures(_t(spark, root, "delivery_results"), _t(spark, root, "push_subscriptions"))
+
+
+def push_retry_outbox(spark, root, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    msgs = outbox.push_retry_outbox(_t(spark, root, "appointments"), _t(spark, root, "push_subscriptions"),
+                                    _t(spark, root, "delivery_results"), since, as_of)
+    path = append_run(msgs, os.path.join(output_folder(spark, "push_retry_outbox", out), "retry_outbox"))
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- streams
 # Each stream job watches the table's files, processes everything
 # available, and returns the result it keeps current.  Running it again
@@ -442,7 +501,6 @@ def booking_intake_stream(spark, root, out=None, max_files_per_trigger=None) ->
 
 def status_change_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
     folder, ckpt = _stream_folders(spark, "status_change_stream", out)
-    base = _t(spark, root, "appointments")
     streams.status_change_stream(stream_table(spark, root, "appointment_changes", max_files_per_trigger),
-                                 base, folder, ckpt)
-    return streams.patched_table(spark, base, folder)
+                                 folder, ckpt)
+    return streams.changed_table(spark, _t(spark, root, "appointments"), folder)

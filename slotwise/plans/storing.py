@@ -2,37 +2,47 @@
 
 Layout of an output folder ``out``::
 
-    out/appointments/   new bookings, appended, partitioned by created day
-    out/rejects/        requests refused, with the reason
-    out/responses/      the response each request gets
-    out/chat_alerts/    one alert per stored booking and chat recipient
-    out/email_outbox/   rendered e-mails (form endpoints)
-    out/site_visits/    stored visits, partitioned by visit day
-    out/visit_rejects/  hits breaking a visit-log constraint
-
-Side tables get one ``run=<id>`` partition per run, so runs never mix
-and a job can read back exactly what it wrote.
-
-Ids are assigned in arrival order above the current maximum with
-``number_after``, which checkpoints the numbered rows; every side table is
-then written from that one materialised set, so they agree with each
-other even when tasks are retried.
+    out/appointments.parquet/   bookings stored, with the request each came from
+    out/rejects/                requests refused, with the reason
+    out/responses/              the response each request gets
+    out/chat_alerts/            one alert per stored booking and chat recipient
+    out/email_outbox/           rendered e-mails (form endpoints)
+    out/site_visits.parquet/    visits stored, with the hit each came from
+    out/visit_rejects/          hits breaking a visit-log constraint
+
+The two stored tables lie where ``load_table`` looks for them: given the
+site's folder and ``out`` together, reports and later runs see earlier and
+newly stored rows as one table, and ids go on from its largest one.
+
+A request or hit is handled once per ``out``: what an earlier run stored or
+refused is left out.  Stored rows and rejects appear in one step, rejects
+first, so a run repeated after a failure stores nothing twice.  The other side
+tables get one ``run=<id>`` partition per run, written before the rows are
+stored; a repeated run may write them again, with the same ids.
+
+Only keys and times are numbered and checkpointed.  The wide rows, with notes
+and user agents, are joined to their ids and written once.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise import schemas
+from slotwise.functions.text import digits, phone_digits
 from slotwise.functions.time import whole_seconds
 from slotwise.operators import intake, outbox, storage
-from slotwise.operators.ordering import number_after, number_rows
+from slotwise.operators.ordering import max_id, number_rows
 from slotwise.session import checkpoint_root
-from slotwise.sources.sinks import append_run, append_table, json_line, read_snapshot, write_snapshot
+from slotwise.sources.sinks import (append_run, has_partitions, json_line, publish_run, read_snapshot,
+                                    write_snapshot)
+from slotwise.sources.tables import table_path
 
 APPOINTMENT_COLUMNS = [f.name for f in schemas.APPOINTMENTS.fields]
 VISIT_COLUMNS = [f.name for f in schemas.SITE_VISITS.fields]
@@ -43,77 +53,152 @@ class IntakeResult:
     stored: DataFrame
     rejects: DataFrame
     responses: DataFrame
+    ids: DataFrame | None = None
     alerts: DataFrame | None = None
     emails: DataFrame | None = None
 
 
-def classify_api_requests(requests: DataFrame, existing: DataFrame,
-                          ok_message: str = outbox.DEFAULT_OK_MESSAGE) -> IntakeResult:
-    """Validate api requests, number the storable ones and derive responses.
-
-    Nothing is written; the numbered rows are checkpointed.
-    """
-    v = intake.validate_bookings(requests, "api", keep_extra=True)
-    row = v.select(
+def booking_rows(validated: DataFrame) -> DataFrame:
+    """``validate_bookings`` output as booking rows without id, with ``failure``: the
+    reason for refusing the request or the storage limit its row breaks."""
+    received = whole_seconds(F.col("received_at"))
+    row = validated.select(
         "request_id", "received_at", "reason",
         F.col("name").alias("client_name"), F.col("phone").alias("client_phone"),
         "car_brand", "car_model", "service", "appointment_date", "additional_info",
-        F.lit("pending").alias("status"),
-        whole_seconds(F.col("received_at")).alias("created_at"),
-        whole_seconds(F.col("received_at")).alias("updated_at"))
-    # Storage limits apply to accepted rows; ids are not known yet, so the
-    # NOT NULL check of id is skipped by giving a placeholder.
-    row = row.withColumn("id", F.lit(0).cast("bigint"))
-    row = row.withColumn("failure", F.coalesce(F.col("reason"), storage.appointment_violation()))
-    # Validate once: stored rows, rejects and responses all read this copy.
-    checkpoint_root(requests.sparkSession)
-    row = row.checkpoint(eager=True)
-    ok = row.where(F.col("failure").isNull()).drop("id")
-    numbered = number_after(ok, existing, ["received_at", "request_id"])
-    stored = numbered.select(*APPOINTMENT_COLUMNS)
-    failed = row.where(F.col("failure").isNotNull())
-    rejects = failed.select("request_id", "received_at", F.col("failure").alias("reason"))
+        F.lit("pending").alias("status"), received.alias("created_at"), received.alias("updated_at"),
+        # Ids are given later; the limits only ask that there is one.
+        F.lit(0).cast("bigint").alias("id"))
+    return row.select("*", F.coalesce("reason", storage.appointment_violation()).alias("failure")).drop("id", "reason")
+
+
+def _api_rows(requests: DataFrame) -> DataFrame:
+    return booking_rows(intake.validate_bookings(requests, "api", keep_extra=True))
+
+
+def _largest_id(existing: DataFrame) -> int:
+    return max_id(existing).first()[0]
+
+
+def _not_handled(rows: DataFrame, key: str, tables: list[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` is in none of ``tables``.
+
+    A repeated row carries its first receive time, so only the days between
+    the first and the last receive time are looked up.
+    """
+    spark = rows.sparkSession
+    tables = [t for t in tables if has_partitions(spark, t)]
+    if not tables:
+        return rows
+    first, last = rows.agg(F.to_date(F.min("received_at")), F.to_date(F.max("received_at"))).first()
+    for path in tables:
+        done = spark.read.schema(f"{key} bigint, day date").parquet(path)
+        if first is not None:
+            done = done.where(F.col("day").isNull() | F.col("day").between(first, last))
+        rows = rows.join(done.select(key), key, "left_anti")
+    return rows
+
+
+def _publish(rows: DataFrame, table: str) -> DataFrame:
+    """Add ``rows`` to ``table`` by receive day; what was written, read back."""
+    path = publish_run(rows.withColumn("day", F.to_date("received_at")), table, "day")
+    if path is None:
+        return rows.sparkSession.createDataFrame([], rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("day")
+
+
+def classify_bookings(rows: DataFrame, decided: DataFrame, base: int,
+                      ok_message: str = outbox.DEFAULT_OK_MESSAGE) -> IntakeResult:
+    """Number the storable ones of ``booking_rows`` above ``base`` and derive the responses.
+
+    ``decided`` holds ``request_id``, ``received_at`` and ``failure`` of the
+    rows to handle.  Nothing is written; the decisions are checkpointed.
+    """
+    checkpoint_root(rows.sparkSession)
+    decided = decided.select("request_id", "received_at", "failure").checkpoint(eager=True)
+    failed = decided.where(F.col("failure").isNotNull())
+    ids = number_rows(decided.where(F.col("failure").isNull()).drop("failure"),
+                      ["received_at", "request_id"], base).select("request_id", "id")
     # Stored rows carry their id; failures have none: a union, not a join.
     responses = booking_responses_from(
-        numbered.select("request_id", F.lit(None).cast("string").alias("failure"), "id")
+        ids.select("request_id", F.lit(None).cast("string").alias("failure"), "id")
         .unionByName(failed.select("request_id", "failure", F.lit(None).cast("bigint").alias("id"))),
-        None, ok_message)
-    return IntakeResult(stored=stored, rejects=rejects, responses=responses,
-                        alerts=None)
-
-
-def booking_responses_from(failures: DataFrame, ids: DataFrame | None,
-                           ok_message: str = outbox.DEFAULT_OK_MESSAGE) -> DataFrame:
-    """(request_id, success, status, message, appointment_id) from failures
-    (request_id, failure and optionally id) and, if given, ids per request."""
-    base = failures
-    if ids is not None:
-        base = base.join(ids.withColumnRenamed("request_id", "_rid"),
-                         F.col("request_id") == F.col("_rid"), "left").drop("_rid")
-    elif "id" not in base.columns:
-        base = base.withColumn("id", F.lit(None).cast("bigint"))
+        ok_message)
+    return IntakeResult(
+        stored=rows.join(ids, "request_id").select(*APPOINTMENT_COLUMNS, "request_id", "received_at"),
+        rejects=failed.withColumnRenamed("failure", "reason"), responses=responses, ids=ids)
+
+
+def classify_api_requests(requests: DataFrame, existing: DataFrame) -> IntakeResult:
+    """What storing all api requests after ``existing`` would give."""
+    rows = _api_rows(requests)
+    return classify_bookings(rows, rows, _largest_id(existing))
+
+
+def booking_responses_from(failures: DataFrame, ok_message: str = outbox.DEFAULT_OK_MESSAGE) -> DataFrame:
+    """(request_id, success, status, message, appointment_id) from
+    ``request_id``, ``failure`` and, where rows are stored, ``id``."""
+    if "id" not in failures.columns:
+        failures = failures.withColumn("id", F.lit(None).cast("bigint"))
     ok = F.col("failure").isNull()
-    return base.select(
+    return failures.select(
         "request_id", ok.alias("success"),
         F.when(ok, F.lit(200)).otherwise(F.lit(400)).cast("int").alias("status"),
         F.when(ok, F.lit(ok_message)).otherwise(F.col("failure")).alias("message"),
         F.col("id").cast("bigint").alias("appointment_id"))
 
 
-def api_booking_intake(requests: DataFrame, existing: DataFrame, recipients: DataFrame, out: str,
-                       chat_text: str = outbox.DEFAULT_CHAT_TEXT) -> IntakeResult:
-    """Validate api requests, store accepted ones and write all side tables."""
-    res = classify_api_requests(requests, existing)
-    res.alerts = outbox.chat_fanout(res.stored, recipients, chat_text)
-    store_bookings(res.stored, os.path.join(out, "appointments"))
-    append_run(res.rejects, os.path.join(out, "rejects"))
-    append_run(res.responses, os.path.join(out, "responses"))
-    append_run(res.alerts, os.path.join(out, "chat_alerts"))
-    return res
+def api_booking_intake(requests: DataFrame, existing: DataFrame, recipients: DataFrame | None, out: str,
+                       chat_text: str = outbox.DEFAULT_CHAT_TEXT) -> DataFrame:
+    """Validate api requests, store accepted ones and write all side tables.
 
-
-def store_bookings(stored: DataFrame, path: str) -> None:
-    append_table(stored.withColumn("created_day", F.to_date("created_at")), path, "created_day")
+    ``existing`` is the whole booking table, with what ``out`` holds of it.
+    Without ``recipients`` nobody is alerted.  Returns the rows stored now.
+    """
+    table, refused = table_path(out, "appointments"), os.path.join(out, "rejects")
+    # Validated once for the decisions and the rows; blocks of a lost executor are computed again.
+    rows = _api_rows(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        res = classify_bookings(rows, _not_handled(rows.select("request_id", "received_at", "failure"),
+                                                   "request_id", [table, refused]), _largest_id(existing))
+        append_run(res.responses, os.path.join(out, "responses"))
+        if recipients is not None:
+            append_run(outbox.chat_fanout(res.ids, recipients, chat_text), os.path.join(out, "chat_alerts"))
+        _publish(res.rejects, refused)
+        return _publish(res.stored, table).select(*APPOINTMENT_COLUMNS)
+    finally:
+        rows.unpersist()
+
+
+def backfill_form_bookings(requests: DataFrame, existing: DataFrame, out: str) -> DataFrame:
+    """Store accepted requests of the two e-mail forms, which only ever sent e-mails.
+
+    A request counts as stored if a booking, or an earlier accepted request,
+    has the same booked time and phone digits.  Such requests and the refused
+    ones go to ``out/backfill_skipped`` with the reason.  A second run finds all
+    its bookings stored.  Returns the rows stored now.
+    """
+    # The feedback form keeps phones as typed; the booking table holds cleaned ones.
+    forms = [booking_rows(intake.validate_bookings(requests, profile, keep_extra=True)
+                          .withColumn("phone", phone_digits(F.col("phone")))) for profile in ("feedback", "legacy")]
+    rows = functools.reduce(DataFrame.unionByName, forms).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        same = ["appointment_date", "_digits"]
+        phone = digits(F.col("client_phone")).alias("_digits")
+        asked = rows.select("request_id", "received_at", "failure", "appointment_date", phone)
+        first = (asked.where(F.col("failure").isNull()).groupBy(*same)
+                 .agg(F.min(F.struct("received_at", "request_id")).getField("request_id").alias("_first")))
+        booked = existing.select("appointment_date", phone).distinct().withColumn("_booked", F.lit(True))
+        # Both sides hold one row per time and phone, so the join adds no rows.
+        decided = asked.join(first.join(booked, same, "left"), same, "left").select(
+            "request_id", "received_at",
+            F.coalesce("failure", F.when(F.col("_booked"), F.lit("already_booked"))
+                       .when(F.col("request_id") != F.col("_first"), F.lit("repeated_request"))).alias("failure"))
+        res = classify_bookings(rows, decided, _largest_id(existing))
+        append_run(res.rejects, os.path.join(out, "backfill_skipped"))
+        return _publish(res.stored, table_path(out, "appointments")).select(*APPOINTMENT_COLUMNS)
+    finally:
+        rows.unpersist()
 
 
 def form_booking_intake(requests: DataFrame, profile: str, out: str | None = None,
@@ -147,38 +232,40 @@ def form_booking_intake(requests: DataFrame, profile: str, out: str | None = Non
     return IntakeResult(stored=None, rejects=rejects, responses=responses, emails=emails)
 
 
-def log_visits(hits: DataFrame, existing: DataFrame, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(stored, rejects): hits stored once per hit_id with defaults and new ids.
+def log_visits(hits: DataFrame, existing: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """(stored, rejects) of this run: hits stored once per hit_id with defaults and new ids.
 
-    Repeated deliveries collapse in an aggregate (map-side first), rows
+    ``existing`` is the whole visit log, with what ``out`` holds of it.  Rows
     breaking a visit constraint go to the rejects table, the rest get
-    consecutive ids above the existing maximum in (received_at, hit_id) order.
+    consecutive ids in (received_at, hit_id) order.
     """
-    once = hits.dropDuplicates(["hit_id"])
-    filled = storage.fill_visit_defaults(once, keep=("received_at",))
-    checked = filled.withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation())
-    ok = checked.where(F.col("violation").isNull()).drop("id", "violation")
-    numbered = number_after(ok, existing, ["received_at", "hit_id"])
-    stored = numbered.select(*VISIT_COLUMNS)
-    rejects = checked.where(F.col("violation").isNotNull()).select(
-        "hit_id", "received_at", "ip_address", "user_agent", "page_visited", "violation")
-    if out:
-        append_table(stored.withColumn("visit_day", F.to_date("created_at")),
-                     os.path.join(out, "site_visits"), "visit_day")
-        append_run(rejects, os.path.join(out, "visit_rejects"))
-    return stored, rejects
+    checkpoint_root(hits.sparkSession)
+    table, refused = table_path(out, "site_visits"), os.path.join(out, "visit_rejects")
+    filled = (storage.fill_visit_defaults(hits, keep=("received_at",))
+              .withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation()).drop("id"))
+    fits = F.col("violation").isNull()
+    decided = _not_handled(filled.select("hit_id", "received_at", "violation").dropDuplicates(["hit_id"]),
+                           "hit_id", [table, refused]).checkpoint(eager=True)
+    ids = number_rows(decided.where(fits).select("hit_id", "received_at"), ["received_at", "hit_id"],
+                      _largest_id(existing)).select("hit_id", "id")
+    rejects = _publish(filled.where(~fits).dropDuplicates(["hit_id"])
+                       .join(decided.select("hit_id"), "hit_id", "left_semi")
+                       .drop("visit_time", "created_at"), refused)
+    stored = _publish(filled.drop("violation").dropDuplicates(["hit_id"]).join(ids, "hit_id"), table)
+    return stored.select(*VISIT_COLUMNS), rejects
 
 
 def upsert_blocked_dates(spark, current: DataFrame, additions: DataFrame, table_dir: str) -> DataFrame:
     """Merge additions into the blocked days and write a new snapshot.
 
-    A rerun with the same additions refuses every row, and then nothing is
+    A rerun with the same additions changes no row, and then nothing is
     written: the current snapshot stays.  Returns the table's content.
     """
     merged, refused = storage.merge_blocked_dates(current, additions)
     append_run(refused, os.path.join(table_dir, "_refused"))
-    if refused.count() == additions.count() and read_snapshot(spark, table_dir) is not None:
-        return read_snapshot(spark, table_dir, schemas.BUSY_DATES)
+    stored = read_snapshot(spark, table_dir, schemas.BUSY_DATES)
+    if stored is not None and merged.exceptAll(stored).isEmpty():
+        return stored
     path = write_snapshot(merged, table_dir)
     return spark.read.schema(schemas.BUSY_DATES).parquet(path)
 

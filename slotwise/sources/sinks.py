@@ -46,15 +46,13 @@ def _listed(spark: SparkSession, path: str) -> list:
     return list(fs.listStatus(p))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
+def _versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
+    if not path_exists(spark, table_dir):
         return []
     found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        m = re.fullmatch(VERSION_PREFIX + r"(\d+)", name)
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+    for status in _listed(spark, table_dir):
+        m = re.fullmatch(VERSION_PREFIX + r"(\d+)", status.getPath().getName())
+        if m and (not complete or path_exists(spark, f"{status.getPath().toString()}/_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -69,9 +67,11 @@ def snapshot_path(table_dir: str, version: int) -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as the next version of the table; returns its path."""
-    current = latest_version(df.sparkSession, table_dir)
-    path = snapshot_path(table_dir, (current or 0) + 1)
+    """Write ``df`` as the next version of the table; returns its path.
+
+    What a failed run left of a version keeps its number and is never read.
+    """
+    path = snapshot_path(table_dir, max(_versions(df.sparkSession, table_dir, complete=False), default=0) + 1)
     df.write.mode("error").parquet(path)
     return path
 
@@ -85,12 +85,28 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     return reader.parquet(snapshot_path(table_dir, version))
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append rows to a parquet table, creating it if absent."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def publish_run(df: DataFrame, table_path: str, day_column: str) -> str | None:
+    """Append ``df`` to a table as one run that readers see whole or not at all.
+
+    The rows are written beside the table, partitioned by day, and moved into
+    it in one step; a run that fails leaves the table as it was.  Rebalancing
+    gives files of even size, whatever share of the rows one day holds.
+    Returns the run's path, or None when there was no row to add.
+    """
+    spark = df.sparkSession
+    run = str(uuid.uuid4())
+    if path_exists(spark, table_path) and not has_partitions(spark, table_path):
+        raise ValueError(f"{table_path} does not consist of runs; store into another folder and read both")
+    folder, name = table_path.rstrip("/").rsplit("/", 1)
+    staged = f"{folder}/_staged/{name}-{run}"
+    df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(staged)
+    if not has_partitions(spark, staged):
+        return None
+    fs, target = _fs(spark, f"{table_path.rstrip('/')}/run={run}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, staged)[1], target):
+        raise OSError(f"could not move {staged} to {target}")
+    return target.toString()
 
 
 def append_run(df: DataFrame, table_path: str) -> str:

@@ -1,20 +1,24 @@
 """Read stored tables under their fixed schemas.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of parquet
-files).  ``load_table`` checks the files' schema against the fixed one
+files), or in several such folders: the stored rows of a site and what the
+intake jobs have added since.  ``load_table`` checks the files' schema against the fixed one
 before reading, so a missing column or a type that cannot be read as the
 fixed type fails loudly instead of turning into NULLs.
 """
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise import schemas
+from slotwise.sources.sinks import path_exists
 
 # Source type -> fixed types it may be widened to without loss.
 _WIDENINGS = {
@@ -38,15 +42,20 @@ def _readable(source: T.DataType, target: T.DataType) -> bool:
     return target in _WIDENINGS.get(source, ())
 
 
-def load_table(spark: SparkSession, name: str, root: str,
+def load_table(spark: SparkSession, name: str, root: str | Sequence[str],
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` with exactly its fixed columns.
 
+    Given several folders, the table is the rows of all those that hold it.
+
     Raises ``SchemaMismatch`` on an absent column or an unreadable type and
     lets Spark's own error surface for a missing table.  Only the footer
     schema is inspected up front; the data itself is read lazily with column
     pruning and filter pushdown intact.
     """
+    if not isinstance(root, str):
+        holding = [r for r in root if path_exists(spark, table_path(r, name))] or list(root)[:1]
+        return functools.reduce(DataFrame.unionAll, [load_table(spark, name, r, schema) for r in holding])
     fixed = schema or schemas.TABLES[name]
     path = table_path(root, name)
     raw = spark.read.parquet(path)

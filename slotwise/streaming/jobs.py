@@ -1,9 +1,10 @@
 """Streaming jobs.
 
-Aggregates whose state is small (one row per day or per service group)
-use Spark's state store in complete or append mode.  Additive counters
-are summed from per-batch partial rows, which needs no state at all.
-Exact distinct visitors keep one state row per visitor key.  Intake and
+Aggregates whose state is small (one row per day or per spelling of a
+service) use Spark's state store.  State cannot be grouped under a
+collation, so it is kept by exact spelling, and each micro-batch's output is
+grouped under the collation, as the batch jobs do.  Additive counters are
+summed from per-batch partial rows, which needs no state at all.  Intake and
 visit logging run the batch logic inside ``foreachBatch``: ids continue
 above the maximum of all earlier batches, read from a small per-batch
 ledger, so a replayed batch reproduces the same ids.
@@ -19,15 +20,13 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotwise import schemas
-from slotwise.functions.text import fold_key
-from slotwise.functions.time import (day_start, event_time, on_day, to_date, ts_lit, utc_day,
-                                     whole_seconds)
+from slotwise.functions.text import ci_key
+from slotwise.functions.time import (day_start, event_time, on_day, to_date, ts_lit, utc_day)
 from slotwise.operators import availability, intake, outbox, storage
 from slotwise.operators.ordering import number_rows
-from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_responses_from
+from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_rows, classify_bookings
 from slotwise.session import checkpoint_root
 from slotwise.sources.sinks import latest_version, path_exists, snapshot_path
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
@@ -64,12 +63,13 @@ def full_days_stream(appointments: DataFrame, as_of, out: str, checkpoint: str,
 
 
 def service_ranking_stream(appointments: DataFrame, out: str, checkpoint: str):
-    """Bookings per service group; state is one row per group."""
-    agg = (appointments.groupBy(fold_key(F.col("service")).alias("_k"))
-           .agg(F.min("service").alias("service"), F.count(F.lit(1)).alias("count")))
+    """Bookings per service; state is one row per spelling."""
+    agg = appointments.groupBy("service").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("service", F.col("count").cast("bigint"))
+        return (batch.groupBy(ci_key(F.col("service")).alias("_k"))
+                .agg(F.min("service").alias("service"), F.sum("n").alias("count"))
+                .select("service", "count"))
     return _complete_to_snapshot(agg, out, checkpoint, finish)
 
 
@@ -86,22 +86,20 @@ def read_snapshot_result(spark, out: str, order_by=None) -> DataFrame:
 def daily_visits_stream(visits: DataFrame, out: str, checkpoint: str, lateness: str = "1 day"):
     """Visits and exact unique visitors per calendar day (UTC days).
 
-    Two chained aggregations in append mode: per (day, visitor key), then
-    per day.  A day is emitted once the watermark passes its end; state is
-    one row per open day and visitor.
+    A day is emitted once the watermark passes its end, all its addresses in
+    one micro-batch, which counts the visitors among them; state is one row
+    per open day and address.
     """
-    events = (visits.where(F.col("visit_time").isNotNull())
-              .withColumn("_et", event_time(F.col("visit_time")))
-              .withWatermark("_et", lateness))
-    per_key = (events.groupBy(F.window("_et", "1 day").alias("w"), fold_key(F.col("ip_address")).alias("_k"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    per_day = per_key.groupBy("w").agg(F.sum("_n").alias("visits"), F.count("_k").alias("unique_visitors"))
+    per_address = (visits.where(F.col("visit_time").isNotNull())
+                   .withColumn("_et", event_time(F.col("visit_time")))
+                   .withWatermark("_et", lateness)
+                   .groupBy(F.window("_et", "1 day").alias("w"), "ip_address").agg(F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(utc_day(F.col("w.start")).alias("day"),
-                                 F.col("visits").cast("bigint"), F.col("unique_visitors").cast("bigint")),
-                    out, batch_id)
-    return run_until_caught_up(per_day.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+        write_batch(batch.groupBy(utc_day(F.col("w.start")).alias("day"))
+                    .agg(F.sum("n").alias("visits"),
+                         F.count_distinct(ci_key(F.col("ip_address"))).alias("unique_visitors")), out, batch_id)
+    return run_until_caught_up(per_address.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
 
 
 def daily_visits_stream_result(spark, out: str) -> DataFrame:
@@ -118,9 +116,9 @@ def overview_stream(visits: DataFrame, appointments: DataFrame, as_of, out: str,
     """Keep the six overview counters current.
 
     Counters are additive: each micro-batch writes one partial row, and
-    the result sums them.  Unique visitors keep one state row per visitor
-    key seen since the week start (streaming de-duplication); each batch
-    records how many new keys it saw.
+    the result sums them.  Each batch also writes its distinct addresses since
+    the week start, among which the result counts the visitors.  Nothing is
+    kept in state.
     """
     today = to_date(as_of)
     week_start = ts_lit(day_start(today - dt.timedelta(days=7)))
@@ -131,22 +129,17 @@ def overview_stream(visits: DataFrame, appointments: DataFrame, as_of, out: str,
                               F.count_if(vt >= week_start).alias("visits_week"),
                               F.count(F.lit(1)).alias("total_visits")),
                     os.path.join(out, "visit_partials"), batch_id)
+        write_batch(batch.where((vt >= week_start) & F.col("ip_address").isNotNull()).select("ip_address").distinct(),
+                    os.path.join(out, "addresses"), batch_id)
 
     def appt_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.agg(F.count_if(on_day(F.col("created_at"), today)).alias("appointments_today"),
                               F.count(F.lit(1)).alias("total_appointments")),
                     os.path.join(out, "appointment_partials"), batch_id)
 
-    def key_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.count(F.lit(1)).alias("new_visitors")),
-                    os.path.join(out, "visitor_partials"), batch_id)
-
-    keys = (visits.where((vt >= week_start) & F.col("ip_address").isNotNull())
-            .select(fold_key(F.col("ip_address")).alias("_k")).dropDuplicates(["_k"]))
     run_until_caught_up(visits.writeStream.foreachBatch(visit_sink), os.path.join(checkpoint, "visits"))
-    run_until_caught_up(appointments.writeStream.foreachBatch(appt_sink), os.path.join(checkpoint, "appointments"))
-    return run_until_caught_up(keys.writeStream.outputMode("append").foreachBatch(key_sink),
-                               os.path.join(checkpoint, "visitors"))
+    return run_until_caught_up(appointments.writeStream.foreachBatch(appt_sink),
+                               os.path.join(checkpoint, "appointments"))
 
 
 def overview_stream_result(spark, out: str) -> DataFrame:
@@ -157,7 +150,10 @@ def overview_stream_result(spark, out: str) -> DataFrame:
         return df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
     v = total("visit_partials", ["visits_today", "visits_week", "total_visits"])
     a = total("appointment_partials", ["appointments_today", "total_appointments"])
-    u = total("visitor_partials", ["new_visitors"]).withColumnRenamed("new_visitors", "unique_visitors")
+    addresses = read_batches(spark, os.path.join(out, "addresses"))
+    if addresses is None:
+        addresses = spark.createDataFrame([], "ip_address string")
+    u = addresses.agg(F.count_distinct(ci_key(F.col("ip_address"))).alias("unique_visitors"))
     return v.crossJoin(a).crossJoin(u).select(
         "visits_today", "visits_week", "total_visits", "appointments_today", "total_appointments",
         "unique_visitors")
@@ -250,131 +246,64 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
     recip = recipients.select("chat_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        v = intake.validate_bookings(batch, "api", keep_extra=True)
-        row = v.select(
-            "request_id", "received_at", "reason",
-            F.col("name").alias("client_name"), F.col("phone").alias("client_phone"),
-            "car_brand", "car_model", "service", "appointment_date", "additional_info",
-            F.lit("pending").alias("status"),
-            whole_seconds(F.col("received_at")).alias("created_at"),
-            whole_seconds(F.col("received_at")).alias("updated_at"),
-            F.lit(0).cast("bigint").alias("id"))
-        row = row.withColumn("failure", F.coalesce(F.col("reason"), storage.appointment_violation()))
-        # Validate once per batch: every output below reads this copy.
-        row = row.checkpoint(eager=True)
+        # Validated once for the decisions and the rows; lost blocks are computed again.
+        rows = booking_rows(intake.validate_bookings(batch, "api", keep_extra=True)).persist()
         base = _ledger_base(spark, ledger, batch_id, prior_max)
-        ok = row.where(F.col("failure").isNull()).drop("id")
-        numbered = number_rows(ok, ["received_at", "request_id"], base)
-        stored = numbered.select(*APPOINTMENT_COLUMNS)
-        write_batch(stored, os.path.join(out, "appointments"), batch_id)
-        write_batch(row.where(F.col("failure").isNotNull())
-                    .select("request_id", "received_at", F.col("failure").alias("reason")),
-                    os.path.join(out, "rejects"), batch_id)
-        failed = row.where(F.col("failure").isNotNull())
-        responses = booking_responses_from(
-            numbered.select("request_id", F.lit(None).cast("string").alias("failure"), "id")
-            .unionByName(failed.select("request_id", "failure", F.lit(None).cast("bigint").alias("id"))),
-            None, ok_message)
-        write_batch(responses, os.path.join(out, "responses"), batch_id)
-        write_batch(outbox.chat_fanout(stored, recip, chat_text), os.path.join(out, "chat_alerts"), batch_id)
-        write_batch(numbered.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id")), ledger, batch_id)
+        found = classify_bookings(rows, rows, base, ok_message)
+        write_batch(found.stored.select(*APPOINTMENT_COLUMNS), os.path.join(out, "appointments"), batch_id)
+        write_batch(found.rejects, os.path.join(out, "rejects"), batch_id)
+        write_batch(found.responses, os.path.join(out, "responses"), batch_id)
+        write_batch(outbox.chat_fanout(found.ids, recip, chat_text), os.path.join(out, "chat_alerts"), batch_id)
+        write_batch(found.ids.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id")), ledger, batch_id)
+        rows.unpersist()
     return run_until_caught_up(api.writeStream.foreachBatch(sink), checkpoint)
 
 
 # ---------------------------------------------------------------- status changes
 
-# Buckets of the change log by appointment id; a micro-batch re-reads only
-# the buckets of the ids it touches.
-LOG_BUCKETS = 64
-_BUCKETED_APPOINTMENTS = T.StructType(list(schemas.APPOINTMENTS.fields) + [T.StructField("bucket", T.LongType())])
-
-
-def status_change_stream(changes: DataFrame, appointments: DataFrame, out: str, checkpoint: str,
-                         buckets: int = LOG_BUCKETS):
-    """Apply status changes continuously.
-
-    The starting table is written once, partitioned by id bucket.  Each
-    micro-batch appends its changes to a change log partitioned by id
-    bucket and batch id, then re-folds only the appointments it touches:
-    their base rows and their whole change history, both read from the
-    touched buckets only, by partition pruning.  The re-folded (id, status,
-    updated_at) rows are published as that batch's patch.  Because the
-    fold orders by (changed_at, change_id) and counts a change_id once,
-    late and repeated events land exactly as in the batch job, and a
-    replayed batch rewrites the same log and patch partitions.
-    """
-    spark = changes.sparkSession
-    log_path = os.path.join(out, "change_log")
-    patch_path = os.path.join(out, "patches")
-    base_path = os.path.join(out, "base_by_bucket")
-    # Once per output folder: the starting table, bucketed like the log, so
-    # a micro-batch reads only the base rows of the buckets it touches.
-    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
-        (appointments.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(int(buckets))))
-         .write.mode("overwrite").partitionBy("bucket").parquet(base_path))
+def status_change_stream(changes: DataFrame, out: str, checkpoint: str):
+    """Keep a change log that ``changed_table`` applies to the booking table.
 
+    A change may arrive late and alter what earlier ones meant, so nothing is
+    applied on arrival: a micro-batch writes its own changes and reads neither
+    the bookings nor the log.  A replayed batch rewrites the same partition.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(int(buckets))))
-        (tagged.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(log_path))
-        # At most `buckets` values reach the driver.
-        touched_buckets = [r[0] for r in tagged.select("bucket").distinct().collect()]
-        touched = batch.select("id").distinct()
-        history = (spark.read.parquet(log_path)
-                   .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
-                   .join(touched, "id", "left_semi")
-                   .select("change_id", "id", "status", "changed_at"))
-        base = (spark.read.schema(_BUCKETED_APPOINTMENTS).parquet(base_path)
-                .where(F.col("bucket").isin(touched_buckets)).drop("bucket")
-                .join(touched, "id", "left_semi"))
-        table, _ = storage.apply_status_changes(base, history)
-        write_batch(table.select("id", "status", "updated_at"), patch_path, batch_id)
+        write_batch(batch, os.path.join(out, "change_log"), batch_id)
     return run_until_caught_up(changes.writeStream.foreachBatch(sink), checkpoint)
 
 
-def patched_table(spark, appointments: DataFrame, out: str) -> DataFrame:
-    """The current table: the latest compacted base (or ``appointments``)
-    with each id's latest later patch applied.
+def _change_log(spark, out: str) -> tuple[DataFrame, int]:
+    """All changes so far and the version of the compacted log among them (0: none)."""
+    compacted = os.path.join(out, "compacted_log")
+    version = latest_version(spark, compacted) or 0
+    log = (spark.read.schema(schemas.APPOINTMENT_CHANGES).parquet(snapshot_path(compacted, version)) if version
+           else spark.createDataFrame([], schemas.APPOINTMENT_CHANGES))
+    later = read_batches(spark, os.path.join(out, "change_log"))
+    if later is not None:
+        # A compacted version is named after the last batch it holds, plus one.
+        log = log.unionByName(later.where(F.col("batch_id") >= version).select(*log.columns))
+    return log, version
 
-    The latest patch per id is a ``max_by`` aggregate over the patches
-    written after the base, then one equi-join on id with the base.
-    """
-    base, covered = appointments, -1
-    version = latest_version(spark, os.path.join(out, "compacted"))
-    if version is not None:
-        base = spark.read.schema(schemas.APPOINTMENTS).parquet(
-            snapshot_path(os.path.join(out, "compacted"), version))
-        covered = version - 1
-    patches = read_batches(spark, os.path.join(out, "patches"))
-    if patches is None:
-        return base
-    patches = patches.where(F.col("batch_id") > covered)
-    latest = (patches.groupBy(F.col("id").alias("_pid"))
-              .agg(F.max_by(F.struct("status", "updated_at"), "batch_id").alias("_p")))
-    joined = base.join(latest, F.col("id") == F.col("_pid"), "left")
-    return joined.select(*[
-        (F.when(F.col("_pid").isNotNull(), F.col("_p.status")).otherwise(F.col("status")).alias("status")
-         if f.name == "status" else
-         F.when(F.col("_pid").isNotNull(), F.col("_p.updated_at")).otherwise(F.col("updated_at"))
-         .alias("updated_at") if f.name == "updated_at" else F.col(f.name))
-        for f in schemas.APPOINTMENTS.fields])
-
-
-def compact_status_patches(spark, appointments: DataFrame, out: str) -> str | None:
-    """Fold all patches written so far into a new compacted base.
-
-    The base is written as a new version named after the last batch it
-    covers (never over an older one); readers then only apply later
-    patches.  Returns the new path, or None when there is nothing new.
+
+def changed_table(spark, appointments: DataFrame, out: str) -> DataFrame:
+    """The starting table with all changes logged so far applied."""
+    return storage.apply_status_changes(appointments, _change_log(spark, out)[0])[0]
+
+
+def compact_change_log(spark, out: str) -> str | None:
+    """Write the many small batches of the change log as one table, repeated changes once.
+
+    Readers then take it and only later batches.  Returns the new path, or
+    None when no batch came since.
     """
-    patches = read_batches(spark, os.path.join(out, "patches"))
-    if patches is None:
+    batches = read_batches(spark, os.path.join(out, "change_log"))
+    if batches is None:
         return None
-    last = patches.agg(F.max("batch_id")).first()[0]
-    current = latest_version(spark, os.path.join(out, "compacted"))
-    if current is not None and current - 1 >= last:
+    last = batches.agg(F.max("batch_id")).first()[0]
+    log, version = _change_log(spark, out)
+    if last < version:
         return None
-    path = snapshot_path(os.path.join(out, "compacted"), int(last) + 1)
-    patched_table(spark, appointments, out).write.mode("errorifexists").parquet(path)
+    path = snapshot_path(os.path.join(out, "compacted_log"), int(last) + 1)
+    log.dropDuplicates(["change_id"]).write.mode("errorifexists").parquet(path)
     return path

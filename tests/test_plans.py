@@ -1,5 +1,7 @@
 """Physical plans: no Python UDFs, filters reach the scan, one scan per table."""
 
+import re
+
 import pytest
 
 from slotwise.plans import jobs
@@ -31,11 +33,23 @@ def test_time_filter_pushed(spark, sf0001):
     assert "PushedFilters: [IsNotNull(visit_time), GreaterThanOrEqual(visit_time" in text
 
 
-def test_overview_scans_each_table_once(spark, sf0001):
-    df = jobs.overview_report(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert text.count("site_visits.parquet") == 1
-    assert text.count("appointments.parquet") == 1
+@pytest.mark.parametrize("name", ["overview_report", "visit_counts", "appointment_counts", "overview_history"])
+def test_counters_read_columns_of_recent_rows_only(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    reading = [line for line in scans if "ReadSchema: struct<>" not in line]
+    assert reading and len(scans) > len(reading)
+    assert all(re.search(r"PushedFilters: \[.*GreaterThanOrEqual\((visit_time|created_at)", line) for line in reading)
+
+
+@pytest.mark.parametrize("name", ["stored_booking_slot_audit", "check_slots"])
+def test_rows_are_not_shuffled_on_the_booked_day(spark, sf0001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = plan_text(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_capacity_rank_is_limited_before_shuffle(spark, sf0001):
@@ -46,15 +60,3 @@ def test_capacity_rank_is_limited_before_shuffle(spark, sf0001):
 def test_validation_has_no_shuffle(spark, sf0001):
     text = plan_text(jobs.validate_bookings(spark, sf0001))
     assert "Exchange" not in text
-
-
-def test_history_reads_the_visit_log_once_in_full(spark, sf0001):
-    import re
-    df = jobs.overview_history(spark, sf0001)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*site_visits\.parquet[^\n]*", final)
-    lines = [l for l in final.split("\n") if "FileScan parquet" in l and "site_visits.parquet" in l]
-    unpruned = [l for l in lines if "visit_time" in l and "GreaterThanOrEqual(visit_time" not in l
-                and "ip_address" in l]
-    assert len(scans) >= 1 and len(unpruned) == 1

@@ -124,7 +124,7 @@ def test_generated_bodies_match_plain_rules(spark_session_for_hypothesis, items)
 def test_intake_writes_round_trip(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "intake")
     stored = jobs.api_booking_intake(spark, sf001, out=out)
-    back = spark.read.parquet(os.path.join(out, "appointments")).select(*stored.columns)
+    back = spark.read.parquet(os.path.join(out, "appointments.parquet")).select(*stored.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stored.collect()))
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
     responses = spark.read.parquet(os.path.join(out, "responses"))
@@ -139,7 +139,7 @@ def test_intake_writes_round_trip(spark, sf001, scratch_dir):
 def test_visit_logging_round_trip(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "visits")
     stored = jobs.visit_logging(spark, sf001, out=out)
-    back = spark.read.parquet(os.path.join(out, "site_visits")).select(*stored.columns)
+    back = spark.read.parquet(os.path.join(out, "site_visits.parquet")).select(*stored.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stored.collect()))
     rejects = spark.read.parquet(os.path.join(out, "visit_rejects"))
     hits = load_table(spark, "visit_hits", sf001).select("hit_id").distinct().count()

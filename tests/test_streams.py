@@ -104,23 +104,22 @@ def test_daily_visits_stream_ignores_session_zone(spark, split_root, sf0001, scr
     assert got and all(want[row[0]] == row for row in got)
 
 
-def test_status_patches_compact(spark, split_root, sf0001, scratch_dir):
+def test_change_log_compacts(spark, split_root, sf0001, scratch_dir):
     from slotwise.sources.tables import load_table
     from slotwise.streaming import jobs as streams
     out = os.path.join(scratch_dir, "compact")
     jobs.status_change_stream(spark, split_root, out=out, max_files_per_trigger=1)
     base = load_table(spark, "appointments", split_root)
-    before = rows_of_spark(streams.patched_table(spark, base, out))
-    assert streams.compact_status_patches(spark, base, out) is not None
-    assert streams.compact_status_patches(spark, base, out) is None
-    after = rows_of_spark(streams.patched_table(spark, base, out))
+    before = rows_of_spark(streams.changed_table(spark, base, out))
+    assert streams.compact_change_log(spark, out) is not None
+    assert streams.compact_change_log(spark, out) is None
+    after = rows_of_spark(streams.changed_table(spark, base, out))
     assert same_rows(before, after)
     assert same_rows(after, rows_of_spark(jobs.apply_status_changes(spark, sf0001)))
 
 
 def test_status_stream_continues_after_compaction(spark, sf0001, scratch_dir):
     import shutil
-    from slotwise.sources.tables import load_table
     from slotwise.streaming import jobs as streams
     staged = os.path.join(scratch_dir, "all")
     split_table(sf0001, "appointment_changes", staged, 3)
@@ -132,8 +131,7 @@ def test_status_stream_continues_after_compaction(spark, sf0001, scratch_dir):
         shutil.copy(os.path.join(staged, "appointment_changes.parquet", f"part-{i:03d}.parquet"), folder)
     out = os.path.join(scratch_dir, "continue")
     jobs.status_change_stream(spark, root, out=out, max_files_per_trigger=1)
-    base = load_table(spark, "appointments", root)
-    assert streams.compact_status_patches(spark, base, out) is not None
+    assert streams.compact_change_log(spark, out) is not None
     shutil.copy(os.path.join(staged, "appointment_changes.parquet", "part-002.parquet"), folder)
     got = jobs.status_change_stream(spark, root, out=out, max_files_per_trigger=1)
     assert same_rows(rows_of_spark(got), rows_of_spark(jobs.apply_status_changes(spark, sf0001)))
