@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.functions.text import ci_key, digits, keyed_digest
+from slotwise.functions.text import binary, ci_key, digits, keyed_digest
 from slotwise.functions.time import whole_seconds
 from slotwise.operators.ordering import with_neighbour
 
@@ -343,12 +343,14 @@ def pseudonymised_bookings(appointments: DataFrame, secret: str) -> DataFrame:
 def pseudonymised_visits(visits: DataFrame, secret: str) -> DataFrame:
     """The visit log with a pseudonym for each address; reports count alike over it.
 
-    Addresses that the reports take for one visitor hash alike, because hashes
-    of collated text follow the collation; two of them make 128 bits, so
-    different visitors stay apart.  'unknown' names nobody and stays as it is.
+    Addresses that the reports take for one visitor are named after the
+    smallest of their spellings.  That table has one row per visitor, so
+    adaptive execution can split the visits of a crawler over several tasks.
+    'unknown' names nobody and stays as it is.
     """
-    visitor = ci_key(F.col("ip_address"))
-    same = F.concat_ws(":", F.xxhash64(visitor), F.xxhash64(F.lit(1), visitor))
-    name = (F.when(visitor == ci_key(F.lit("unknown")), F.col("ip_address"))
-            .when(F.col("ip_address").isNotNull(), keyed_digest(same, secret)))
-    return visits.withColumn("ip_address", name)
+    address = F.col("ip_address")
+    names = (visits.where(address.isNotNull() & (ci_key(address) != ci_key(F.lit("unknown"))))
+             .groupBy(ci_key(address).alias("_visitor"))
+             .agg(keyed_digest(F.min(F.lower(F.rtrim(binary(address)))), secret).alias("_name")))
+    return (visits.join(names, ci_key(address) == F.col("_visitor"), "left")
+            .select(*[F.coalesce("_name", c).alias(c) if c == "ip_address" else F.col(c) for c in visits.columns]))

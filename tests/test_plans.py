@@ -18,7 +18,7 @@ PURE_JOBS = ["overview_report", "daily_visits_report", "daily_appointments_repor
              "table_health_check", "delivery_summary", "route_pushes", "admin_push_fanout",
              "referrer_report", "conversion_report", "top_visitors", "visitor_sessions",
              "booking_lead_time", "repeat_customers", "service_daily_load", "blocked_day_bookings",
-             "duplicate_submissions"]
+             "duplicate_submissions", "customer_directory", "status_timeline", "push_endpoint_failures"]
 
 
 @pytest.mark.parametrize("name", PURE_JOBS)

@@ -12,7 +12,7 @@ ORDERED = {"daily_visits_report", "daily_appointments_report", "overview_history
            "latest_appointments_feed", "slot_availability_grid",
            "referrer_report", "conversion_report", "top_visitors", "service_daily_load",
            "visitor_sessions", "booking_lead_time", "blocked_day_bookings",
-           "repeat_customers"}
+           "repeat_customers", "push_endpoint_failures"}
 JSON_RESULTS = {"admin_push_fanout", "build_push_payloads", "route_pushes", "new_booking_push",
                 "admin_test_push", "export_json"}
 
