@@ -68,10 +68,11 @@ def flag_recent_repeat(df: DataFrame, keys: list, ts: str, tie: str, seconds: in
     """Add ``name``: true when another row with equal ``keys`` came at most
     ``seconds`` before this one (earlier: smaller (``ts``, ``tie``)).
 
-    No per-key window and no pairs: time is cut into buckets ``seconds``
+    No pairs, and no window over a key's rows: time is cut into buckets ``seconds``
     wide, so any such predecessor lies in the row's own bucket or the one
     before.  One aggregate per (keys, bucket) - the first row and the
-    latest time - combines map-side; each row then joins its own and the
+    latest time - combines map-side, a window over a key's buckets looks at
+    the one before, and each row then joins its own and the
     previous bucket's single summary row on equal keys.  A key holding a
     large share of the rows is spread over its buckets and tasks.
     ``keys`` are column names or (expression, name) pairs.

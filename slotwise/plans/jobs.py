@@ -488,7 +488,7 @@ def visit_logging_stream(spark, root, out=None, max_files_per_trigger=None) -> D
     folder, ckpt = _stream_folders(spark, "visit_logging_stream", out)
     streams.visit_logging_stream(stream_table(spark, root, "visit_hits", max_files_per_trigger),
                                  _t(spark, root, "site_visits"), folder, ckpt)
-    return streams.stored_rows(spark, os.path.join(folder, "site_visits"), schemas.SITE_VISITS)
+    return streams.stored_rows(spark, table_path(folder, "site_visits"), schemas.SITE_VISITS)
 
 
 def booking_intake_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:
@@ -496,7 +496,7 @@ def booking_intake_stream(spark, root, out=None, max_files_per_trigger=None) ->
     streams.booking_intake_stream(stream_table(spark, root, "booking_requests", max_files_per_trigger),
                                   _t(spark, root, "appointments"), _t(spark, root, "chat_recipients"),
                                   folder, ckpt)
-    return streams.stored_rows(spark, os.path.join(folder, "appointments"), schemas.APPOINTMENTS)
+    return streams.stored_rows(spark, table_path(folder, "appointments"), schemas.APPOINTMENTS)
 
 
 def status_change_stream(spark, root, out=None, max_files_per_trigger=None) -> DataFrame:

@@ -35,6 +35,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a file or a folder with more in it than markers."""
+    return path_exists(spark, path) and (not is_directory(spark, path) or any(
+        status.getPath().getName()[0] not in "_." for status in _listed(spark, path)))
+
+
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether a partitioned table exists and holds rows; a write of no rows leaves a folder without partitions."""
     return is_directory(spark, path) and any(
@@ -95,7 +101,8 @@ def publish_run(df: DataFrame, table_path: str, day_column: str) -> str | None:
     """
     spark = df.sparkSession
     run = str(uuid.uuid4())
-    if path_exists(spark, table_path) and not has_partitions(spark, table_path):
+    if holds_data(spark, table_path) and not (is_directory(spark, table_path) and all(
+            status.getPath().getName().startswith(("run=", "_", ".")) for status in _listed(spark, table_path))):
         raise ValueError(f"{table_path} does not consist of runs; store into another folder and read both")
     folder, name = table_path.rstrip("/").rsplit("/", 1)
     staged = f"{folder}/_staged/{name}-{run}"

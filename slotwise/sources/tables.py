@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise import schemas
-from slotwise.sources.sinks import path_exists
+from slotwise.sources.sinks import holds_data
 
 # Source type -> fixed types it may be widened to without loss.
 _WIDENINGS = {
@@ -54,7 +54,7 @@ def load_table(spark: SparkSession, name: str, root: str | Sequence[str],
     pruning and filter pushdown intact.
     """
     if not isinstance(root, str):
-        holding = [r for r in root if path_exists(spark, table_path(r, name))] or list(root)[:1]
+        holding = [r for r in root if holds_data(spark, table_path(r, name))] or list(root)[:1]
         return functools.reduce(DataFrame.unionAll, [load_table(spark, name, r, schema) for r in holding])
     fixed = schema or schemas.TABLES[name]
     path = table_path(root, name)

@@ -7,7 +7,8 @@ grouped under the collation, as the batch jobs do.  Additive counters are
 summed from per-batch partial rows, which needs no state at all.  Intake and
 visit logging run the batch logic inside ``foreachBatch``: ids continue
 above the maximum of all earlier batches, read from a small per-batch
-ledger, so a replayed batch reproduces the same ids.
+ledger, so a replayed batch reproduces the same ids.  Their tables lie where
+``load_table`` looks for them; give each stream an ``out`` of its own.
 
 All jobs take a ``checkpoint`` folder; restarting a job with the same
 folder resumes where it stopped.
@@ -29,6 +30,7 @@ from slotwise.operators.ordering import number_rows
 from slotwise.plans.storing import APPOINTMENT_COLUMNS, VISIT_COLUMNS, booking_rows, classify_bookings
 from slotwise.session import checkpoint_root
 from slotwise.sources.sinks import latest_version, path_exists, snapshot_path
+from slotwise.sources.tables import table_path
 from slotwise.streaming.sources import (read_batches, read_state_snapshot, run_until_caught_up,
                                         write_batch, write_state_snapshot)
 
@@ -192,7 +194,7 @@ def _first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
 
 
 def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpoint: str):
-    """Log hits continuously into ``out/site_visits`` with rejects aside.
+    """Log hits continuously into ``out/site_visits.parquet`` with rejects aside.
 
     However late a hit arrives, it is stored, and however late it is
     delivered again, it is stored once: every batch leaves its hit_ids, by
@@ -200,7 +202,7 @@ def visit_logging_stream(hits: DataFrame, existing: DataFrame, out: str, checkpo
     """
     spark = hits.sparkSession
     prior_max = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    stored_path, rejects_path = os.path.join(out, "site_visits"), os.path.join(out, "visit_rejects")
+    stored_path, rejects_path = table_path(out, "site_visits"), os.path.join(out, "visit_rejects")
     ledger, seen = os.path.join(out, "_ledger"), os.path.join(out, "_seen")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -250,7 +252,7 @@ def booking_intake_stream(requests: DataFrame, existing: DataFrame, recipients:
         rows = booking_rows(intake.validate_bookings(batch, "api", keep_extra=True)).persist()
         base = _ledger_base(spark, ledger, batch_id, prior_max)
         found = classify_bookings(rows, rows, base, ok_message)
-        write_batch(found.stored.select(*APPOINTMENT_COLUMNS), os.path.join(out, "appointments"), batch_id)
+        write_batch(found.stored.select(*APPOINTMENT_COLUMNS), table_path(out, "appointments"), batch_id)
         write_batch(found.rejects, os.path.join(out, "rejects"), batch_id)
         write_batch(found.responses, os.path.join(out, "responses"), batch_id)
         write_batch(outbox.chat_fanout(found.ids, recip, chat_text), os.path.join(out, "chat_alerts"), batch_id)
