@@ -241,18 +241,22 @@ def log_visits(hits: DataFrame, existing: DataFrame, out: str) -> tuple[DataFram
     """
     checkpoint_root(hits.sparkSession)
     table, refused = table_path(out, "site_visits"), os.path.join(out, "visit_rejects")
-    filled = (storage.fill_visit_defaults(hits, keep=("received_at",))
-              .withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation()).drop("id"))
     fits = F.col("violation").isNull()
-    decided = _not_handled(filled.select("hit_id", "received_at", "violation").dropDuplicates(["hit_id"]),
-                           "hit_id", [table, refused]).checkpoint(eager=True)
-    ids = number_rows(decided.where(fits).select("hit_id", "received_at"), ["received_at", "hit_id"],
-                      _largest_id(existing)).select("hit_id", "id")
-    rejects = _publish(filled.where(~fits).dropDuplicates(["hit_id"])
-                       .join(decided.select("hit_id"), "hit_id", "left_semi")
-                       .drop("visit_time", "created_at"), refused)
-    stored = _publish(filled.drop("violation").dropDuplicates(["hit_id"]).join(ids, "hit_id"), table)
-    return stored.select(*VISIT_COLUMNS), rejects
+    # Read and compared once for the decisions and both tables; blocks of a lost executor are computed again.
+    rows = (storage.fill_visit_defaults(hits.dropDuplicates(["hit_id"]), keep=("received_at",))
+            .withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation()).drop("id")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        decided = _not_handled(rows.select("hit_id", "received_at", "violation"), "hit_id",
+                               [table, refused]).checkpoint(eager=True)
+        ids = number_rows(decided.where(fits).select("hit_id", "received_at"), ["received_at", "hit_id"],
+                          _largest_id(existing)).select("hit_id", "id")
+        rejects = _publish(rows.where(~fits).join(decided.select("hit_id"), "hit_id", "left_semi")
+                           .drop("visit_time", "created_at"), refused)
+        stored = _publish(rows.drop("violation").join(ids, "hit_id"), table)
+        return stored.select(*VISIT_COLUMNS), rejects
+    finally:
+        rows.unpersist()
 
 
 def upsert_blocked_dates(spark, current: DataFrame, additions: DataFrame, table_dir: str) -> DataFrame:
