@@ -96,7 +96,7 @@ def test_packing_keeps_every_token(odd_documents, odd_texts):
         assert sequence.offset.tolist() == [0, *np.cumsum(sequence.length)[:-1]] and sequence.length.sum() <= 1024
 
 
-def test_near_duplicates_are_grouped(spark, odd_documents):
+def test_near_duplicates_are_grouped(spark, odd_documents, odd_texts):
     base = prose(200, 20).split()
     near = [(100 + i, " ".join(w if j != 37 * i % 200 else f"new{i}" for j, w in enumerate(base))) for i in range(30)]
     documents = odd_documents.unionByName(spark.createDataFrame(near, "doc_id long, text string"), True)
@@ -106,7 +106,9 @@ def test_near_duplicates_are_grouped(spark, odd_documents):
     assert set(by_id.loc[100:129]) == {100} and by_id[2] == 1 and by_id[6] == by_id[7] == 5
     assert by_id[3] == 3 and by_id[4] == 4 and by_id[14] == 14
     kept = near_duplicates.keep_one_of_each_group(documents)
-    assert kept.columns == documents.columns and kept.count() == groups.group_id.nunique(dropna=False)
+    # Texts without an id or with the same one are still different texts.
+    unlike = {tuple(WORD.findall(t or "")) for _, t in odd_texts}
+    assert kept.columns == documents.columns and kept.count() == groups.component.nunique() == len(unlike) + 1
     assert near_duplicates.group_near_duplicates(documents.limit(0)).count() == 0
 
 
