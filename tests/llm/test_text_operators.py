@@ -112,6 +112,31 @@ def test_near_duplicates_are_grouped(spark, odd_documents, odd_texts):
     assert near_duplicates.group_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_no_link_of_a_large_group_is_lost(spark):
+    draw = random.Random(1)
+    vocabulary = ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 9))) for _ in range(900)]
+    base, texts = [draw.choice(vocabulary) for _ in range(200)], []
+    for _ in range(150):        # pairs of near copies, all of them a little below the limit to one another
+        edited = list(base)
+        for j in draw.sample(range(200), 5):
+            edited[j] = draw.choice(vocabulary)
+        for _ in range(2):
+            words = list(edited)
+            for _ in range(2):
+                words[draw.randrange(200)] = draw.choice(vocabulary)
+            texts.append(" ".join(words))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.word_weights(documents)
+    sets, group = [near_duplicates.shingles(t, weights) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similarity(sets[i], sets[j]) >= near_duplicates.SIMILAR:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.group_near_duplicates(documents).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 102), (102, 101), (7, 7)]
     found = components.connected_components(spark.createDataFrame(chain, "a long, b long"))
