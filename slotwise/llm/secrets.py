@@ -1,12 +1,14 @@
 """Find credentials in texts, by pattern and by how random a string is.
 
 Three patterns give the plain finds. Besides, every long string without
-blanks whose characters fit an encoding (hexadecimal, upper-case, base 64)
-goes through a battery of tests: is each character of the alphabet equally
+blanks whose characters fit an encoding (hexadecimal, base 32, letters of one
+case with digits, base 64) goes through a battery of tests for the narrowest
+alphabet that it fits: is each character of the alphabet equally
 frequent (chi-squared), does the string switch between the halves of the
 alphabet as often as chance would (runs), and are neighbours independent
 (serial correlation)? It has to pass all of them together, and its evenness
-must be unlikely for written text of its length. Among the strings of one
+and mixture of letters and digits must be unlikely for written text of its
+length. Among the strings of one
 document that second probability is held to a false discovery rate, so short
 strings, of which text makes even ones by accident, do not count.
 
@@ -30,11 +32,15 @@ STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 LEAST_VALUE = 8
 
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Encoding: the strings it fits, its characters in order, and how much more
+# Narrowest first. Encoding: the strings it fits, its characters in order, and how much more
 # than evenly written text uses them (size * sum of squared shares - 1).
 ENCODINGS = {
     "hex": (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + "abcdef", 0.6),
+    "upper_hex": (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + "ABCDEF", 0.6),
+    "base32": (r"^(?=.*[2-7])(?=.*[A-Z])[2-7A-Z]+$", UPPER + "234567", 1.1),
+    "lower_base32": (r"^(?=.*[2-7])(?=.*[a-z])[2-7a-z]+$", UPPER.lower() + "234567", 1.1),
     "upper": (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", DIGITS + UPPER, 1.4),
+    "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", DIGITS + UPPER.lower(), 1.4),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", UPPER + UPPER.lower() + DIGITS + "+/", 2.8),
 }
 RANDOM_ENOUGH = 0.001
@@ -84,6 +90,11 @@ def _battery(string: Column, alphabet: str, written: float) -> Column:
         p_random = let(x, lambda h: F.exp(-h) * (1 + h + h * h / 2))
         as_text = (k - 1) + (n - 1) * written
         p_text = below((chi - as_text) / F.sqrt(2 * (k - 1) + 4 * (n - 1) * written))
+        # Words need more letters than hexadecimal has, and numbers hold few. In
+        # names with digits, letters and digits seldom take turns. Both: a tenth at most.
+        mixed = F.length(F.translate(string, DIGITS, "")) if k == 16 else F.regexp_count(
+            string, F.lit("(?<=[0-9])[^0-9]|(?<=[^0-9])[0-9]"))
+        p_text = p_text * below((0.1 * n - mixed) / F.sqrt(0.09 * n))
         return F.struct(p_random.alias("p_random"), p_text.alias("p_text"))
 
     n = F.length(string).cast("double")

@@ -233,6 +233,15 @@ def test_random_strings_stand_out(spark):
     assert len([i for i in found if i < 40]) >= 36 and not [i for i in found if i >= 40]
 
 
+@pytest.mark.parametrize("letters", ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+                                     "abcdefghijklmnopqrstuvwxyz0123456789"])
+def test_random_strings_of_narrow_alphabets(spark, letters):
+    draw = random.Random(5)
+    made = [(i, "".join(draw.choices(letters, k=48))) for i in range(40)]      # made-up keys
+    found = secrets.find_secrets(spark.createDataFrame(made, "doc_id long, text string")).where("size(spans) > 0")
+    assert found.count() >= 34
+
+
 def test_languages_held_out(spark, odd_documents):
     common = {"en": "the of and to in that is was for on with as his they".split(), "de": "der die und in den von zu das mit sich des auf".split(),
               "fr": "le de un être et à il avoir ne je son que se qui".split()}
