@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm import (decontamination, languages, licenses, near_duplicates, packing, quality, repeats, secrets,
-                          toxicity)
+                          toxicity, whitening)
 from slotwise.sources.tables import table_path
 
 
@@ -92,3 +92,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secrets.find_secrets(table(spark, root, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each embedding and component, over entries rounded down to steps of 1/1024.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number of rows.
+    """
+    entries = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = table(spark, root, "embeddings").where(whitening.usable(F.col("embedding")))
+    found = whitening.whiten(vectors.select("vec_id", entries.alias("vector")))
+    apart = F.zip_with("vector", "sums", lambda x, s: F.col("n") * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    return found.select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error",
+                        F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("i")).alias("explained"), "identity_error")
