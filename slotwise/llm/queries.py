@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import (decontamination, languages, licenses, near_duplicates, packing, quality, repeats, secrets,
-                          toxicity, whitening)
+from slotwise.llm import (decontamination, languages, licenses, near_duplicates, packing, phrases, quality, repeats,
+                          secrets, toxicity, whitening)
 from slotwise.sources.tables import table_path
 
 
@@ -108,3 +108,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
                         F.posexplode("whitened").alias("i", "whitened")).select(
         "vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened",
         F.get("explained", F.col("i")).alias("explained"), "identity_error")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The leading collocations of each language."""
+    return phrases.find_phrases(table(spark, root, "documents"))
