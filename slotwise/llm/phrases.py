@@ -27,34 +27,49 @@ from slotwise.llm.storage import stored
 from slotwise.llm.words import mixed
 
 LONGEST, LEAST, ABSORBED, TOP = 4, 30, 80, 2000
-CHUNK = 500_000
+CHUNK = 1_000_000
 NO_LANG = "und"
 
 # Lower case for A-Z, and one mark for all characters that end a piece.
 _LOWER = bytes(range(97, 123))
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\n\x0b\x0c\r", _LOWER + b"." * 10)
-_RELATION = "at array<int>, langs array<string>, phrases array<string>, n array<int>"
+_RELATION = "at binary, phrases array<string>, n array<int>"
 
 
 class _Codes(dict):
-    """Numbers words of a chunk in the order they are met; the mark between pieces is -1."""
+    """Numbers a language's words in the order they are met; the mark between pieces is -1.
 
-    def __init__(self, lang: str, entries: list[tuple[str, bytes]]):
+    Phrases carry their language before a line feed. The empty phrase comes
+    first and stands for every word of the language.
+    """
+
+    def __init__(self, lang: str, entries: list[bytes]):
         super().__init__({b".": -1})
-        self.lang, self.entries = lang, entries
+        self.prefix, self.entries = lang.encode() + b"\n", entries
+        self.empty, self.words = self[b""], 0
 
     def __missing__(self, word: bytes) -> int:
         self[word] = code = len(self.entries)
-        self.entries.append((self.lang, word))
+        self.entries.append(self.prefix + word)
         return code
 
 
-def _relation_row(at: np.ndarray, langs: pa.Array, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+def _packed(at: np.ndarray) -> bytes:
+    """Codes with their first bytes together, then their second ones and so on, which compresses well."""
+    return (at.astype("<i4") + 1).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(at: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(at.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel() - 1
+
+
+def _relation_row(at: np.ndarray, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
     def one(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-    return pa.record_batch([one(pa.array(at.astype(np.int32))), one(langs), one(phrases), one(pa.array(n.astype(np.int32)))],
-                           names=["at", "langs", "phrases", "n"])
+    return pa.record_batch([pa.array([_packed(at)], pa.binary()), one(phrases), one(pa.array(n, pa.int32()))],
+                           names=["at", "phrases", "n"])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +78,10 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def chunk() -> pa.RecordBatch:
         at = np.concatenate(parts)
-        langs, words = zip(*entries, strict=True)
-        return _relation_row(at, pa.array(langs, pa.string()), pa.array(words, pa.binary()).cast(pa.string()),
-                             np.bincount(at[at >= 0], minlength=len(entries)))
+        n = np.bincount(at[at >= 0], minlength=len(entries))
+        for of_lang in codes.values():
+            n[of_lang.empty] = of_lang.words
+        return _relation_row(at, pa.array(entries, pa.binary()).cast(pa.string()), n)
 
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"], strict=True):
@@ -74,18 +90,17 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if lang not in codes:
                 codes[lang] = _Codes(lang, entries)
             parts.append(np.fromiter(map(codes[lang].__getitem__, [*found, b"."]), np.int64, len(found) + 1))
+            codes[lang].words += int((parts[-1] >= 0).sum())
             size += len(found)
             if size >= CHUNK:
-                if entries:
-                    yield chunk()
+                yield chunk()
                 entries, codes, parts, size = [], {}, [], 0
-    if entries:
+    if size:
         yield chunk()
 
 
-def _hashes(langs: pa.Array, phrases: pa.Array) -> np.ndarray:
-    keys = pc.binary_join_element_wise(langs, phrases, "\n").to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, phrases.cast(pa.binary()).to_pylist()), np.uint64, len(phrases))
 
 
 def adjacent_pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -111,14 +126,16 @@ def _candidates(relation: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                hashes, n = _hashes(batch["langs"][i].values, batch["phrases"][i].values), batch["n"][i].values
+                hashes = _hashes(batch["phrases"][i].values)
                 if length > 1:
-                    left, right, n, _ = adjacent_pairs(batch["at"][i].values.to_numpy())
-                    hashes = _pair_hashes(left, right, hashes)
+                    left, right, n, _ = adjacent_pairs(_unpacked(batch["at"][i]))
+                    hashes, n = _pair_hashes(left, right, hashes), pa.array(n, pa.int32())
+                else:
+                    n = batch["n"][i].values
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), batch["chunk"].take(pa.array(np.full(len(hashes), i))),
-                                       pa.array(n, pa.int32())], names=["hash", "chunk", "n"])
+                                       n], names=["hash", "chunk", "n"])
 
-    return relation.mapInArrow(found, "hash long, chunk long, n int")
+    return relation.select("chunk", "phrases", "at" if length > 1 else "n").mapInArrow(found, "hash long, chunk long, n int")
 
 
 def _frequent(candidates: DataFrame, least: int) -> DataFrame:
@@ -133,50 +150,47 @@ def _extended(relation: DataFrame, length: int) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                at, n = batch["at"][i].values.to_numpy(), batch["n"][i].values.to_numpy()
-                langs, phrases = batch["langs"][i].values, batch["phrases"][i].values
-                hashes = _hashes(langs, phrases)
+                at, phrases = _unpacked(batch["at"][i]), batch["phrases"][i].values
+                hashes = _hashes(phrases)
                 if length > 1:
                     left, right, n, at = adjacent_pairs(at)
                     hashes = _pair_hashes(left, right, hashes)
+                else:
+                    n = batch["n"][i].values.to_numpy()
                 stay = np.flatnonzero(np.isin(hashes, batch["frequent"][i].values.to_numpy().view(np.uint64)))
                 if length > 1:
-                    last = pc.replace_substring_regex(phrases.take(pa.array(right[stay])), "^.* ", "")
-                    langs = langs.take(pa.array(left[stay]))
+                    last = pc.replace_substring_regex(phrases.take(pa.array(right[stay])), r"(?s)^.*[ \n]", "")
                     phrases = pc.binary_join_element_wise(phrases.take(pa.array(left[stay])), last, " ")
                 else:
-                    langs, phrases = langs.take(pa.array(stay)), phrases.take(pa.array(stay))
+                    phrases = phrases.take(pa.array(stay))
                 new = np.full(len(hashes) + 1, -1)         # the last one is for -1
                 new[stay] = np.arange(len(stay))
-                yield _relation_row(new[at], langs, phrases, n[stay])
+                yield _relation_row(new[at], phrases, n[stay])
 
-    return relation.mapInArrow(extend, _RELATION)
+    return relation.select("at", "phrases", "n", "frequent").mapInArrow(extend, _RELATION)
 
 
 def _numbered(relation: DataFrame) -> DataFrame:
     return relation.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _entries(relation: DataFrame) -> DataFrame:
-    return relation.select(F.explode(F.arrays_zip("langs", "phrases", "n")).alias("e")).select(
-        F.col("e.langs").alias("lang"), F.col("e.phrases").alias("phrase"), F.col("e.n").cast("long").alias("n"))
-
-
-def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """All phrases that occur at least ``least`` times in a language, and how many words each language has.
+def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+    """All phrases that occur at least ``least`` times in a language: lang, phrase, ``length`` in words and ``f``.
 
-    Returns lang, phrase, ``length`` in words and ``f``, and lang and ``n``.
+    The empty phrase of length 0 counts every word of a language.
     """
     relation = stored(_numbered(documents.select("text", F.col("lang").cast("string")).mapInArrow(_words, _RELATION)), "words")
-    totals = _entries(relation).groupBy("lang").agg(F.sum("n").alias("n"))
     counts = None
     for length in range(1, longest + 1):
         frequent = _frequent(_candidates(relation, length), least)
         relation = stored(_numbered(_extended(relation.join(frequent, "chunk"), length)), f"phrases-{length}")
-        of_length = _entries(relation).groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select(
-            "lang", "phrase", F.lit(length).alias("length"), "f")
+        of_length = relation.select(F.explode(F.arrays_zip("phrases", "n")).alias("e")).groupBy("e.phrases").agg(
+            F.sum("e.n").alias("f")).where(F.col("f") >= least)
         counts = counts.union(of_length) if counts else of_length
-    return stored(counts, "phrase-counts"), totals
+    phrase = F.substring_index("phrases", "\n", -1)
+    return stored(counts.select(
+        F.expr("left(phrases, length(phrases) - length(substring_index(phrases, '\n', -1)) - 1)").alias("lang"),
+        phrase.alias("phrase"), F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("length"), "f"), "phrase-counts")
 
 
 def _part(phrase: str, start: Column, length: Column) -> Column:
@@ -202,7 +216,8 @@ def find_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     counts as ``und``. Repeated rows count each time. Other columns are
     ignored; an empty table gives no rows.
     """
-    counts, totals = frequent_phrases(documents, longest, least)
+    counts = frequent_phrases(documents, longest, least)
+    totals = counts.where("length = 0").select("lang", F.col("f").alias("n"))
     candidates = counts.where("length > 1")
     cuts = candidates.select("lang", "phrase", "length", "f", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("cut"))
     first = counts.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
