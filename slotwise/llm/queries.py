@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import (decontamination, languages, licenses, near_duplicates, packing, phrases, quality, repeats,
+from slotwise.llm import (decontamination, languages, licenses, likelihood, near_duplicates, packing, phrases, quality, repeats,
                           secrets, toxicity, whitening)
 from slotwise.sources.tables import table_path
 
@@ -113,3 +113,11 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The leading collocations of each language."""
     return phrases.find_phrases(table(spark, root, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is; a seventh of them is held out from training."""
+    held_out = id_remainder(7) == 2
+    found = likelihood.score_texts(table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
