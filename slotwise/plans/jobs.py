@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.operators import availability, intake, outbox, reports, storage
+from slotwise.operators import audience, availability, capacity, customers, intake, outbox, reports, storage
 from slotwise.operators.ordering import number_after
 from slotwise.plans import storing
 from slotwise.session import checkpoint_root
@@ -36,6 +36,9 @@ DEFAULT_AS_OF = "2025-03-25 12:00:00"
 DEFAULT_SINCE = "2025-03-20 00:00:00"
 # Range of days a history backfill covers when none is named.
 DEFAULT_HISTORY = ("2025-01-01", "2025-03-31")
+# How long a job takes, by service, and any other one.
+DEFAULT_MINUTES = {"Engine diagnostics": 240, "Oil and filter change": 60}
+OTHER_MINUTES = 120
 
 
 def output_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
@@ -116,6 +119,38 @@ def customer_directory(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.customer_directory(_t(spark, root, "appointments"), as_of)
 
 
+def linked_customers(spark, root) -> DataFrame:
+    return customers.linked_customers(_t(spark, root, "appointments"))
+
+
+def overflow_rebooking_plan(spark, root, as_of=DEFAULT_AS_OF, capacity_per_day=availability.DEFAULT_CAPACITY) -> DataFrame:
+    return capacity.overflow_rebooking_plan(_t(spark, root, "appointments"), _t(spark, root, "busy_dates"), as_of,
+                                            capacity_per_day)
+
+
+def workshop_occupancy(spark, root, minutes=None, other_minutes=OTHER_MINUTES) -> DataFrame:
+    return capacity.workshop_occupancy(_t(spark, root, "appointments"), minutes or DEFAULT_MINUTES, other_minutes)
+
+
+def page_visitor_summaries(spark, root, out=None) -> DataFrame:
+    """Add the daily visitor summaries of a visit log to those in ``out``; returns all of them."""
+    path = table_path(output_folder(spark, "page_visitor_summaries", out), "page_visitors")
+    append_run(audience.daily_page_visitors(_t(spark, root, "site_visits")), path)
+    return spark.read.parquet(path).drop("run")
+
+
+def visitor_overlap(spark, root, start="2025-03-01", end="2025-03-25", target="https://autoservice.example/booking",
+                    summaries=None) -> DataFrame:
+    """Pages' visitors and how many of them saw ``target``.
+
+    ``summaries`` names the folder that ``page_visitor_summaries`` wrote to;
+    without one the visit log is summed up first.
+    """
+    stored = (spark.read.parquet(table_path(summaries, "page_visitors")) if summaries
+              else page_visitor_summaries(spark, root))
+    return audience.visitor_overlap(stored, start, end, target)
+
+
 def booking_lead_time(spark, root) -> DataFrame:
     return reports.booking_lead_time(_t(spark, root, "appointments"))
 
