@@ -51,10 +51,12 @@ def json_document(body: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows.  So
     the body is also read as a member of an object: only if it is a single
-    value does that object have exactly the two members written here.
+    value does that object have exactly the two members written here.  A body
+    that closes this object itself cannot also be the one element of an array.
     """
     wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit(',"z":0}')))
-    return F.when(wrapped == F.array(F.lit("v"), F.lit("z")), F.try_parse_json(body))
+    elements = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when((wrapped == F.array(F.lit("v"), F.lit("z"))) & (elements == 1), F.try_parse_json(body))
 
 
 def form_keys(body: Column) -> Column:

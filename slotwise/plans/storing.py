@@ -210,9 +210,9 @@ def form_booking_intake(requests: DataFrame, profile: str, out: str | None = Non
     """
     v = intake.validate_bookings(requests, profile, keep_extra=True)
     if out:
-        # Validate once: responses, rejects and e-mails all read this copy.
+        # Validate once: responses, rejects and e-mails all read this copy, which needs no raw bodies.
         checkpoint_root(requests.sparkSession)
-        v = v.checkpoint(eager=True)
+        v = v.drop("body").checkpoint(eager=True)
     ok = F.col("reason").isNull()
     responses = v.select(
         "request_id", ok.alias("success"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import schemas
+from slotwise.functions.requests import json_document
 from slotwise.operators import availability, intake, outbox, reports, storage
 
 T0 = dt.datetime(2024, 1, 25, 12, 0, 0)
@@ -244,3 +245,11 @@ def test_closed_weekdays_option(spark):
     days = availability.bookable_days(none, AS_OF, horizon=7, closed_weekdays=(1, 7))
     got = [d.date.isoweekday() for d in days.collect()]
     assert 6 not in got and 7 not in got and len(got) == 5
+
+
+def test_body_that_closes_the_json_wrapper_is_no_json(spark):
+    # Made-up bodies: only the first and the last are one whole JSON value.
+    bodies = ['{"name":"a"}', '{"name":"a"},"z":0} junk', '{"name":"a"}] junk', '{"name":"a"},{"name":"b"}', "[1, 2]"]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", json_document(F.col("body")).isNotNull().alias("json"))
+    assert {r.body for r in found.collect() if r.json} == {bodies[0], bodies[-1]}
