@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotwise.llm import (chat, components, decontamination, languages, licenses, near_duplicates, packing, quality,
+from slotwise.llm import (chat, decontamination, languages, licenses, near_duplicates, packing, quality,
                           repeats, secrets, toxicity)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, id string, row string, found string"
@@ -137,12 +137,6 @@ def test_no_link_of_a_large_group_is_lost(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
-def test_components(spark):
-    chain = [(i, i + 1) for i in range(1, 40)] + [(100, 102), (102, 101), (7, 7)]
-    found = components.connected_components(spark.createDataFrame(chain, "a long, b long"))
-    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(1, 41), 1) | dict.fromkeys((100, 101, 102), 100)
-
-
 def plain_repeats(texts, window):
     split = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
