@@ -4,9 +4,9 @@ Grammar of the rendered text, one segment per turn::
 
     ### <role>: <text>\\n</turn>\\n
 
-``### `` and ``</turn>`` are control strings. A turn whose text holds one
-would be read back wrongly; there every control string gets one more
-backslash in front, which reading removes again. A conversation is the
+``### `` and ``</turn>`` are control strings. Inside a text each of them gets
+one more backslash in front, which reading removes again, so no text can pass
+for a turn of another role. A conversation is the
 concatenation of its segments in turn order, and a segment is complete in
 itself, so rendering and reading work turn by turn whatever the length of
 the conversation.
@@ -54,17 +54,13 @@ def read_segments(rendered: str) -> list[tuple[str, str]]:
 def render_turn(role: str, text: str) -> tuple[str, int, int]:
     """One turn's segment and where its text lies in it.
 
-    The text goes in as it is if reading gives it back, and escaped if not.
+    The segment is read back, and a turn that comes back changed is an error.
     """
-    head = f"{OPEN}{_role_out(role)}: "
-    for body in (text, _CONTROL.sub(r"\\\1\2", text)):
-        segment = f"{head}{body}\n{CLOSE}\n"
-        try:
-            if read_segments(segment) == [(role, text)]:
-                return segment, len(head), len(head) + len(body)
-        except ValueError:
-            pass
-    raise ValueError(f"a turn of role {role!r} cannot be rendered reversibly")
+    head, body = f"{OPEN}{_role_out(role)}: ", _CONTROL.sub(r"\\\1\2", text)
+    segment = f"{head}{body}\n{CLOSE}\n"
+    if read_segments(segment) != [(role, text)]:
+        raise ValueError(f"a turn of role {role!r} cannot be rendered reversibly")
+    return segment, len(head), len(head) + len(body)
 
 
 def format_turns(conversations: DataFrame, learn_from: str = "assistant") -> DataFrame:

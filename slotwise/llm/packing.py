@@ -48,7 +48,7 @@ def _byte_characters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_pair_encoder(path: str):
-    """An encoder for a byte-level BPE tokenizer file (JSON), special strings as plain text.
+    """An encoder for a byte-level BPE tokenizer file (JSON) and texts without special strings.
 
     In such a vocabulary ids follow the order of merges, which is all that
     ``tiktoken`` needs to give the same ids several times faster.
@@ -64,18 +64,24 @@ def byte_pair_encoder(path: str):
 
 
 @lru_cache(maxsize=2)
-def _plain_encoder(path: str):
+def special_strings(path: str) -> dict[str, int]:
+    """Strings that the tokenizer reads as one token wherever they stand, such as an end-of-text mark."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+
+
+@lru_cache(maxsize=2)
+def _library_encoder(path: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def token_ids(text: str, path: str) -> list[int]:
-    """The ids of ``text`` without special tokens."""
-    if len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
-        return _plain_encoder(path).encode(text, add_special_tokens=False).ids
+    """The ids of ``text``, with none added around it."""
+    if any(special in text for special in special_strings(path)) or (
+            len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text)):
+        return _library_encoder(path).encode(text, add_special_tokens=False).ids
     return byte_pair_encoder(path).encode_ordinary(text)
 
 
@@ -83,8 +89,9 @@ def token_ids(text: str, path: str) -> list[int]:
 def sentence_ends(path: str) -> np.ndarray:
     """Whether a token of the vocabulary ends a sentence or a line."""
     encoder = byte_pair_encoder(path)
-    ends = np.zeros(encoder.max_token_value + 1, bool)
-    for i in range(len(ends)):
+    special = special_strings(path).values()
+    ends = np.zeros(max(encoder.max_token_value, *special, 0) + 1, bool)
+    for i in set(range(encoder.max_token_value + 1)) - set(special):
         text = encoder.decode_bytes([i]).rstrip(b" ")
         ends[i] = text.endswith((b".", b"!", b"?", b"\n", b"\xe3\x80\x82"))
     return ends
