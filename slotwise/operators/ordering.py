@@ -110,11 +110,12 @@ def flag_recent_repeat(df: DataFrame, keys: list, ts: str, tie: str, seconds: in
     return flagged.withColumn(name, repeat).drop("_us", "_bucket", "_first", "_prev_last", *extra)
 
 
-def with_neighbour(df: DataFrame, key: str, at: str, value: str, name: str, after: bool = False) -> DataFrame:
+def with_neighbour(df: DataFrame, key: str, at: str, value: str, name: str, after: bool = False,
+                   tie: str | None = None) -> DataFrame:
     """Add ``name``: a struct with the ``value`` of the row of equal ``key`` next
     before (or ``after``) this one in ``at``, NULL where there is none.
 
-    ``at`` is a time and differs between the rows of a key.  Windows sort one
+    ``at`` is a time; where it may repeat within a key, ``tie`` decides.  Windows sort one
     day of a key at a time; across days they see one row per day, so a key
     with very many rows is spread over its days.
     """
@@ -122,11 +123,12 @@ def with_neighbour(df: DataFrame, key: str, at: str, value: str, name: str, afte
         return F.desc(column) if after else F.asc(column)
 
     rows = df.select("*", F.to_date(at).alias("_day"), F.struct(F.col(value).alias("value")).alias("_value"))
-    edge = (F.min_by if after else F.max_by)("_value", at)
+    order = [at, tie] if tie else [at]
+    edge = (F.min_by if after else F.max_by)("_value", F.struct(*order))
     days = rows.groupBy(key, "_day").agg(edge.alias("_edge"))
     other_day = days.select(key, "_day", F.lag("_edge").over(
         Window.partitionBy(key).orderBy(backwards("_day"))).alias("_other_day"))
-    same_day = F.lag("_value").over(Window.partitionBy(key, "_day").orderBy(backwards(at)))
+    same_day = F.lag("_value").over(Window.partitionBy(key, "_day").orderBy(*map(backwards, order)))
     return (rows.withColumn("_same_day", same_day).join(other_day, [key, "_day"])
             .withColumn(name, F.coalesce("_same_day", "_other_day"))
             .drop("_day", "_value", "_same_day", "_other_day"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import binary, ci_key, digits
-from slotwise.operators.ordering import flag_recent_repeat
+from slotwise.operators.ordering import flag_recent_repeat, with_neighbour
 from slotwise.functions.time import (check_positive, date_lit, day_start, in_days, on_day,
                                      to_date, ts_lit)
 
@@ -335,6 +335,28 @@ def visitor_sessions(visits: DataFrame, as_of, days: int = 30, gap_minutes: int
             .orderBy("date"))
 
 
+def page_flow(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Which page visitors open next, and how often they leave.
+
+    A page is ``page_visited`` without its query, '' if it is NULL.
+    ``next_page`` is the page of the visitor's following visit (by time, then id)
+    if it comes within ``gap_minutes``, else NULL: the visitor left.  ``share`` is
+    relative to all visits of the page.  Visits without an address or a
+    time are left out.  A visitor's visits are sorted a day at a time, so a
+    crawler with a large share of the log is spread over its days.
+    """
+    gap = F.make_dt_interval(mins=F.lit(check_positive("gap_minutes", gap_minutes)))
+    page = F.coalesce(F.substring_index("page_visited", "?", 1), F.lit(""))
+    seen = visits.where("ip_address is not null and visit_time is not null").select(
+        ci_key(F.col("ip_address")).alias("visitor"), "visit_time", "id", page.alias("page"),
+        F.struct(page.alias("page"), "visit_time").alias("step"))
+    followed = with_neighbour(seen, "visitor", "visit_time", "step", "next", after=True, tie="id")
+    step = F.col("next.value")
+    counts = followed.groupBy("page", F.when(step["visit_time"] <= F.col("visit_time") + gap, step["page"]).alias(
+        "next_page")).agg(F.count(F.lit(1)).alias("visits"))
+    return counts.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("page")))
+
+
 def booking_lead_time(appointments: DataFrame) -> DataFrame:
     """How many days ahead bookings are made, per service group.
 

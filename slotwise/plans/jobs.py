@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.operators import audience, availability, capacity, customers, intake, outbox, reports, storage
+from slotwise.operators import audience, availability, capacity, customers, intake, outbox, reports, storage, trends
 from slotwise.operators.ordering import number_after
 from slotwise.plans import storing
 from slotwise.session import checkpoint_root
@@ -151,6 +151,26 @@ def visitor_overlap(spark, root, start="2025-03-01", end="2025-03-25", target="h
     return audience.visitor_overlap(stored, start, end, target)
 
 
+def booking_forecast(spark, root, as_of=DEFAULT_AS_OF, horizon=7) -> DataFrame:
+    return trends.booking_forecast(_t(spark, root, "appointments"), as_of, horizon)
+
+
+def status_survival(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return trends.status_survival(_t(spark, root, "appointments"), _t(spark, root, "appointment_changes"), as_of)
+
+
+def customer_retention(spark, root) -> DataFrame:
+    return trends.customer_retention(_t(spark, root, "appointments"))
+
+
+def traffic_shifts(spark, root, start=DEFAULT_HISTORY[0], end=DEFAULT_HISTORY[1], min_days=7, penalty=0.05) -> DataFrame:
+    return trends.traffic_shifts(_t(spark, root, "site_visits"), start, end, min_days, penalty)
+
+
+def page_flow(spark, root, gap_minutes=30) -> DataFrame:
+    return reports.page_flow(_t(spark, root, "site_visits"), gap_minutes)
+
+
 def booking_lead_time(spark, root) -> DataFrame:
     return reports.booking_lead_time(_t(spark, root, "appointments"))
 
