@@ -2,9 +2,11 @@
 
 Two fixed rules reject texts that are too short or mostly repetition. All
 other limits are adaptive: quantile sketches of each measure are kept per
-language and source, and a document fails if it lies far outside the middle
-half of its group. Sketches merge, so a source with few documents takes the
-limits of its whole language, and a rare language those of the corpus.
+language and source, and a document fails if it lies far from the median of
+its group. How far is told by the quartile nearer to the median, which
+poor texts do not move while they are fewer than half. Sketches merge: the
+fewer texts a source has, the more its limits follow its language, and those
+of a rare language the corpus.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50          # per cent of the words
 WINDOW = 3
 
-# Measures with adaptive limits, and the distance from the quartiles that is
+# Measures with adaptive limits, and the distance from the median that is
 # always allowed, so that a group of equal values does not reject every other.
-MEASURES = {"symbol_share": 0.02, "capital_share": 0.1, "word_length": 1.0, "dup_line_share": 0.02, "repeat_share": 0.45}
-SPREADS = 6.0
-LEAST_GROUP = 200
+MEASURES = {"symbol_share": 0.02, "capital_share": 0.1, "word_length": 1.0, "dup_line_share": 0.02, "repeat_share": 0.15}
+SPREADS = 12.0
+# Most texts repeat nothing, so quartiles tell little: twice the distance of the corpus' last hundredth is allowed too.
+TAILED = {"repeat_share": 2.0}
+# A group of so many texts counts as much as the larger group around it.
+EVEN_SIZE = 200
 SKETCH_SIZE = 400
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,19 +95,35 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
     own = stored(shares.groupBy("lang", "source").agg(F.count("*").alias("n"), *[
         F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in MEASURES]), "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in MEASURES]]
-    by_lang = own.groupBy("lang").agg(*merged).select("lang", F.struct("n", *MEASURES).alias("of_lang"))
-    overall = own.agg(*merged).select(F.struct("n", *MEASURES).alias("of_all"))
-    levels = (own.select("lang", "source", F.struct("n", *MEASURES).alias("own")).alias("o")
+
+    def usual(level: str) -> Column:
+        """Per measure the median, the distance of the nearer quartile and that of the last hundredth."""
+        found = []
+        for name in MEASURES:
+            low, middle, high, last = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75, 0.99))
+            found.append(F.struct(middle.alias("median"), F.least(middle - low, high - middle).alias("spread"),
+                                  (last - middle).alias("tail")).alias(name))
+        return F.struct((F.col("n") / (F.col("n") + EVEN_SIZE)).alias("weight"), *found).alias(level)
+
+    by_lang = own.groupBy("lang").agg(*merged).select("lang", usual("of_lang"))
+    overall = own.agg(*merged).select(usual("of_all"))
+    levels = (own.select("lang", "source", usual("own")).alias("o")
               .join(by_lang.alias("l"), F.col("o.lang").eqNullSafe(F.col("l.lang"))).drop(F.col("l.lang"))
               .join(F.broadcast(overall)))     # one row
-    chosen = levels.select("lang", "source", F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(
-        F.col("of_lang.n") >= LEAST_GROUP, F.col("of_lang")).otherwise(F.col("of_all")).alias("s"))
+
+    def blended(name: str, part: str) -> Column:
+        value = F.col(f"of_all.{name}.{part}")
+        for level in ("of_lang", "own"):
+            value = value + F.col(f"{level}.weight") * (F.col(f"{level}.{name}.{part}") - value)
+        return value
+
     limits = []
     for name, slack in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("s")[name], F.lit(q)) for q in (0.25, 0.75))
-        reach = SPREADS * (high - low) + slack
-        limits.append(F.struct((low - reach).alias("least"), (high + reach).alias("most")).alias(name))
-    return chosen.select("lang", "source", F.struct(*limits).alias("limits"))
+        reach = SPREADS * blended(name, "spread") + slack + TAILED.get(name, 0.0) * F.col(f"of_all.{name}.tail")
+        least = blended(name, "median") - reach if name == "word_length" else F.lit(0.0)     # no share is too small
+        limits.append(F.struct(least.alias("least"),
+                               (blended(name, "median") + reach).alias("most")).alias(name))
+    return levels.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -119,7 +140,9 @@ def score_quality(documents: DataFrame) -> DataFrame:
     """Measures and verdict for each row of ``documents`` (doc_id, text, lang, source), whole texts.
 
     A null text has no words and fails. Null languages and sources form
-    groups of their own. Repeated rows stay, other columns are left out.
+    groups of their own. Repeated rows stay, other columns are left out. An
+    empty table gives none. A text right at a limit may change sides between
+    runs, because the sketches draw at random.
     """
     rows = stored(documents.select(F.col("doc_id").cast("long"), "lang", "source", measured("text").alias("m")),
                   "quality-measures")

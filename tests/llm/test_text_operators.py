@@ -190,6 +190,15 @@ def test_quality_measures_and_verdicts(spark, odd_documents, odd_texts):
     assert quality.score_quality(odd_documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sources, junk", [(1, 0.05), (1, 0.4), (5, 0.3), (5, 0.45)])
+def test_junk_does_not_set_its_own_limits(spark, sources, junk):
+    # The first source holds the junk: words followed by symbols.
+    rows = [(i, prose(90 + i % 80, i), "en", f"s{i % sources}") for i in range(700)]
+    rows = [(i, t.replace(" ", "%%% ") if s == "s0" and i // sources % 20 < 20 * junk else t, lang, s) for i, t, lang, s in rows]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {i for i, t, *_ in rows if "%" not in t}
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_documents):
     item = prose(40, 50)
     edited = item.replace(" ", "  ", 3).upper()[:60] + "Q" + item[61:100] + item[102:]
