@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotwise.llm import (chat, decontamination, languages, licenses, near_duplicates, packing, quality,
-                          repeats, secrets, toxicity)
+                          repeats, sampling, secrets, toxicity)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, id string, row string, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -190,6 +190,17 @@ def test_quality_measures_and_verdicts(spark, odd_documents, odd_texts):
     assert quality.score_quality(odd_documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 7, 300])
+def test_samples_hold_the_least_hashes_of_each_group(spark, size):
+    rows = spark.range(6000).selectExpr("if(id % 10 = 0, 'b', if(id < 5, 'c', if(id % 7 = 0, null, 'a'))) as g", "id")
+    hashed = rows.selectExpr("g", "id", "xxhash64(id) as h").where("g is not null").toPandas().sort_values("h")
+    wanted = {g: set(part["id"][:size]) for g, part in hashed.groupby("g")}
+    found = sampling.sample_per_group(rows, "g", size, "id").toPandas()
+    assert {g: set(part["id"]) for g, part in found.groupby("g")} == wanted and len(found) == sum(map(len, wanted.values()))
+    copies = spark.range(5000).selectExpr("'a' as g", "1 as id")
+    assert sampling.sample_per_group(copies, "g", size, "id").count() == size
+
+
 @pytest.mark.parametrize("sources, junk", [(1, 0.05), (1, 0.4), (5, 0.3), (5, 0.45)])
 def test_junk_does_not_set_its_own_limits(spark, sources, junk):
     # The first source holds the junk: words followed by symbols.
