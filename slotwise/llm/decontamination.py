@@ -15,15 +15,17 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.sources.sinks import stored
+
 ERROR_SHARE = 0.08
 BLOCK_CHARS = 8_000_000
 
-LEAKS = "array<struct<item_id: long, distance: int, start: int, end: int>>"
-_LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()),
-                                 ("end", pa.int32())]))
+LEAKS = "doc_id long, version long, item_id long, distance int, start int, end int"
+_LEAK_NAMES = ["doc_id", "version", "item_id", "distance", "start", "end"]
+_LEAK_TYPES = [pa.int64()] * 3 + [pa.int32()] * 3
 
 
 def comparable(text: str | None) -> str:
@@ -101,48 +103,63 @@ class ItemFinder:
                 for n, (distance, start, end) in sorted(best.items())]
 
 
-def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of at most about ``block_chars`` characters; empty ones left out."""
-    blocks, size = [[]], 0
+def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in blocks of at most about ``block_chars`` characters, one after the other."""
+    block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         text = comparable(row.text)
         if not text:
             continue
-        if size + len(text) > block_chars and blocks[-1]:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row.item_id, text))
+        if block and size + len(text) > block_chars:
+            yield block
+            block, size = [], 0
+        block.append((row.item_id, text))
         size += len(text)
-    return [block for block in blocks if block]
+    if block:
+        yield block
 
 
-def _search_for(block: list[tuple[int, str]], error_share: float) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _search_for(block: list[tuple[int, str]], error_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = ItemFinder(block, error_share)
         for batch in batches:
-            yield pa.array([finder.find(text.as_py()) for text in batch], _LEAK_TYPE)
+            found = [(doc_id, version, *leak.values()) for doc_id, version, text in zip(
+                batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"], strict=True)
+                for leak in finder.find(text.as_py())]
+            if found:
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
+                    zip(*found, strict=True), _LEAK_TYPES, strict=True)], names=_LEAK_NAMES)
 
     return search
 
 
-def leaked_items(text: str | Column, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> Column:
-    """The benchmark items that a text column holds, as an array of ``LEAKS`` structs.
+def _leaks(documents: DataFrame, benchmark: DataFrame, error_share: float, block_chars: int) -> DataFrame:
+    """``LEAKS`` of all ``documents``; ``version`` is a hash of the text.
 
-    An item of n characters may differ in up to ``error_share * n`` edits. The
-    whole text is searched. A null or empty text holds none, and so it is with
-    an empty benchmark. Items with equal texts are all reported. The benchmark
-    is searched in blocks of bounded size, each sent to the workers on its own.
+    Each block of the benchmark is searched in a pass of its own, whose leaks
+    are stored, so that neither the driver nor a task holds more than one.
     """
-    found = [F.arrow_udf(_search_for(block, error_share), LEAKS)(text) for block in item_blocks(benchmark)]
-    return F.concat(*found) if found else F.array().cast(LEAKS)
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    found = documents.sparkSession.createDataFrame([], LEAKS)
+    for block in item_blocks(benchmark, block_chars):
+        found = found.union(stored(rows.mapInArrow(_search_for(block, error_share), LEAKS), "leaks"))
+    return found
+
 
+def find_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row for each benchmark item in each of ``documents`` (doc_id, text), at its closest occurrence.
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """One row for each benchmark item in each of ``documents`` (doc_id, text), at its closest occurrence."""
-    leaks = documents.select(F.col("doc_id").cast("long"), leaked_items("text", benchmark, error_share).alias("leak"))
-    return leaks.select("doc_id", F.inline("leak"))
+    An item of n characters may differ in up to ``error_share * n`` edits. The
+    whole text is searched. A null or empty text holds none, and an empty
+    table of documents or benchmark items gives no rows. Items with equal texts
+    are all reported, and repeated documents each. Other columns are not read.
+    """
+    return _leaks(documents, benchmark, error_share, block_chars).drop("version")
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+def without_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``documents`` without those that hold a benchmark item; columns and repeated rows stay."""
-    return documents.where(F.size(leaked_items("text", benchmark, error_share)) == 0)
+    leaky = _leaks(documents, benchmark, error_share, block_chars).select("version").distinct()
+    return documents.join(leaky, F.xxhash64(documents["text"]) == leaky["version"], "left_anti")

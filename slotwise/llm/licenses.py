@@ -1,11 +1,11 @@
-"""Find licence notices in documents and name their family.
-
-A paragraph is a line of text. A sparse logistic regression over
-word uni- and bigrams, trained on notice templates and on ordinary
-paragraphs of the corpus, proposes a family or "none". What stays under a
-probability calibrated on ordinary paragraphs is unknown. A proposal counts
-only if the paragraph also shares enough words with one of the family's
-templates.
+"""Find licence notices in documents and name their families.
+
+A paragraph is a line of text; of a very long line it is the stretch around
+the word that may tell of a licence. Sparse logistic regressions over word
+uni- and bigrams say whether a paragraph is a notice at all, and which
+families it names, one or several. A family counts only if the paragraph
+also holds one of its names or enough of its usual text. A notice without
+such a family is of family "unknown".
 """
 
 from __future__ import annotations
@@ -20,155 +20,172 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of each licence family.
-TEMPLATES = {
-    "apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-        "This project is released under the Apache License 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "mit": [
-        "Released under the MIT License.",
-        "This software is licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction.",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation.",
-        "Licensed under the GPL, version 2 or later.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "lgpl": [
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
-        "This library is free software under the terms of the GNU Lesser General Public License.",
-        "SPDX-License-Identifier: LGPL-2.1-only",
-    ],
-    "bsd": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-2-Clause",
-    ],
-    "mpl": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "cc-by": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Text is available under the Creative Commons Attribution License.",
-    ],
-    "cc-by-sa": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-    ],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "public-domain": [
-        "This work is dedicated to the public domain under CC0 1.0 Universal.",
-        "This file has been placed in the public domain.",
-        "Released under the Unlicense.",
-    ],
-    "all-rights-reserved": [
-        "Copyright 2020 Example Company. All rights reserved.",
-        "All rights reserved. No part of this publication may be reproduced without permission.",
-    ],
+# Names that notices use for each licence family.
+NAMES = {
+    "apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache 2.0"],
+    "mit": ["MIT License", "MIT"],
+    "gpl": ["GNU General Public License", "GPL", "GPLv2", "GPLv3", "GPL-3.0-or-later"],
+    "lgpl": ["GNU Lesser General Public License", "LGPL", "LGPLv3", "LGPL-2.1-only"],
+    "agpl": ["GNU Affero General Public License", "AGPL", "AGPLv3", "AGPL-3.0-only"],
+    "bsd": ["BSD License", "BSD 3-Clause License", "BSD-style license", "BSD-2-Clause", "BSD"],
+    "isc": ["ISC License", "ISC"],
+    "mpl": ["Mozilla Public License", "MPL 2.0", "MPL-2.0"],
+    "eclipse": ["Eclipse Public License", "EPL 2.0", "EPL-2.0"],
+    "boost": ["Boost Software License", "BSL-1.0"],
+    "cc-by": ["CC BY 4.0", "CC BY", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution"],
+    "cc-by-sa": ["CC BY-SA 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike"],
+    "cc-by-nd": ["CC BY-ND 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
+    "cc-by-nc": ["CC BY-NC 4.0", "CC BY-NC", "Creative Commons Attribution-NonCommercial"],
+    "cc-by-nc-sa": ["CC BY-NC-SA 4.0", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"],
+    "cc-by-nc-nd": ["CC BY-NC-ND 4.0", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"],
+    "public-domain": ["public domain", "CC0 1.0", "CC0", "Unlicense"],
+    "all-rights-reserved": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
 }
-NONE = "none"
+# Sentences of usual notices that need not name their family.
+TEXTS = {
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction."],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation."],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted."],
+    "boost": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+              "and accompanying documentation covered by this license to use, reproduce, display and distribute it."],
+}
+# Licences without a family here, to learn notices of unknown families from.
+OTHERS = ["Artistic License 2.0", "zlib License", "SIL Open Font License", "European Union Public Licence", "Python License",
+          "license in the LICENSE file", "terms of the license agreement", "license of its author", "Example License 1.1"]
+FRAMES = ["Licensed under the {}.", "Released under {}.", "This work is licensed under a {}.", "SPDX-License-Identifier: {}",
+          "This software is distributed under the terms of the {}, version 2.", "This file is subject to the {}.",
+          "Text is available under the {}.", "Use of this source code is governed by the {}.", "License: {}",
+          "This project may be used under the {}; see the file LICENSE."]
+PAIRED = ["Dual licensed under {} and {}.", "Available under either the {} or the {}.", "Licensed under the {} and the {}.",
+          "{} or {} license"]
+HOLDERS = ["Copyright (c) 2020 Example Company.", "Copyright 2019 by the authors.", "© 2021 Example Ltd.", "Copyright (C) 2018-2022 A. Person",
+           "Copyright 2017"]
+# Ordinary sentences with words that notices use too.
 ORDINARY = [
     "The car has to pass its inspection before the license plate is issued.",
     "You need a driving license and a permission to use the public road.",
+    "He lost his license after the accident.",
     "The general terms of the work are free to all members of the public.",
     "See the source of the river in version two of the map.",
+    "She asked for permission to leave the room.",
+    "Parking is not permitted in front of the house.",
+    "The lecture on copyright begins at nine.",
+    "Copyright was a subject of the public debate.",
+    "A fishing license is sold at the office under the bridge.",
 ]
-LEAST_SIMILARITY = 0.5
+SIGNS = ["license", "licensed", "copyright", "permission", "permitted", "public", "rights", "free", "terms", "software"]
+
+UNKNOWN = "unknown"
+LEAST_PROBABILITY = 0.3         # of a family; its name or text has to be there as well
+LEAST_SIMILARITY = 0.6
+BEFORE, AFTER = 400, 1200       # characters around a telling word that count in a very long line
 
-_TOKEN = re.compile(r"[^\W_]+")
+# A line without any of these is no notice.
+_TELLING = re.compile(r"licen[sc]|copyright|©|spdx|permi(?:ssion|tted)|creative commons|public domain|\b[al]?gpl|\bcc[ -]?(?:by|0)\b"
+                      r"|rights reserved|rechte vorbehalten|droits réservés|derechos reservados", re.IGNORECASE)
+_TOKEN = re.compile(r"©|[^\W_]+")
+_YEAR = re.compile(r"(?:19|20)\d\d")
 
 NOTICES = ("doc_id long, start long, end long, family string, probability double, similarity double, notice string")
 
 
 def grams(paragraph: str) -> set[str]:
-    """The words of a paragraph in lower case, alone and in pairs."""
-    words = _TOKEN.findall(paragraph.lower())
+    """The words of a paragraph in lower case, alone and in pairs; all years are one word."""
+    words = _TOKEN.findall(_YEAR.sub("year", paragraph.lower()))
     return {*words, *map(" ".join, zip(words, words[1:], strict=False))}
 
 
+def _likeness(found: set[str]) -> dict[str, float]:
+    """How much of the nearest name or text of each family a paragraph holds; a name counts as a whole or not at all."""
+    return {family: max([float(found >= name) for name in names] + [len(found & text) / len(text) for text in texts])
+            for family, (names, texts) in _TEMPLATES.items()}
+
+
+_TEMPLATES = {family: ([grams(name) for name in names], [grams(text) for text in TEXTS.get(family, [])])
+              for family, names in NAMES.items()}
+
+
 @dataclass
 class LicenseModel:
-    families: list[str]                 # NONE comes last
-    weights: dict[str, np.ndarray]      # class weights of each known gram
+    weights: dict[str, np.ndarray]      # of each known gram: one for every family, then one for being a notice
     bias: np.ndarray
-    least: float
-    telling: frozenset[str]             # single words without which no family can win
+    least: float                        # probability from which a paragraph is a notice
 
-    def classify(self, paragraph: str) -> tuple[str, float, float]:
-        """(family or none, its probability, similarity to the family's nearest template)."""
-        found = grams(paragraph)
+    def probabilities(self, found: set[str]) -> np.ndarray:
         z = self.bias + sum((self.weights[g] for g in found & self.weights.keys()), np.zeros(len(self.bias)))
-        p = np.exp(z - z.max())
-        p /= p.sum()
-        best = int(p.argmax())
-        if self.families[best] == NONE or p[best] < self.least:
-            return NONE, float(p[best]), 0.0
-        similarity = max(len(found & t) / min(len(found), len(t)) for t in _template_grams(self.families[best]))
-        return (self.families[best] if similarity >= LEAST_SIMILARITY else NONE), float(p[best]), similarity
+        return 1 / (1 + np.exp(-z))
 
-
-def _template_grams(family: str) -> list[set[str]]:
-    return [grams(t) for t in TEMPLATES[family]]
-
-
-def fit(ordinary: list[str], steps: int = 300, seed: int = 5) -> LicenseModel:
-    """Train on the templates, thinned and joined with ordinary words, against ordinary paragraphs."""
+    def classify(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """(family, its probability, likeness to the family's templates) for each family named; empty if it is no notice."""
+        found = grams(paragraph)
+        *of_families, notice = self.probabilities(found).tolist()
+        if notice < self.least:
+            return []
+        alike = _likeness(found)
+        named = [(family, p, alike[family]) for family, p in zip(NAMES, of_families, strict=True)
+                 if p >= LEAST_PROBABILITY and alike[family] >= LEAST_SIMILARITY]
+        # The name of one Creative Commons licence may begin another's; the longer one counts.
+        named = [row for row in named if not any(other.startswith(row[0] + "-") for other, *_ in named)]
+        return named or [(UNKNOWN, notice, max(alike.values()))]
+
+
+def _notices(rng: np.random.Generator) -> list[tuple[str, list[str]]]:
+    """Notices to learn from, each with its families."""
+    families, reserved = [f for f in NAMES if f != "all-rights-reserved"], "all-rights-reserved"
+    rows = [(frame.format(name), [family]) for family in families for name in NAMES[family] for frame in FRAMES]
+    rows += [(text, [family]) for family, texts in TEXTS.items() for text in texts for _ in range(12)]
+    rows += [(frame.format(name), []) for name in OTHERS for frame in FRAMES]
+    for frame in PAIRED * 150:
+        one, two = rng.choice(len(families), 2, replace=False)
+        # The names of one Creative Commons licence are part of another's.
+        if not (families[one].startswith("cc-") and families[two].startswith("cc-")):
+            rows.append((frame.format(rng.choice(NAMES[families[one]]), rng.choice(NAMES[families[two]])), [families[one], families[two]]))
+    rows += [(f"{holder} {text}", named) for n, (text, named) in enumerate(rows) if n % 6 == 0 for holder in [rng.choice(HOLDERS)]]
+    rows += [(f"{holder} {name}.".strip(), [reserved]) for name in NAMES[reserved] for holder in [*HOLDERS, "", ""] for _ in range(3)]
+    return rows + [(holder, []) for holder in HOLDERS * 30]
+
+
+def fit(ordinary: list[str], steps: int = 800, seed: int = 5) -> LicenseModel:
+    """Train on notices made from names and usual texts, against ordinary paragraphs."""
     rng = np.random.default_rng(seed)
-    families = [*TEMPLATES, NONE]
-    everything = [t for texts in TEMPLATES.values() for t in texts]
-    known = [grams(t) for t in everything]
-    # A sampled paragraph may be a notice itself; those nearest to a template stay out.
-    plain = [p for p in ordinary if p.strip() and not any(len(grams(p) & t) > 0.5 * len(t) for t in known)]
-    rows = [(families.index(f), t) for f, texts in TEMPLATES.items() for t in texts for _ in range(6)]
-    rows = [(y, " ".join(w for w in t.split() if n % 6 == 0 or rng.random() > 0.15)) for n, (y, t) in enumerate(rows)]
-    rows += [(len(families) - 1, t) for t in ORDINARY * 6]
-    rows += [(len(families) - 1, t) for t in plain[::2]]
-    features = [grams(t) for _, t in rows]
-    licensed = Counter(g for (y, _), found in zip(rows, features, strict=True) if families[y] != NONE for g in found)
-    index = {g: i for i, g in enumerate(sorted(g for g, n in licensed.items() if n >= 3))}
-    x = np.zeros((len(rows), len(index)))
+    # A sampled paragraph may be a notice itself, so those with telling words stay out.
+    plain = [p for p in dict.fromkeys(ordinary) if p.strip() and not _TELLING.search(p)]
+    notices = _notices(rng)
+
+    def with_signs(paragraph: str) -> str:
+        """An ordinary paragraph in which a word of notices turns up."""
+        words = paragraph.split()[:60]
+        words.insert(int(rng.integers(len(words) + 1)), str(rng.choice(SIGNS)))
+        return " ".join(words)
+
+    rows = notices + [(text, None) for text in ORDINARY * 8] + [(with_signs(text), None) for text in plain[:1500:2]]
+    features = [grams(text) for text, _ in rows]
+    times = Counter(g for found in features[:len(notices)] for g in found)
+    index = {g: i for i, g in enumerate(sorted(g for g, n in times.items() if n >= 3))}
+    x = np.zeros((len(rows), len(index) + 1), np.float32)
+    x[:, -1] = 1
     for i, found in enumerate(features):
         x[i, [index[g] for g in found & index.keys()]] = 1
-    y = np.eye(len(families))[[y for y, _ in rows]]
-    y /= y.sum(0, where=y > 0, keepdims=True).clip(1) ** 0.5  # families weigh alike, however many rows they have
-    w, b = np.zeros((len(index), len(families))), np.zeros(len(families))
-    b[-1] = 2.0
-    for step in range(steps):
-        z = x @ w + b
-        p = np.exp(z - z.max(1, keepdims=True))
-        p /= p.sum(1, keepdims=True)
-        g = p * y.sum(1, keepdims=True) - y
-        rate = 3 / (1 + step / 100)
-        w -= rate * (x.T @ g / y.sum() + 1e-5 * w)
-        b[:-1] -= rate * g.sum(0)[:-1] / y.sum()
-    gain = (w[:, :-1] - w[:, -1:]).max(1)
-    model = LicenseModel(families, {g: w[i] for g, i in index.items()}, b, 0.0,
-                         frozenset(g for g, i in index.items() if " " not in g and gain[i] > 0.5))
-    held = [p for t in plain[1::2] for name, p, _ in [model.classify(t)] if name != NONE]
-    model.least = max(0.5, float(np.quantile(held, 0.999)) if held else 0.0)
+    y = np.array([[*(f in (named or []) for f in NAMES), named is not None] for _, named in rows], np.float32)
+    heavier = np.where(y > 0, np.sqrt(len(rows) / y.sum(0)), 1).astype(np.float32)      # so that small families count
+    w, squares = np.zeros((x.shape[1], y.shape[1]), np.float32), np.full((x.shape[1], y.shape[1]), 1e-8, np.float32)
+    for _ in range(steps):
+        slope = x.T @ ((1 / (1 + np.exp(-(x @ w))) - y) * heavier) / len(rows) + 1e-5 * w
+        squares += slope ** 2
+        w -= 0.3 * slope / np.sqrt(squares)
+    model = LicenseModel({g: w[i] for g, i in index.items()}, w[-1], 0.0)
+    held = [model.probabilities(grams(with_signs(text)))[-1] for text in plain[1:1500:2]]
+    model.least = float(np.clip(np.quantile(held, 0.999), 0.5, 0.75)) if held else 0.5
     return model
 
 
 def ordinary_paragraphs(documents: DataFrame, size: int = 1000, chars: int = 400) -> list[str]:
-    """At most ``size`` stretches of ``chars`` characters, from all over the corpus, to learn "none" from."""
+    """At most ``size`` stretches of ``chars`` characters, from all over the corpus, to learn ordinary text from."""
     stretch = F.substr("text", F.lit(1), F.lit(chars)).alias("stretch")
     # Those with the least hashes; of all others, most are left out before any task sends its least ones.
     share = min(1.0, 8 * size / max(1, documents.count()))
@@ -178,35 +195,44 @@ def ordinary_paragraphs(documents: DataFrame, size: int = 1000, chars: int = 400
     return [line for r in rows.collect() for line in r.stretch.split("\n")]
 
 
-def find_notices(documents: DataFrame, sample: int = 1000) -> DataFrame:
-    """One row for each licence notice in ``documents`` (doc_id, text), whole texts.
+def paragraphs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every paragraph of ``text`` that holds a telling word."""
+    done = 0
+    for hit in _TELLING.finditer(text):
+        if hit.start() < done:
+            continue
+        start, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.start())
+        end = len(text) if end < 0 else end
+        if hit.start() - start > BEFORE:
+            start = text.find(" ", hit.start() - BEFORE, hit.start()) + 1 or hit.start()
+        if end - hit.start() > AFTER:
+            end = max(text.rfind(" ", hit.end(), hit.start() + AFTER), hit.end())
+        start, done = max(start, done), end
+        yield start, end
+
 
-    Returns doc_id, the notice's place in code points, its family, the
-    classifier's probability, the similarity to the nearest template and the
-    notice itself. Null and empty texts have none. Repeated rows are searched
-    each. ``sample`` bounds the texts that ordinary paragraphs come from.
+def find_notices(documents: DataFrame, sample: int = 1000) -> DataFrame:
+    """One row for each family that a licence notice in ``documents`` (doc_id, text) names, whole texts.
+
+    Returns doc_id, the notice's place in code points, the family, the
+    classifier's probability, the likeness to the family's templates and the
+    notice itself. A notice that names no known family has one row of family
+    "unknown". Null and empty texts have none, nor has an empty table.
+    Repeated rows are searched each, and other columns are not read.
+    ``sample`` bounds the texts that ordinary paragraphs come from.
     """
     model = fit(ordinary_paragraphs(documents, sample))
-    word = re.compile(r"\b(?:" + "|".join(sorted(map(re.escape, model.telling))) + r")\b", re.IGNORECASE)
+    names = [part.split()[0] for part in NOTICES.split(", ")]
+    types = [pa.int64()] * 3 + [pa.string(), pa.float64(), pa.float64(), pa.string()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                text, done = text.as_py() or "", 0
-                for hit in word.finditer(text):
-                    if hit.start() < done:
-                        continue
-                    start = text.rfind("\n", 0, hit.start()) + 1
-                    done = text.find("\n", hit.start())
-                    done = len(text) if done < 0 else done
-                    family, probability, similarity = model.classify(text[start:done])
-                    if family != NONE:
-                        rows.append((doc_id.as_py(), start, done, family, probability, similarity, text[start:done]))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                text = text.as_py() or ""
+                rows += [(doc_id, start, end, *named, text[start:end]) for start, end in paragraphs(text)
+                         for named in model.classify(text[start:end])]
             if rows:
-                fields = [(pa.int64(), pa.string(), pa.float64())["lsd".index(part.split()[1][0])]
-                          for part in NOTICES.split(", ")]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), fields, strict=True)],
-                                      names=[part.split()[0] for part in NOTICES.split(", ")])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, NOTICES)

@@ -217,10 +217,15 @@ def test_benchmark_items_are_found_despite_edits(spark, odd_documents):
     added = spark.createDataFrame([(200, "before it " + edited + " after"), (201, item[:len(item) // 2])], "doc_id long, text string")
     documents = odd_documents.unionByName(added, True)
     found = decontamination.find_leaks(documents, benchmark).collect()
+    in_blocks = decontamination.find_leaks(documents, benchmark, block_chars=100).collect()
+    assert len(list(decontamination.item_blocks(benchmark, 100))) == 3 and sorted(in_blocks) == sorted(found)
     assert {(r.doc_id, r.item_id) for r in found} == {(200, 1), (200, 2)} and all(1 <= r.distance <= 8 for r in found)
     assert ("before it " + edited + " after")[found[0].start:found[0].end] == edited
     assert decontamination.without_leaks(documents, benchmark).count() == documents.count() - 1
+    assert decontamination.without_leaks(documents, benchmark, block_chars=100).count() == documents.count() - 1
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
+    assert decontamination.without_leaks(documents, benchmark.limit(0)).count() == documents.count()
+    assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
 @given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=30))
@@ -301,9 +306,30 @@ def test_toxicity_held_out(spark, odd_documents):
 
 
 def test_license_notices(spark, odd_documents):
-    notices = {300: ("apache", "Licensed under the Apache License, Version 2.0."), 301: ("mit", "Released under the MIT License."),
-               302: ("gpl", "This program is licensed under the GNU General Public License, version 3.")}
+    # Made-up notices in other words than those learned from.
+    notices = {300: ({"apache"}, "Licensed under the Apache License, Version 2.0."), 301: ({"mit"}, "Released under the MIT License."),
+               302: ({"gpl"}, "This program is licensed under the GNU General Public License, version 3."),
+               303: ({"all-rights-reserved"}, "Copyright (c) 2021 Foo Ltd. All rights reserved."),
+               304: ({"agpl"}, "The server is covered by the GNU Affero General Public License v3."),
+               305: ({"cc-by-nc-nd"}, "Pictures are shared under CC BY-NC-ND 3.0"),
+               306: ({"mit", "gpl"}, "You can use the code under the terms of MIT or GPL licenses."),
+               307: ({"isc"}, "This package is covered by the ISC license."),
+               308: ({"eclipse"}, "The materials are made available under the terms of the Eclipse Public License 2.0."),
+               309: ({"boost"}, "Distributed under the Boost Software License, Version 1.0."),
+               310: ({"unknown"}, "This library is distributed under the PostgreSQL License."),
+               311: ({"unknown"}, "Copyright 1999 Jane Roe")}
+    ordinary = ["The driver must show his license.", "Smoking is not permitted in public buildings.",
+                "My license expired last week and the police stopped me.", prose(5000, 9) + " license " + prose(5000, 10)]
     added = spark.createDataFrame([(i, f"{prose(40, i)}\n{n}\n{prose(9, i)}") for i, (_, n) in notices.items()]
-                                  + [(303, "The driver must show his license.")], "doc_id long, text string")
+                                  + list(enumerate(ordinary, 400)), "doc_id long, text string")
     found = licenses.find_notices(odd_documents.unionByName(added, True)).collect()
-    assert {(r.doc_id, r.family, r.notice) for r in found} == {(i, f, n) for i, (f, n) in notices.items()}
+    assert sorted((r.doc_id, r.family, r.notice) for r in found) == sorted((i, f, n) for i, (fs, n) in notices.items() for f in fs)
+    assert licenses.find_notices(odd_documents.limit(0)).count() == 0
+
+
+def test_notice_within_a_very_long_line():
+    before, after = prose(3000, 11), prose(3000, 12)
+    text = f"first line\n{before} Released under the MIT License. {after}"
+    [(start, end)] = licenses.paragraphs(text)
+    assert "Released under the MIT License." in text[start:end] and end - start < 2000
+    assert [f for f, *_ in licenses.fit([before, after]).classify(text[start:end])] == ["mit"]
