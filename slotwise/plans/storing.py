@@ -241,22 +241,20 @@ def log_visits(hits: DataFrame, existing: DataFrame, out: str) -> tuple[DataFram
     """
     checkpoint_root(hits.sparkSession)
     table, refused = table_path(out, "site_visits"), os.path.join(out, "visit_rejects")
-    fits = F.col("violation").isNull()
-    # Read and compared once for the decisions and both tables; blocks of a lost executor are computed again.
-    rows = (storage.fill_visit_defaults(hits.dropDuplicates(["hit_id"]), keep=("received_at",))
+    rows = (storage.fill_visit_defaults(hits, keep=("received_at",))
             .withColumn("id", F.lit(0).cast("bigint")).withColumn("violation", storage.visit_violation()).drop("id")
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        decided = _not_handled(rows.select("hit_id", "received_at", "violation"), "hit_id",
-                               [table, refused]).checkpoint(eager=True)
-        ids = number_rows(decided.where(fits).select("hit_id", "received_at"), ["received_at", "hit_id"],
-                          _largest_id(existing)).select("hit_id", "id")
-        rejects = _publish(rows.where(~fits).join(decided.select("hit_id"), "hit_id", "left_semi")
-                           .drop("visit_time", "created_at"), refused)
-        stored = _publish(rows.drop("violation").join(ids, "hit_id"), table)
-        return stored.select(*VISIT_COLUMNS), rejects
-    finally:
-        rows.unpersist()
+            .withColumn("_content", F.xxhash64("received_at", "ip_address", "user_agent", "page_visited")))
+    # Of a hit delivered several times, the earliest delivery counts. Only keys, times and verdicts move here.
+    first = rows.groupBy("hit_id").agg(F.min(F.struct("received_at", "_content", "violation")).alias("first"))
+    decided = _not_handled(first.select("hit_id", "first.*"), "hit_id", [table, refused]).checkpoint(eager=True)
+    fits, delivery = F.col("violation").isNull(), ["hit_id", "_content"]
+    ids = number_rows(decided.where(fits).select(*delivery, "received_at"), ["received_at", "hit_id"],
+                      _largest_id(existing)).select(*delivery, "id")
+    # The wide rows meet their decisions on the way to the table; equal deliveries meet in the same task.
+    rejects = _publish(rows.where(~fits).join(decided.select(*delivery), delivery, "left_semi").dropDuplicates(delivery)
+                       .drop("visit_time", "created_at", "_content"), refused)
+    stored = _publish(rows.where(fits).drop("violation").join(ids, delivery).dropDuplicates(delivery).drop("_content"), table)
+    return stored.select(*VISIT_COLUMNS), rejects
 
 
 def upsert_blocked_dates(spark, current: DataFrame, additions: DataFrame, table_dir: str) -> DataFrame:
