@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.llm import phrases, queries
 
@@ -56,3 +57,14 @@ def test_phrases_match_plain_counting(spark, rows, monkeypatch, chunk):
 def test_stored_documents(spark, odd):
     texts = [tuple(r) for r in queries.table(spark, odd, "documents").select("text", "lang").collect()]
     assert sorted(map(tuple, queries.collocations(spark, odd).collect())) == plain(texts)
+
+
+def test_a_task_counts_no_more_of_a_larger_corpus(spark):
+    draw = random.Random(5)
+    most = []
+    for size in (64, 256):
+        rows = [(" ".join(draw.choices([f"w{i}" for i in range(3000)], k=1000)), "en") for _ in range(size)]
+        relation = phrases.relation_of(spark.createDataFrame(rows, "text string, lang string").repartition(size))
+        asked = phrases.asked(relation, 4, 30, phrases.range_bits(relation))
+        most.append(asked.groupBy("range").agg(F.sum(F.length("steps")).alias("bytes")).agg(F.max("bytes")).first()[0])
+    assert most[1] < 2 * most[0]
