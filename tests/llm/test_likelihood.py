@@ -86,3 +86,12 @@ def test_held_out_texts_are_better_predicted_than_by_frequency(spark):
         F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
     # Knowing the topic saves log10(4) a word.
     assert held_out[0] > held_out[1] + 0.45
+
+
+def test_a_task_counts_no_more_words_of_a_larger_corpus(spark):
+    most = []
+    for size in (32, 128):
+        chunks = spark.range(size).selectExpr("id as chunk", "transform(sequence(1, 2000), i -> concat('w', id, '-', i)) as words",
+                                              "array_repeat(1L, 2000) as n")
+        most.append(likelihood.counted(chunks, 10).groupBy("range").agg(F.sum(F.size("c")).alias("n")).agg(F.max("n")).first()[0])
+    assert most[1] < 1.5 * most[0]
