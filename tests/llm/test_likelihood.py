@@ -88,6 +88,16 @@ def test_held_out_texts_are_better_predicted_than_by_frequency(spark):
     assert held_out[0] > held_out[1] + 0.45
 
 
+def test_all_texts_are_learnt_from(spark, model):
+    draw = np.random.default_rng(7)
+    pattern = np.tile([5, 9, 2, 7, 3, 0], 25)
+    texts = [np.append(draw.integers(10, WORDS, 149), 0) for _ in range(1200)] + [pattern] * 600
+    rows = [(bytearray(text.astype("<u2").tobytes()),) for text in texts]
+    found = likelihood._trained(spark.createDataFrame(rows, "tokens binary").coalesce(1), model, WORDS)
+    # The pattern comes last, after 180,000 other tokens of the same task.
+    assert recurrent.score(found, [pattern], WORDS)[0] > -1.0 * len(pattern)
+
+
 def test_a_task_counts_no_more_words_of_a_larger_corpus(spark):
     most = []
     for size in (32, 128):
