@@ -244,6 +244,16 @@ def validate_bookings(requests: DataFrame, profile: str,
     return v.select(*cols)
 
 
+def accepted(validated: DataFrame) -> DataFrame:
+    """The rows of ``validate_bookings`` without a ``reason``.
+
+    A filter would be applied before the fields are decoded, and decode the
+    body again for every rule. Rows from a generator are decoded once.
+    """
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct("*")))
+    return validated.select(F.explode(kept).alias("kept")).select("kept.*")
+
+
 def intake_rejection_summary(requests: DataFrame) -> DataFrame:
     """Requests per endpoint, receive day and outcome (reason or 'accepted').
 

@@ -222,7 +222,7 @@ def form_booking_intake(requests: DataFrame, profile: str, out: str | None = Non
     if profile == "legacy":
         responses = responses.drop("received_keys", "content_type")
     rejects = v.where(~ok).select("request_id", "received_at", "reason")
-    fields = outbox.email_fields(v.where(ok), profile, subject_prefix, fixed_subject)
+    fields = outbox.email_fields(intake.accepted(v), profile, subject_prefix, fixed_subject)
     emails = outbox.render_emails(fields)
     if out:
         spark = requests.sparkSession

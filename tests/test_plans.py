@@ -60,3 +60,9 @@ def test_capacity_rank_is_limited_before_shuffle(spark, sf0001):
 def test_validation_has_no_shuffle(spark, sf0001):
     text = plan_text(jobs.validate_bookings(spark, sf0001))
     assert "Exchange" not in text
+
+
+def test_emails_decode_each_request_once(spark, sf001):
+    for emails in (jobs.render_emails(spark, sf001), jobs.email_fields(spark, sf001, "legacy")):
+        filters = [line for line in emails._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+        assert filters and not any("body#" in line for line in filters)
