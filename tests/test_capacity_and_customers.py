@@ -120,6 +120,8 @@ def test_mistyped_and_changed_phones_are_linked(spark):
     wanted = plain_people(rows)
     assert sorted(map(tuple, customers.linked_customers(bookings).collect())) == wanted and len(wanted) > 9
     assert customers.linked_customers(bookings.limit(0)).count() == 0
+    for compared in (1, 12):    # names with more phones than that have them looked up
+        assert sorted(map(tuple, customers.linked_customers(bookings, compared).collect())) == wanted
 
 
 def test_stored_customers(spark, odd):
