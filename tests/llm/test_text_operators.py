@@ -152,6 +152,25 @@ def test_no_link_of_a_large_group_is_lost(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_all_similar_pairs_across_components_are_compared(spark):
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(300)]
+    base, texts = [draw.choice(vocabulary) for _ in range(150)], []
+    for _ in range(160):        # far more than a few copies around the limit, of different lengths, in one group
+        words = base[draw.randrange(12):150 - draw.randrange(12)]
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = draw.choice([*vocabulary, f"rare{draw.random()}"])
+        texts.append(" ".join(words))
+    rows = [(bytearray(b"%03d" % i), bytearray(b"%03d" % (i % 90)), text) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "copy binary, component binary, text string")
+    weights = near_duplicates.word_weights(documents)
+    found = {(int(r.a), int(r.b)) for r in near_duplicates.possible_pairs(documents, weights, near_duplicates.SIMILAR).collect()}
+    sets = [near_duplicates.shingles(t, weights) for t in texts]
+    apart = [(i, j) for j in range(len(texts)) for i in range(j) if i % 90 != j % 90]
+    similar = {(i, j) for i, j in apart if near_duplicates.similarity(sets[i], sets[j]) >= near_duplicates.SIMILAR}
+    assert len(similar) > 500 and similar <= found < set(apart)
+
+
 def plain_repeats(texts, window):
     split = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
