@@ -105,3 +105,12 @@ def test_a_task_counts_no_more_words_of_a_larger_corpus(spark):
                                               "array_repeat(1L, 2000) as n")
         most.append(likelihood.counted(chunks, 10).groupBy("range").agg(F.sum(F.size("c")).alias("n")).agg(F.max("n")).first()[0])
     assert most[1] < 1.5 * most[0]
+
+
+def test_only_tokens_that_texts_can_hold_are_predicted(spark):
+    words = [*(f"often{i}" for i in range(5)), *(f"seldom{i}" for i in range(20)), likelihood.END]
+    n = [1000] * 5 + [6] * 20 + [50]
+    chunks = spark.createDataFrame([(0, words, n)], "chunk long, words array<string>, n array<bigint>")
+    known = likelihood._Frequencies(likelihood.counted(chunks, 6), 6)
+    # The end and the frequent words, then words seen up to once, 2 or 3 times, and 4 to 7 times.
+    assert known.counts.tolist() == [50, *[1000] * 5, 0, 0, 120]
