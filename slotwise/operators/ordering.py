Find neighbouring visits in page_flow with two windows and no join

Symptom: page_flow shuffled several times what it reads, because most visitors come once a day.
Evidence: The search for a visitor's next visit summarised every visitor's days, shuffled that summary three times and joined it back to the visits, and each visit carried its page and time three times.
Fix: The first visit of a day carries the values of the day's last one to a second window, so the visits are read once and no summary or join is needed. Values are named instead of copied into a struct before the shuffle. A visitor with very many visits is still spread over the days.
Effect: at 1 GB of input CPU 910 -> 374 s, shuffle 2.51 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 61 -> 17 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 4277 -> 1699 s, shuffle 14.97 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.44 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 798 -> 423 s, shuffle 2.26 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 353 -> 269 MB.

@@ -110,25 +110,28 @@ def flag_recent_repeat(df: DataFrame, keys: list, ts: str, tie: str, seconds: in
     return flagged.withColumn(name, repeat).drop("_us", "_bucket", "_first", "_prev_last", *extra)
 
 
-def with_neighbour(df: DataFrame, key: str, at: str, value: str, name: str, after: bool = False,
+def with_neighbour(df: DataFrame, key: str, at: str, values: list[str], name: str, after: bool = False,
                    tie: str | None = None) -> DataFrame:
-    """Add ``name``: a struct with the ``value`` of the row of equal ``key`` next
+    """Add ``name``: a struct with the ``values`` of the row of equal ``key`` next
     before (or ``after``) this one in ``at``, NULL where there is none.
 
-    ``at`` is a time; where it may repeat within a key, ``tie`` decides.  Windows sort one
-    day of a key at a time; across days they see one row per day, so a key
-    with very many rows is spread over its days.
+    ``at`` is a time; where it may repeat within a key, ``tie`` decides.  Rows without a key or a
+    time are left out.  One window sorts a day of a key at a time; the first row of a day carries
+    the values of its last one, which a second window over these first rows hands to the next day.
+    A key with very many rows is spread over its days, and ``df`` is read once.
     """
-    def backwards(column: str) -> Column:
-        return F.desc(column) if after else F.asc(column)
-
-    rows = df.select("*", F.to_date(at).alias("_day"), F.struct(F.col(value).alias("value")).alias("_value"))
-    order = [at, tie] if tie else [at]
-    edge = (F.min_by if after else F.max_by)("_value", F.struct(*order))
-    days = rows.groupBy(key, "_day").agg(edge.alias("_edge"))
-    other_day = days.select(key, "_day", F.lag("_edge").over(
-        Window.partitionBy(key).orderBy(backwards("_day"))).alias("_other_day"))
-    same_day = F.lag("_value").over(Window.partitionBy(key, "_day").orderBy(*map(backwards, order)))
-    return (rows.withColumn("_same_day", same_day).join(other_day, [key, "_day"])
-            .withColumn(name, F.coalesce("_same_day", "_other_day"))
-            .drop("_day", "_value", "_same_day", "_other_day"))
+    def ordered(*columns: str) -> list[Column]:
+        return [F.desc(c) if after else F.asc(c) for c in columns]
+
+    day = Window.partitionBy("_day", key).orderBy(*ordered(at, tie) if tie else ordered(at))
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = df.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_day", F.to_date(at)).select(
+        "*", F.when(F.lag(F.lit(True)).over(day), F.col("_day")).alias("_within"),
+        F.struct(*[F.lag(v).over(day).alias(v) for v in values]).alias("_same_day"),
+        F.struct(*[F.last(v).over(whole_day).alias(v) for v in values]).alias("_edge"))
+    # ``_within`` is NULL for the first row of a day; the others have their neighbour and stay spread.
+    first = F.col("_within").isNull()
+    other_day = F.lag(name).over(Window.partitionBy("_within", key).orderBy(*ordered(at)))
+    return (rows.withColumn(name, F.when(first, F.col("_edge")).otherwise(F.col("_same_day")))
+            .withColumn(name, F.when(first, other_day).otherwise(F.col(name)))
+            .drop("_day", "_within", "_same_day", "_edge"))

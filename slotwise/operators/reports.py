@@ -348,11 +348,9 @@ def page_flow(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = F.make_dt_interval(mins=F.lit(check_positive("gap_minutes", gap_minutes)))
     page = F.coalesce(F.substring_index("page_visited", "?", 1), F.lit(""))
     seen = visits.where("ip_address is not null and visit_time is not null").select(
-        ci_key(F.col("ip_address")).alias("visitor"), "visit_time", "id", page.alias("page"),
-        F.struct(page.alias("page"), "visit_time").alias("step"))
-    followed = with_neighbour(seen, "visitor", "visit_time", "step", "next", after=True, tie="id")
-    step = F.col("next.value")
-    counts = followed.groupBy("page", F.when(step["visit_time"] <= F.col("visit_time") + gap, step["page"]).alias(
+        ci_key(F.col("ip_address")).alias("visitor"), "visit_time", "id", page.alias("page"))
+    followed = with_neighbour(seen, "visitor", "visit_time", ["page", "visit_time"], "next", after=True, tie="id")
+    counts = followed.groupBy("page", F.when(F.col("next.visit_time") <= F.col("visit_time") + gap, F.col("next.page")).alias(
         "next_page")).agg(F.count(F.lit(1)).alias("visits"))
     return counts.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("page")))
 

@@ -220,11 +220,11 @@ def status_timeline(appointments: DataFrame, changes: DataFrame) -> DataFrame:
                .select("id", F.greatest("changed_at", "_created").alias("at"), F.col("new_status").alias("status"),
                        F.struct("changed_at", "change_id").alias("_k")))
     moments = created.unionByName(changed).groupBy("id", "at").agg(F.max_by("status", "_k").alias("status"))
-    before = with_neighbour(moments, "id", "at", "status", "_before")
+    before = with_neighbour(moments, "id", "at", ["status"], "_before")
     starts = before.where(F.col("_before").isNull()
-                          | ~F.col("_before.value").eqNullSafe(F.col("status"))).drop("_before")
-    return with_neighbour(starts, "id", "at", "at", "_next", after=True).select(
-        "id", "status", F.col("at").alias("valid_from"), F.col("_next.value").alias("valid_to"))
+                          | ~F.col("_before.status").eqNullSafe(F.col("status"))).drop("_before")
+    return with_neighbour(starts, "id", "at", ["at"], "_next", after=True).select(
+        "id", "status", F.col("at").alias("valid_from"), F.col("_next.at").alias("valid_to"))
 
 
 # ---------------------------------------------------------------- health check

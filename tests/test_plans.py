@@ -66,3 +66,13 @@ def test_emails_decode_each_request_once(spark, sf001):
     for emails in (jobs.render_emails(spark, sf001), jobs.email_fields(spark, sf001, "legacy")):
         filters = [line for line in emails._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
         assert filters and not any("body#" in line for line in filters)
+
+
+def test_page_flow_shuffles_each_visit_twice(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.page_flow(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # By day and by visitor; the two others move counts by page.
+    assert text.count("Exchange hashpartitioning") == 4 and text.count("FileScan") == 1 and "Join" not in text

@@ -10,7 +10,8 @@ from collections import Counter
 
 import pytest
 
-from slotwise.operators import trends
+from slotwise.operators import reports, trends
+from slotwise.operators.ordering import with_neighbour
 from slotwise.plans import jobs
 from slotwise.sources.tables import load_table
 
@@ -126,3 +127,27 @@ def test_planted_traffic_shift(spark):
     assert sum(r.mean_visits * ((r.last_day - r.first_day).days + 1) for r in rows) == pytest.approx(len(visits))
     none = trends.traffic_shifts(spark.createDataFrame([], "visit_time timestamp_ntz"), "2025-01-01", "2025-02-09").collect()
     assert [tuple(r) for r in none] == [(dt.date(2025, 1, 1), dt.date(2025, 2, 9), 0.0)]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_neighbours_equal_a_plain_loop(spark, after):
+    draw = random.Random(5)
+    rows = [(i, draw.choice(["a", "b", None]), dt.datetime(2025, 3, draw.choice([1, 2, 5]), draw.randint(0, 3)), draw.choice(["x", None]))
+            for i in range(60)] + [(60, "a", None, "x"), (61, "alone", dt.datetime(2025, 3, 1), None)]
+    found = with_neighbour(spark.createDataFrame(rows, "id long, key string, at timestamp_ntz, text string"),
+                           "key", "at", ["id", "text"], "near", after, "id")
+    wanted = {}
+    for key in ("a", "b", "alone"):
+        mine = sorted((r for r in rows if r[1] == key and r[2]), key=lambda r: (r[2], r[0]), reverse=after)
+        wanted |= {r[0]: (near[0], near[3]) if near else None for near, r in zip([None, *mine], mine)}
+    assert {r.id: r.near and tuple(r.near) for r in found.collect()} == wanted
+    assert found.columns == ["id", "key", "at", "text", "near"]
+
+
+def test_page_flow_over_midnight_and_of_repeated_rows(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2025, 3, day, hour, minute)
+    visits = [(1, "V", "/a?x=1", at(1, 23, 50)), (2, "v ", "/b", at(2, 0, 20)), (3, "v", None, at(2, 0, 51)), (4, None, "/a", at(1, 1)),
+              (5, "v", "/a", None), (6, "w", "/b", at(1, 5)), (6, "w", "/b", at(1, 5)), (7, "w", "/b", at(9, 5))]
+    found = reports.page_flow(spark.createDataFrame(visits, "id long, ip_address string, page_visited string, visit_time timestamp_ntz"))
+    assert {(r.page, r.next_page): (r.visits, r.share) for r in found.collect()} == {
+        ("/a", "/b"): (1, 1.0), ("/b", None): (3, 0.75), ("/b", "/b"): (1, 0.25), ("", None): (1, 1.0)}
