@@ -76,3 +76,14 @@ def test_page_flow_shuffles_each_visit_twice(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # By day and by visitor; the two others move counts by page.
     assert text.count("Exchange hashpartitioning") == 4 and text.count("FileScan") == 1 and "Join" not in text
+
+
+def test_status_timeline_goes_through_the_changes_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.status_timeline(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Bookings are read as first statuses and to check the changes' ids.
+    assert text.count("FileScan") == 3 and text.count("SortMergeJoin") == 1
+    assert text.count("Exchange hashpartitioning") == 8
