@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 
 from slotwise.llm import (chat, decontamination, languages, licenses, near_duplicates, packing, quality,
                           repeats, sampling, secrets, toxicity)
+from slotwise.llm.words import word_hashes, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, id string, row string, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,6 +172,13 @@ def test_all_similar_pairs_across_components_are_compared(spark):
     assert len(similar) > 500 and similar <= found < set(apart)
 
 
+def test_word_hashes_are_those_of_spark(spark):
+    words = ["a", "a", "é", "\U0001F389", "x" * 500, *map(str, range(50))]
+    wanted = spark.createDataFrame([(" ".join(words),)], "text string").selectExpr("transform(split(text, ' '), w -> xxhash64(w)) h")
+    assert word_hashes(words_of("\t".join(words))).view(np.int64).tolist() == wanted.first().h
+    assert word_hashes([]).dtype == np.uint64 and len(word_hashes([])) == 0
+
+
 def plain_repeats(texts, window):
     split = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
