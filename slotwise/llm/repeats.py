Hash the passages of several texts at a time in op8_repeated_passages

Symptom: op8_repeated_passages still spent much Python time on texts of a few hundred words.
Evidence: Each text went through about sixty array operations of its own, and starting them took longer than running them. The later level also sent one Arrow batch a text.
Fix: Texts are gathered until they have 50,000 words, and the windows of such a block are hashed and chosen together. Windows that reach from one text into the next don't count. A block's size is fixed, so memory does not grow with the input.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 734 -> 537 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 5118 -> 3612 s, shuffle 19.54 -> 19.56 GB, spill 4.93 -> 4.50 GB, read 31.81 -> 31.81 GB, longest task 53 -> 32 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 477 -> 369 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 307 -> 307 MB.

@@ -24,6 +24,8 @@ from slotwise.sources.sinks import stored
 
 WINDOW = 35
 SHORTEST = 20
+# Words whose windows are hashed together: starting an array operation takes longer than running it on one short text.
+BLOCK = 50_000
 
 
 def lengths(window: int) -> list[int]:
@@ -44,15 +46,39 @@ def _sliding(values: np.ndarray, width: int, of: Callable) -> np.ndarray:
     return values
 
 
-def chosen_windows(hashes: np.ndarray, within: int) -> np.ndarray:
-    """Positions whose hash is the least of some ``within`` consecutive ones."""
+def chosen_windows(hashes: np.ndarray, within: int, whole: np.ndarray) -> np.ndarray:
+    """Positions whose hash is the least of some ``within`` consecutive ones.
+
+    ``whole`` tells for each position whether the ones that begin there lie in one text; others don't count.
+    """
     if len(hashes) < within:
         return np.empty(0, np.int64)
     least = _sliding(hashes, within, np.minimum)
+    least = np.where(whole[:len(least)], least, np.uint64(0))
     edge = np.zeros(within - 1, hashes.dtype)
     return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), within, np.maximum) == hashes)
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: the hashes of their texts' words, where each text starts, and the words from each to its text's end."""
+    hashes, size, first = [], 0, 0
+    for i, text in enumerate(batch["text"], 1):
+        hashes.append(word_hashes(words_of(text.as_py())))
+        size += len(hashes[-1])
+        if i == len(batch) or size >= BLOCK:
+            sizes = np.array([len(h) for h in hashes])
+            ends = np.cumsum(sizes)
+            yield batch.slice(first, i - first), np.concatenate(hashes), ends - sizes, np.repeat(ends, sizes) - np.arange(ends[-1])
+            hashes, size, first = [], 0, i
+
+
+def _windows(ids: pa.Array, hashes: np.ndarray, starts: np.ndarray, at: np.ndarray, name: str) -> pa.RecordBatch:
+    """The windows ``at`` some places of a block, with the id of their text and the place in it."""
+    text = np.searchsorted(starts, at, "right") - 1
+    return pa.record_batch([pa.array(hashes[at].view(np.int64)), ids.take(pa.array(text)),
+                            pa.array((at - starts[text]).astype(np.int32))], names=["hash", name, "at"])
+
+
 def _repeated(windows: DataFrame, *row: str) -> DataFrame:
     """For each row the positions ``found`` of its ``windows`` (hash, at) that occur more than once."""
     several = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
@@ -62,15 +88,11 @@ def _repeated(windows: DataFrame, *row: str) -> DataFrame:
 def _first_level(rows: DataFrame, length: int, following: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, hashes = [], []
-            for text in batch["text"]:
-                of_text = window_hashes(word_hashes(words_of(text.as_py())), length)
-                places.append(chosen_windows(of_text, following - length + 1))
-                hashes.append(of_text[places[-1]])
-            row = np.repeat(np.arange(len(places)), [len(p) for p in places])
-            if len(row):
-                yield pa.record_batch([pa.array(np.concatenate(hashes).view(np.int64)), batch["id"].take(pa.array(row)),
-                                       pa.array(np.concatenate(places).astype(np.int32))], names=["hash", "id", "at"])
+            for block, hashed, starts, left in _blocks(batch):
+                hashes = window_hashes(hashed, length)
+                at = chosen_windows(hashes, following - length + 1, left >= following)
+                if len(at):
+                    yield _windows(block["id"], hashes, starts, at, "id")
 
     return rows.select("id", "text").mapInArrow(windows, "hash long, id long, at int")
 
@@ -79,17 +101,17 @@ def _next_level(rows: DataFrame, length: int, before: int) -> DataFrame:
     """All windows of ``length`` words in ``rows`` (row, text, found) that hold a repeated one of ``before`` words."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, found in zip(batch["row"], batch["text"], batch["found"], strict=True):
-                hashes = window_hashes(word_hashes(words_of(text.as_py())), length)
-                near = np.zeros(len(hashes) + length + 1, np.int64)
-                found = found.values.to_numpy()
-                found = found[found < len(hashes) + length - before]
-                np.add.at(near, np.maximum(found - (length - before), 0), 1)
-                np.add.at(near, found + 1, -1)
-                at = np.flatnonzero(np.cumsum(near)[:len(hashes)])
+            for block, hashed, starts, left in _blocks(batch):
+                found, start = block["found"].flatten().to_numpy(), np.repeat(starts, block["found"].value_lengths())
+                size = np.repeat(np.diff(starts, append=len(hashed)), block["found"].value_lengths())
+                # Rows that share an id share their finds, which may lie beyond a shorter text.
+                found, start = found[found + before <= size], start[found + before <= size]
+                near = np.zeros(len(hashed) + 1, np.int64)
+                np.add.at(near, start + np.maximum(found - (length - before), 0), 1)
+                np.add.at(near, start + found + 1, -1)
+                at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (left >= length))
                 if len(at):
-                    yield pa.record_batch([pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), row.as_py())),
-                                           pa.array(at.astype(np.int32))], names=["hash", "row", "at"])
+                    yield _windows(block["row"], window_hashes(hashed, length), starts, at, "row")
 
     return rows.select("row", "text", "found").mapInArrow(windows, "hash long, row long, at int")
 

@@ -10,13 +10,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotwise.llm import (chat, decontamination, languages, licenses, near_duplicates, packing, quality,
                           repeats, sampling, secrets, toxicity)
-from slotwise.llm.words import word_hashes, words_of
+from slotwise.llm.words import window_hashes, word_hashes, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, id string, row string, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,6 +198,15 @@ def test_repeats_match_the_plain_rule(odd_documents, odd_texts, window):
     assert repeats.remove_repeats(odd_documents.limit(0), window).count() == 0
 
 
+def test_windows_chosen_in_a_block_are_those_of_each_text():
+    texts = [prose(n, n) for n in (40, 0, 34, 35, 36, 7, 200)] + ["", None, "a " * 90]
+    (block, hashed, starts, left), = repeats._blocks(pa.record_batch([pa.array(texts)], names=["text"]))
+    together = repeats.chosen_windows(window_hashes(hashed, 18), 18, left >= 35)
+    alone = [start + at for start, text in zip(starts, texts, strict=True) for of_text in [window_hashes(word_hashes(words_of(text)), 18)]
+             for at in repeats.chosen_windows(of_text, 18, np.arange(len(of_text)) + 18 <= len(of_text))]
+    assert len(block) == len(texts) and together.tolist() == alone and len(alone) > 9
+
+
 def plain_measures(text):
     words, lines, seen = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)], set()
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
